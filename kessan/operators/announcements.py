@@ -10,6 +10,7 @@ from kessan.functions.text import non_empty
 from kessan.operators.dedup import keep_first
 from kessan.sources.datasets import scan_announcements
 from kessan.sources.links import workbook_links
+from kessan.sources.memo import memoized
 from kessan.sources.workbooks import scan_workbooks, sheet_rows
 
 SHEET_COLUMNS = ["Code", "CompanyName", "Date", "AnnouncementDate", "FiscalYearEnd",
@@ -71,8 +72,8 @@ def merged_rows(responses: DataFrame, web_pages: DataFrame, workbooks: DataFrame
 
     Codes are compared as text: ``13010`` and ``1301`` are different keys.
     """
-    rows = merge_candidates(responses, web_pages, workbooks)
-    return keep_first(rows, ["Code", "Date"], [F.col("_order")])
+    return memoized(responses, ("merged", id(web_pages), id(workbooks)), lambda: keep_first(
+        merge_candidates(responses, web_pages, workbooks), ["Code", "Date"], [F.col("_order")]))
 
 
 def announcement_merge(responses: DataFrame, web_pages: DataFrame, workbooks: DataFrame) -> DataFrame:

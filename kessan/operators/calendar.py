@@ -10,12 +10,17 @@ from kessan.functions.numbers import to_integer
 from kessan.functions.periods import extract_period, valid_period
 from kessan.functions.text import non_empty
 from kessan.sources.datasets import is_closed_record, scan_market_days
+from kessan.sources.memo import memoized
 
 CLOSURE_TITLE = "[休場日] 取引所休場"
 
 
 def market_day_records(responses: DataFrame) -> DataFrame:
     """Calendar records with their parsed day and closure flag."""
+    return memoized(responses, "market_day_records", lambda: _market_day_records(responses))
+
+
+def _market_day_records(responses: DataFrame) -> DataFrame:
     md = scan_market_days(responses)
     return md.select(
         "Date", "HolidayDivision", "IsTradingDay",

@@ -10,6 +10,7 @@ from kessan.operators.announcements import (announcement_events, merged_rows,
                                             rejected_announcement_dates)
 from kessan.operators.calendar import closure_events_by_request, rejected_closure_dates
 from kessan.sources.landing import Landing
+from kessan.sources.memo import memoized
 
 EVENT_COLUMNS = ["uid", "summary", "event_date", "dtstamp", "kind", "code"]
 
@@ -35,6 +36,11 @@ def merged_announcement_events(landing: Landing, run_ts) -> DataFrame:
 def calendar_events(landing: Landing, run_ts, request_id: str | None = None) -> DataFrame:
     """Announcement events (never filtered by date) plus the closure events
     of one calendar request, all stamped with ``run_ts``."""
+    return memoized(landing.api_responses, ("events", str(run_ts), request_id),
+                    lambda: _calendar_events(landing, run_ts, request_id))
+
+
+def _calendar_events(landing: Landing, run_ts, request_id: str | None) -> DataFrame:
     stamp = ts_literal(run_ts)
     announcements = merged_announcement_events(landing, run_ts).select(
         "uid", "summary", "event_date", "dtstamp", F.lit("announcement").alias("kind"), "code")

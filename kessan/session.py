@@ -12,6 +12,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(app_name: str = "kessan", master: str | None = None,
                   shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
@@ -30,9 +31,12 @@ def build_session(app_name: str = "kessan", master: str | None = None,
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kessan.functions.urls import query_param
+from kessan.sources.memo import memoized, memoized_pair
 
 # Name of the record array in the body of each dataset.
 ARRAY_NAMES = {
@@ -204,6 +205,11 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
 
 
 def request_verdicts(responses: DataFrame, dataset: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Validate every request (of one dataset, or of all); see ``_verdicts``."""
+    return memoized_pair(responses, ("verdicts", dataset), lambda: _verdicts(responses, dataset))
+
+
+def _verdicts(responses: DataFrame, dataset: str | None) -> tuple[DataFrame, DataFrame]:
     """Validate every request.
 
     Returns ``(pages, requests)``: ``pages`` has one row per distinct page
@@ -250,6 +256,12 @@ def good_pages(responses: DataFrame, dataset: str) -> DataFrame:
 
 def explode_records(responses: DataFrame, dataset: str,
                     element: T.DataType = T.StringType()) -> DataFrame:
+    """Records of every good request of ``dataset``; see ``_explode``."""
+    return memoized(responses, ("records", dataset, element.simpleString()),
+                    lambda: _explode(responses, dataset, element))
+
+
+def _explode(responses: DataFrame, dataset: str, element: T.DataType) -> DataFrame:
     """One row per record of every good request of ``dataset``.
 
     Columns ``request_id, page_index, item_no, fetched_at, record`` where

@@ -15,6 +15,7 @@ from kessan.functions.codes import sheet_code
 from kessan.functions.text import clean_text
 from kessan.schemas import SHEET_SCHEMA
 from kessan.sources import xlsx
+from kessan.sources.memo import memoized
 from kessan.sources.xlsx import WorkbookError, read_first_sheet
 
 # The decoder runs in Python workers; ship its code with the task so that
@@ -57,7 +58,8 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     A workbook that cannot be decoded gives one row with ``error`` set and
     no cells.  Only the id and the bytes cross into Python.
     """
-    return workbooks.select("input_id", "content").mapInArrow(_decode_batches, SHEET_SCHEMA)
+    return memoized(workbooks, "decoded", lambda: workbooks.select("input_id", "content")
+                    .mapInArrow(_decode_batches, SHEET_SCHEMA))
 
 
 def scan_workbooks(workbooks: DataFrame) -> DataFrame:
