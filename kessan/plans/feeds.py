@@ -90,12 +90,19 @@ def write_calendar_files(feed_rows: DataFrame, feeds: DataFrame, root: str) -> s
     version = store.new_version(root)
     staging = f"{version}/_staging"
     lines = calendar_lines(feed_rows, feeds)
-    (lines.repartition("feed_id")
+    # Route on a key derived from feed_id: when every branch of the union
+    # is already hash-partitioned on feed_id, Spark would otherwise drop the
+    # exchange and leave a feed's header, events and footer in different
+    # tasks (the union concatenates partitions).
+    (lines.repartition(F.xxhash64("feed_id"))
      .sortWithinPartitions("feed_id", "section", "event_date", "uid", "line_no")
      .select("line", "feed_id")
      .write.partitionBy("feed_id").option("lineSep", ical.CRLF).text(staging))
-    for part in store.list_files(spark, staging, ".txt"):
-        folder = part.rsplit("/", 2)[-2]
+    parts = store.list_files(spark, staging, ".txt")
+    folders = [p.rsplit("/", 2)[-2] for p in parts]
+    if len(set(folders)) != len(folders):
+        raise RuntimeError("a feed was written by more than one task")
+    for part, folder in zip(parts, folders):
         feed_id = urllib.parse.unquote(folder.split("=", 1)[1])
         store.rename(spark, part, f"{version}/{feed_id}.ics")
     store.remove_own(spark, staging)

@@ -18,9 +18,15 @@ from kessan.functions import ical
 from kessan.functions.dates import ts_literal
 from kessan.operators import announcements as ann
 from kessan.operators import calendar as cal
+from kessan.operators import listings as ls
 from kessan.operators import quality
-from kessan.plans import calendar_job, feeds
+from kessan.operators import quotes as q
+from kessan.operators import schedule as sc
+from kessan.operators import statements as st
+from kessan.plans import calendar_job, feeds, ingest
+from kessan.plans import incremental as inc
 from kessan.sources import datasets, links, paged_json, workbooks
+from kessan.session import require_checkpoint_dir
 from kessan.sources.landing import Landing
 
 # Default clock: the run timestamp stamped on every event.
@@ -32,7 +38,8 @@ def _landing(spark: SparkSession, path: str) -> Landing:
 
 
 def _output_root(spark: SparkSession, name: str) -> str:
-    from kessan.session import require_checkpoint_dir
+    """Default output folder: below the shared checkpoint folder, since jobs
+    must not write to a machine-local folder on a cluster."""
     return f"{require_checkpoint_dir(spark).rstrip('/')}/kessan-output/{name}"
 
 
@@ -184,3 +191,184 @@ def calendar_files(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
                    request_id: str | None = None, output_root: str | None = None) -> DataFrame:
     root = output_root or _output_root(spark, "calendar_files")
     return feeds.calendar_files(_landing(spark, path), run_ts, root, request_id)
+
+
+# --- Daily quotes -------------------------------------------------------------
+
+def quotes_latest(spark: SparkSession, path: str) -> DataFrame:
+    return q.quotes_latest(_landing(spark, path).api_responses)
+
+
+def quote_revisions(spark: SparkSession, path: str) -> DataFrame:
+    return q.quote_revisions(_landing(spark, path).api_responses)
+
+
+def quote_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    return q.quote_anomalies(q.quotes_latest(_landing(spark, path).api_responses))
+
+
+def split_events(spark: SparkSession, path: str) -> DataFrame:
+    return q.split_events(q.quotes_latest(_landing(spark, path).api_responses))
+
+
+def daily_returns(spark: SparkSession, path: str) -> DataFrame:
+    return q.daily_returns(q.quotes_latest(_landing(spark, path).api_responses))
+
+
+def adjustment_consistency(spark: SparkSession, path: str) -> DataFrame:
+    return q.adjustment_consistency(q.quotes_latest(_landing(spark, path).api_responses))
+
+
+def approx_distinct_codes_per_day(spark: SparkSession, path: str) -> DataFrame:
+    return q.approx_distinct_codes_per_day(_landing(spark, path).api_responses)
+
+
+def quotes_on_closed_days(spark: SparkSession, path: str) -> DataFrame:
+    responses = _landing(spark, path).api_responses
+    return q.quotes_on_closed_days(q.quotes_latest(responses), cal.market_days(responses))
+
+
+def missing_quote_days(spark: SparkSession, path: str) -> DataFrame:
+    responses = _landing(spark, path).api_responses
+    return q.missing_quote_days(q.quotes_latest(responses), cal.market_days(responses))
+
+
+def daily_market_turnover(spark: SparkSession, path: str) -> DataFrame:
+    responses = _landing(spark, path).api_responses
+    return ls.daily_market_turnover(q.quotes_latest(responses), ls.snapshots(responses))
+
+
+def approx_turnover_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    responses = _landing(spark, path).api_responses
+    return ls.approx_turnover_quantiles(q.quotes_latest(responses), ls.snapshots(responses))
+
+
+# --- Listings -----------------------------------------------------------------
+
+def listing_latest(spark: SparkSession, path: str) -> DataFrame:
+    return ls.listing_latest(ls.snapshots(_landing(spark, path).api_responses))
+
+
+def listing_changes(spark: SparkSession, path: str) -> DataFrame:
+    return ls.listing_changes(ls.snapshots(_landing(spark, path).api_responses))
+
+
+def new_and_delisted_codes(spark: SparkSession, path: str) -> DataFrame:
+    return ls.new_and_delisted_codes(ls.snapshots(_landing(spark, path).api_responses))
+
+
+def sector_membership_counts(spark: SparkSession, path: str) -> DataFrame:
+    return ls.sector_membership_counts(ls.snapshots(_landing(spark, path).api_responses))
+
+
+# --- Statements ---------------------------------------------------------------
+
+def statements_latest_per_period(spark: SparkSession, path: str) -> DataFrame:
+    return st.statements_latest_per_period(datasets.statements_typed(_landing(spark, path).api_responses))
+
+
+def forecast_revisions(spark: SparkSession, path: str) -> DataFrame:
+    return st.forecast_revisions(datasets.statements_typed(_landing(spark, path).api_responses))
+
+
+def disclosure_lag(spark: SparkSession, path: str) -> DataFrame:
+    return st.disclosure_lag(datasets.statements_typed(_landing(spark, path).api_responses))
+
+
+def announcement_vs_disclosure(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    landing = _landing(spark, path)
+    events = calendar_job.merged_announcement_events(landing, run_ts)
+    return st.announcement_vs_disclosure(events, datasets.statements_typed(landing.api_responses))
+
+
+# --- Schedule analyses ----------------------------------------------------------
+
+def announcement_reschedules(spark: SparkSession, path: str) -> DataFrame:
+    return sc.announcement_reschedules(datasets.scan_announcements(_landing(spark, path).api_responses))
+
+
+def peak_announcement_days(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    return sc.peak_announcement_days(calendar_job.merged_announcement_events(_landing(spark, path), run_ts))
+
+
+def announcements_by_sector_day(spark: SparkSession, path: str) -> DataFrame:
+    landing = _landing(spark, path)
+    return sc.announcements_by_sector_day(
+        ann.announcement_merge(landing.api_responses, landing.web_pages, landing.workbooks))
+
+
+def unlisted_announcement_codes(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    landing = _landing(spark, path)
+    events = calendar_job.merged_announcement_events(landing, run_ts)
+    return sc.unlisted_announcement_codes(events, datasets.scan_listed_info(landing.api_responses))
+
+
+def code_crosswalk(spark: SparkSession, path: str) -> DataFrame:
+    landing = _landing(spark, path)
+    sheet = ann.sheet_announcements(landing.web_pages, landing.workbooks)
+    known = datasets.scan_listed_info(landing.api_responses).select("Code").unionByName(
+        datasets.scan_announcements(landing.api_responses).select("Code"))
+    return sc.code_crosswalk(sheet, known)
+
+
+def duplicate_company_events(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    return sc.duplicate_company_events(calendar_job.merged_announcement_events(_landing(spark, path), run_ts))
+
+
+def announcements_on_closed_days(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    landing = _landing(spark, path)
+    events = calendar_job.merged_announcement_events(landing, run_ts)
+    return sc.announcements_on_closed_days(events, cal.next_trading_day(landing.api_responses))
+
+
+def upcoming_announcements(spark: SparkSession, path: str, as_of=dt.date(2025, 6, 1), horizon: int = 14,
+                           run_ts=DEFAULT_RUN_TS, request_id: str | None = None) -> DataFrame:
+    rows = feeds.watchlist_feeds(_landing(spark, path), run_ts, request_id)
+    return sc.upcoming_announcements(rows, as_of, horizon)
+
+
+# --- Ingest, stores and diffs ---------------------------------------------------
+
+# Default cut-offs for run-to-run comparisons, within the landing period.
+DEFAULT_EARLIER = dt.datetime(2025, 6, 30, tzinfo=dt.timezone.utc)
+DEFAULT_LATER = dt.datetime(2026, 7, 31, tzinfo=dt.timezone.utc)
+DEFAULT_RUNS = [dt.datetime(2025, 6, 30, tzinfo=dt.timezone.utc),
+                dt.datetime(2025, 12, 31, tzinfo=dt.timezone.utc),
+                dt.datetime(2026, 7, 31, tzinfo=dt.timezone.utc)]
+
+
+def ingest_counts(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.ingest_counts(_landing(spark, path))
+
+
+def ingest_api_datasets(spark: SparkSession, path: str, output_root: str | None = None) -> DataFrame:
+    return ingest.ingest_api_datasets(_landing(spark, path),
+                                      output_root or _output_root(spark, "api_datasets"))
+
+
+def quotes_upsert(spark: SparkSession, path: str, output_root: str | None = None,
+                  batch_days: list | None = None) -> DataFrame:
+    return inc.quotes_upsert(_landing(spark, path), output_root or _output_root(spark, "quotes"),
+                             batch_days)
+
+
+def calendar_refresh_diff(spark: SparkSession, path: str, t1=DEFAULT_EARLIER, t2=DEFAULT_LATER,
+                          run_ts=DEFAULT_RUN_TS, request_id: str | None = None) -> DataFrame:
+    return inc.calendar_refresh_diff(_landing(spark, path), t1, t2, run_ts, request_id)
+
+
+def changed_feeds(spark: SparkSession, path: str, t1=DEFAULT_EARLIER, t2=DEFAULT_LATER,
+                  run_ts=DEFAULT_RUN_TS, request_id: str | None = None,
+                  output_root: str | None = None) -> DataFrame:
+    return inc.changed_feeds(_landing(spark, path), t1, t2, run_ts,
+                             output_root or _output_root(spark, "changed_feeds"), request_id)
+
+
+def event_store_merge(spark: SparkSession, path: str, cutoffs=None, request_id: str | None = None,
+                      output_root: str | None = None) -> DataFrame:
+    return inc.event_store_merge(_landing(spark, path), cutoffs or DEFAULT_RUNS,
+                                 output_root or _output_root(spark, "event_store"), request_id)
+
+
+def listing_history_scd2(spark: SparkSession, path: str, output_root: str | None = None) -> DataFrame:
+    return inc.listing_history_scd2(_landing(spark, path), output_root or _output_root(spark, "listings"))

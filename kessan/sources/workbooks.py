@@ -41,6 +41,10 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 cells.append(None)
                 errors.append(str(exc) or "decode")
                 continue
+            ids.append(input_id)
+            rows.append(None)
+            cells.append(None)
+            errors.append(None)
             for row_no, row in decoded:
                 ids.append(input_id)
                 rows.append(row_no)
@@ -55,8 +59,10 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     """``input_id, row_no, cells, error`` for every workbook.
 
-    A workbook that cannot be decoded gives one row with ``error`` set and
-    no cells.  Only the id and the bytes cross into Python.
+    A readable workbook gives one marker row (no row number, no error) and
+    one row per non-blank sheet row; one that cannot be decoded gives a
+    single row with ``error`` set.  Only the id and the bytes cross into
+    Python.
     """
     return memoized(workbooks, "decoded", lambda: workbooks.select("input_id", "content")
                     .mapInArrow(_decode_batches, SHEET_SCHEMA))
@@ -64,10 +70,16 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
 
 def scan_workbooks(workbooks: DataFrame) -> DataFrame:
     """Rows of typed cells of every readable workbook's first worksheet."""
-    return (decode_workbooks(workbooks).filter(F.col("error").isNull())
+    return (decode_workbooks(workbooks).filter(F.col("row_no").isNotNull())
             .select("input_id", "row_no", "cells"))
 
 
+def readable_workbooks(workbooks: DataFrame) -> DataFrame:
+    """``input_id`` of every workbook that decodes, including empty ones."""
+    return (decode_workbooks(workbooks).filter(F.col("row_no").isNull() & F.col("error").isNull())
+            .select("input_id").distinct())
+
+
 def workbook_failures(workbooks: DataFrame) -> DataFrame:
     """``input_id`` of every workbook that is not a readable .xlsx."""
     return (decode_workbooks(workbooks).filter(F.col("error").isNotNull())
