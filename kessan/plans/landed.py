@@ -28,6 +28,7 @@ from kessan.plans import incremental as inc
 from kessan.sources import datasets, links, paged_json, workbooks
 from kessan.session import require_checkpoint_dir
 from kessan.sources.landing import Landing
+from kessan.streaming import page_ingest, quote_upsert
 
 # Default clock: the run timestamp stamped on every event.
 DEFAULT_RUN_TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -372,3 +373,31 @@ def event_store_merge(spark: SparkSession, path: str, cutoffs=None, request_id:
 
 def listing_history_scd2(spark: SparkSession, path: str, output_root: str | None = None) -> DataFrame:
     return inc.listing_history_scd2(_landing(spark, path), output_root or _output_root(spark, "listings"))
+
+
+# --- Streams --------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, name: str, output_root: str | None) -> tuple[str, str]:
+    root = output_root or _output_root(spark, name)
+    return f"{root}/tables", f"{root}/checkpoint"
+
+
+def streaming_page_ingest(spark: SparkSession, path: str, output_root: str | None = None,
+                          source: str | None = None) -> DataFrame:
+    """Ingest the landed page files as a stream and return the emitted records.
+
+    ``source`` is the folder or glob the stream watches (by default the
+    landing's ``api_responses`` files); a later call with the same
+    ``output_root`` resumes from its checkpoint.
+    """
+    tables, checkpoint = _stream_folders(spark, "page_stream", output_root)
+    page_ingest.run_page_ingest(spark, source or f"{path.rstrip('/')}/api_responses*.parquet",
+                                tables, checkpoint)
+    return page_ingest.read_records(spark, tables)
+
+
+def streaming_quote_upsert(spark: SparkSession, path: str, output_root: str | None = None,
+                           source: str | None = None) -> DataFrame:
+    tables, checkpoint = _stream_folders(spark, "quote_stream", output_root)
+    return quote_upsert.run_quote_upsert(spark, source or f"{path.rstrip('/')}/api_responses*.parquet",
+                                         tables, checkpoint)

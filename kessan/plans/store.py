@@ -92,3 +92,15 @@ def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a staging folder this run created."""
     fs, path = _fs(spark, folder)
     fs.delete(path, True)
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    fs, path = _fs(spark, f"{folder.rstrip('/')}/{MARKER}")
+    return bool(fs.exists(path))
+
+
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    fs, path = _fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(path) if s.isDirectory())
