@@ -14,6 +14,18 @@ from kessan.sources.memo import memoized
 
 CLOSURE_TITLE = "[休場日] 取引所休場"
 
+# The same result in DuckDB SQL over the landed ``calendar_requests`` table.
+# RE2 has no Unicode white-space class, so the white space is spelled out.
+SUBSCRIPTION_PERIODS_SQL = r"""
+SELECT request_id,
+       nullif(regexp_extract(message, '([0-9]{4}-[0-9]{2}-[0-9]{2})' || ws || '~' || ws
+                             || '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS period_from,
+       nullif(regexp_extract(message, '([0-9]{4}-[0-9]{2}-[0-9]{2})' || ws || '~' || ws
+                             || '([0-9]{4}-[0-9]{2}-[0-9]{2})', 2), '') AS period_to
+FROM calendar_requests,
+     (SELECT '[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*' AS ws)
+"""
+
 
 def market_day_records(responses: DataFrame) -> DataFrame:
     """Calendar records with their parsed day and closure flag."""

@@ -15,6 +15,18 @@ from kessan.sources.landing import Landing
 
 FEED_EVENT_COLUMNS = ["feed_id", "uid", "summary", "event_date", "dtstamp", "kind"]
 
+# The same membership in DuckDB SQL over the landed ``watchlists`` table.
+WATCHLIST_CLEAN_SQL = r"""
+WITH cleaned AS (
+  SELECT feed_id, added_at,
+         upper(regexp_replace(code, '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS c
+  FROM watchlists)
+SELECT feed_id, CASE WHEN length(c) = 4 THEN c || '0' ELSE c END AS code,
+       min(added_at) AS first_added_at, count(*) AS rows
+FROM cleaned WHERE c IS NOT NULL AND c <> ''
+GROUP BY 1, 2
+"""
+
 
 def watchlist_clean(watchlists: DataFrame) -> DataFrame:
     """One row per feed and normalised code (stripped, upper-cased, 4
