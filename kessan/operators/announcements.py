@@ -41,14 +41,17 @@ def sheet_announcements(web_pages: DataFrame, workbooks: DataFrame) -> DataFrame
     return kept.select(*SHEET_COLUMNS, "input_id", "row_no")
 
 
-def merge_candidates(responses: DataFrame, web_pages: DataFrame, workbooks: DataFrame) -> DataFrame:
+def merge_candidates(responses: DataFrame, web_pages: DataFrame, workbooks: DataFrame,
+                     api: DataFrame | None = None) -> DataFrame:
     """API and sheet rows by column name with their merge order.
 
     API rows come first, newest fetch (by the request's first landing time)
     first, then request, page and item; sheet rows follow in workbook and
-    row order.  ``_order`` holds that order.
+    row order.  ``_order`` holds that order.  ``api`` may pass announcement
+    records scanned already (with their position columns).
     """
-    api = scan_announcements(responses)
+    if api is None:
+        api = scan_announcements(responses)
     fetched = api.groupBy("request_id").agg(F.min("fetched_at").alias("_req_ts"))
     api = api.join(fetched, "request_id").select(
         "Code", "Date", F.lit("api").alias("source"), "CompanyName", "AnnouncementDate",

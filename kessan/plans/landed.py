@@ -18,6 +18,7 @@ from kessan.functions import ical
 from kessan.functions.dates import ts_literal
 from kessan.operators import announcements as ann
 from kessan.operators import calendar as cal
+from kessan.operators import forecast
 from kessan.operators import listings as ls
 from kessan.operators import quality
 from kessan.operators import quotes as q
@@ -28,7 +29,7 @@ from kessan.plans import incremental as inc
 from kessan.sources import datasets, links, paged_json, workbooks
 from kessan.session import require_checkpoint_dir
 from kessan.sources.landing import Landing
-from kessan.streaming import page_ingest, quote_upsert
+from kessan.streaming import announcement_events, page_ingest, quote_upsert
 
 # Default clock: the run timestamp stamped on every event.
 DEFAULT_RUN_TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -401,3 +402,25 @@ def streaming_quote_upsert(spark: SparkSession, path: str, output_root: str | No
     tables, checkpoint = _stream_folders(spark, "quote_stream", output_root)
     return quote_upsert.run_quote_upsert(spark, source or f"{path.rstrip('/')}/api_responses*.parquet",
                                          tables, checkpoint)
+
+
+def predict_announcement_date(spark: SparkSession, path: str, as_of=dt.date(2025, 6, 1),
+                              run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Forecast next announcement days of companies with no scheduled event
+    on or after ``as_of``, from their past disclosure days."""
+    landing = _landing(spark, path)
+    events = calendar_job.merged_announcement_events(landing, run_ts)
+    scheduled = events.filter(F.col("event_date") >= F.lit(as_of).cast("date")).select("code")
+    return forecast.predict_announcement_dates(datasets.statements_typed(landing.api_responses),
+                                               scheduled, as_of)
+
+
+def streaming_announcement_events(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
+                                  output_root: str | None = None) -> DataFrame:
+    """Announcement events kept current from streams of API pages, index
+    pages and workbooks landing under ``path``."""
+    tables, checkpoint = _stream_folders(spark, "announcement_stream", output_root)
+    base = path.rstrip("/")
+    return announcement_events.run_announcement_events(
+        spark, f"{base}/api_responses*.parquet", f"{base}/web_pages*.parquet",
+        f"{base}/workbooks*.parquet", tables, checkpoint, run_ts)
