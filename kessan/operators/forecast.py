@@ -1,9 +1,8 @@
 """Forecast the next earnings announcement of companies without a schedule.
 
 Companies tend to report each period on about the same day every year, so
-the forecast for a company's next period is the day it disclosed that same
-period type a year earlier, moved forward by whole years past ``as_of``.
-When the company has no disclosure of that period type yet, the forecast is
+the forecast for a company's next period is one year after the day it last
+disclosed that same period type.  When the company has no disclosure of that period type yet, the forecast is
 its latest disclosure plus its median gap between disclosures (91 days when
 it has a single one).
 """
@@ -50,9 +49,7 @@ def predict_announcement_dates(statements: DataFrame, scheduled_codes: DataFrame
     same_period = history.groupBy("Code", F.col("TypeOfCurrentPeriod").alias("next_period")).agg(
         F.max("DisclosedDate").alias("previous_same"))
     joined = last.join(same_period, ["Code", "next_period"], "left").join(typical, "Code", "left")
-    years_ahead = F.greatest(F.lit(1), F.ceil(F.months_between(start, F.col("previous_same")) / 12))
-    by_year = F.add_months(F.col("previous_same"), (years_ahead * 12).cast("int"))
-    by_year = F.when(by_year <= start, F.add_months(by_year, 12)).otherwise(by_year)
+    by_year = F.add_months(F.col("previous_same"), 12)
     by_gap = F.date_add(F.col("last_disclosed"), F.coalesce(F.col("gap"), F.lit(DEFAULT_GAP_DAYS)).cast("int"))
     out = joined.select(
         "Code", "last_disclosed", "next_period",

@@ -404,7 +404,7 @@ def streaming_quote_upsert(spark: SparkSession, path: str, output_root: str | No
                                          tables, checkpoint)
 
 
-def predict_announcement_date(spark: SparkSession, path: str, as_of=dt.date(2025, 6, 1),
+def predict_announcement_date(spark: SparkSession, path: str, as_of=dt.date(2026, 6, 1),
                               run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Forecast next announcement days of companies with no scheduled event
     on or after ``as_of``, from their past disclosure days."""
