@@ -90,16 +90,20 @@ def calendar_lines(feed_rows: DataFrame, feeds: DataFrame) -> DataFrame:
     return header.unionByName(body).unionByName(footer)
 
 
-def write_calendar_files(feed_rows: DataFrame, feeds: DataFrame, root: str) -> str:
+def write_calendar_files(feed_rows: DataFrame, feeds: DataFrame, root: str,
+                         version: str | None = None) -> str:
     """Write one ``<feed_id>.ics`` per feed into a new committed version
     folder below ``root`` and return that folder.
 
     Each feed's lines are routed to one task and sorted there (section,
     date, uid, line), then streamed out; no feed is collected anywhere.
     Files are byte-identical for the same input however it is partitioned.
+    With ``version`` given, the files go into that (uncommitted) folder and
+    the caller commits it.
     """
     spark = feed_rows.sparkSession
-    version = store.new_version(root)
+    commit = version is None
+    version = version or store.new_version(root)
     staging = f"{version}/_staging"
     lines = calendar_lines(feed_rows, feeds)
     # Route on a key derived from feed_id: when every branch of the union
@@ -118,7 +122,8 @@ def write_calendar_files(feed_rows: DataFrame, feeds: DataFrame, root: str) -> s
         feed_id = urllib.parse.unquote(folder.split("=", 1)[1])
         store.rename(spark, part, f"{version}/{feed_id}.ics")
     store.remove_own(spark, staging)
-    store.commit(spark, version)
+    if commit:
+        store.commit(spark, version)
     return version
 
 

@@ -24,7 +24,7 @@ from kessan.operators import quality
 from kessan.operators import quotes as q
 from kessan.operators import schedule as sc
 from kessan.operators import statements as st
-from kessan.plans import calendar_job, feeds, ingest
+from kessan.plans import calendar_job, feeds, ingest, publish
 from kessan.plans import incremental as inc
 from kessan.sources import datasets, links, paged_json, workbooks
 from kessan.session import require_checkpoint_dir
@@ -162,8 +162,13 @@ def closures_in_window(spark: SparkSession, path: str, as_of=dt.date(2025, 6, 1)
 # --- The calendar job and feeds --------------------------------------------
 
 def market_calendar_feed(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
-                         request_id: str | None = None) -> DataFrame:
-    return calendar_job.calendar_events(_landing(spark, path), run_ts, request_id)
+                         request_id: str | None = None, output_root: str | None = None) -> DataFrame:
+    """The whole job: publish the calendar with its reject and count tables
+    (see ``plans.publish``) and return its events."""
+    _, events = publish.publish_calendar(_landing(spark, path),
+                                         output_root or _output_root(spark, "calendar"),
+                                         run_ts, request_id)
+    return events
 
 
 def vevent_text(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,

@@ -68,3 +68,15 @@ def test_files_are_reproducible_and_read_back(spark, scratch):
     back = read_calendar_files(spark, first).collect()
     want = {(r.feed_id, r.uid, r.summary, r.event_date, r.dtstamp) for r in df.collect()}
     assert {(r.feed_id, r.uid, r.summary, r.event_date, r.dtstamp) for r in back} == want
+
+
+def test_published_calendar_has_all_outputs(spark, data_dir, scratch):
+    from kessan.plans.publish import publish_calendar
+    from kessan.sources.landing import Landing
+    landing = Landing.load(spark, os.path.join(data_dir, "sf0.001"))
+    version, events = publish_calendar(landing, f"{scratch}/cal", "2026-01-01T00:00:00Z")
+    folder = version.replace("file:", "")
+    assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == ["_COMMITTED", "events", "failed_inputs", "ingest_counts",
+                                          "japan-all-stocks.ics", "rejected_dates"]
+    back = read_calendar_files(spark, version)
+    assert back.count() == events.count() > 0
