@@ -5,17 +5,19 @@ feed both the merge and the reject table; the calendar feeds both the
 closure days and the market days).  Without reuse, each reference would
 re-parse every page body and re-validate every chain.
 
-A reused result is checkpointed to the shared checkpoint folder.  That
-cuts its lineage, so plans built on top of it stay flat instead of
-embedding every upstream plan again, and a lost executor re-reads the
-checkpoint rather than recomputing the scan.  Spark's cleaner removes the
-checkpoint files once nothing references them (see ``build_session``).
-Results are kept per input DataFrame object, so separate runs never share
-cached data.
+A reused result is written once as Parquet below the shared checkpoint
+folder and read back.  That cuts its lineage, so plans built on top of it
+stay flat instead of embedding every upstream plan again; later reads get
+column pruning and filter pushdown; and a lost executor re-reads the files
+rather than recomputing the scan.  The files are removed when the Python
+process that wrote them exits.  Results are kept per input DataFrame
+object, so separate runs never share data.
 """
 
 from __future__ import annotations
 
+import atexit
+import uuid
 import weakref
 from collections.abc import Callable, Hashable
 
@@ -23,20 +25,34 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 _CACHE: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+_WRITTEN: list[tuple[object, str]] = []
+
+
+def _remove_written() -> None:
+    from kessan.plans import store
+    for spark, path in _WRITTEN:
+        try:
+            store.remove_own(spark, path)
+        except Exception:
+            pass
+
+
+atexit.register(_remove_written)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+    """Compute ``df`` once and cut its lineage (see the module notes).
 
-    With a checkpoint folder the result is a reliable checkpoint (computed
-    from a cache, so the plan runs once); without one it stays cached.
+    Without a checkpoint folder the result is only cached.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
+    spark = df.sparkSession
+    base = spark.sparkContext.getCheckpointDir()
+    if not base:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    path = f"{base.rstrip('/')}/kessan-stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    _WRITTEN.append((spark, path))
+    return spark.read.parquet(path)
 
 
 def _slot(owner: DataFrame) -> dict:
@@ -47,18 +63,12 @@ def _slot(owner: DataFrame) -> dict:
     return slot
 
 
-def memoized(owner: DataFrame, key: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
-    """``build()`` materialized once per ``(owner, key)``."""
-    slot = _slot(owner)
-    if key not in slot:
-        slot[key] = materialize(build())
-    return slot[key]
-
-
-def memoized_pair(owner: DataFrame, key: Hashable,
-                  build: Callable[[], tuple[DataFrame, DataFrame]]) -> tuple[DataFrame, DataFrame]:
+def memoized(owner: DataFrame, key: Hashable, build: Callable[[], DataFrame],
+             materialized: bool = False) -> DataFrame:
+    """``build()`` materialized once per ``(owner, key)``; with
+    ``materialized`` the builder has done that itself."""
     slot = _slot(owner)
     if key not in slot:
-        first, second = build()
-        slot[key] = (materialize(first), materialize(second))
+        result = build()
+        slot[key] = result if materialized else materialize(result)
     return slot[key]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kessan.functions.urls import query_param
-from kessan.sources.memo import memoized, memoized_pair
+from kessan.sources.memo import materialize, memoized
 
 # Name of the record array in the body of each dataset.
 ARRAY_NAMES = {
@@ -116,7 +116,7 @@ def page_summaries(responses: DataFrame, dataset: str | None = None) -> DataFram
     )
 
 
-def chain_positions(nodes: DataFrame) -> DataFrame:
+def chain_positions(nodes: DataFrame, release: list | None = None) -> DataFrame:
     """1-based position of every page in its request's chain.
 
     ``nodes`` holds one row per page with ``request_id, url, url_key,
@@ -134,7 +134,10 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
     rounds of a join on unique page keys, and no request is ever gathered
     into one task.  Rounds are cached, and every fourth round is
     checkpointed to the shared checkpoint folder to keep lineage short.
+    Cached frames are appended to ``release`` for the caller to unpersist
+    once the result is written.
     """
+    release = release if release is not None else []
     spark = nodes.sparkSession
     nodes = nodes.select("request_id", "url", "url_key", "next_key", "fetched_at", "page_no")
     w = Window.partitionBy("request_id").orderBy("fetched_at", "page_no", "url")
@@ -151,6 +154,7 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
         (F.count_distinct("next_key") == F.count("next_key")).alias("unique_next"))
     ranked = ranked.join(keys, "request_id").withColumn(
         "settled", (F.col("prefix_ok") == 1) & F.col("unique_url") & F.col("unique_next")).persist()
+    release.append(ranked)
     # A page whose predecessor sits on the proven prefix is placed right after
     # it; everything else needs link following.
     open_nodes = ranked.filter(~F.col("settled"))
@@ -175,7 +179,7 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
                  F.col("url_key").isNull().alias("reach")))
     rounds = max(1, math.ceil(math.log2(longest + 1)))
     state = state.persist()
-    persisted = [state]
+    release.append(state)
     for round_no in range(rounds):
         target = state.select(
             "request_id", F.col("url").alias("ptr"), F.col("ptr").alias("ptr2"),
@@ -193,7 +197,7 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
             state = state.checkpoint()
         else:
             state = state.persist()
-            persisted.append(state)
+            release.append(state)
     # Whatever is still open after enough doublings to cover the longest
     # request sits in or behind a cycle: it is unreachable.
     followed = state.select(
@@ -205,26 +209,35 @@ def chain_positions(nodes: DataFrame) -> DataFrame:
 
 
 def request_verdicts(responses: DataFrame, dataset: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Validate every request (of one dataset, or of all); see ``_verdicts``."""
-    return memoized_pair(responses, ("verdicts", dataset), lambda: _verdicts(responses, dataset))
-
-
-def _verdicts(responses: DataFrame, dataset: str | None) -> tuple[DataFrame, DataFrame]:
-    """Validate every request.
+    """Validate every request (of one dataset, or of all).
 
     Returns ``(pages, requests)``: ``pages`` has one row per distinct page
     with its chain position and copy count; ``requests`` has one row per
     request with ``dataset``, ``good`` and ``reason`` (``status``, ``body``
-    or ``chain``; null when good).
+    or ``chain``; null when good).  The page table is materialized once;
+    the request table is a small aggregate over it.
     """
+    pages = memoized(responses, ("pages", dataset), lambda: _page_verdicts(responses, dataset),
+                     materialized=True)
+    return pages, _request_verdicts(pages)
+
+
+def _page_verdicts(responses: DataFrame, dataset: str | None) -> DataFrame:
     summaries = page_summaries(responses, dataset).persist()
+    release = [summaries]
     # Only requests whose pages are all good and unambiguous can be
     # accepted, so only they need their chain ranked.
     candidates = (summaries.groupBy("request_id")
                   .agg(F.bool_and("ok").alias("all_ok"), F.max("variants").alias("v"))
                   .filter(F.col("all_ok") & (F.col("v") == 1)).select("request_id"))
-    positions = chain_positions(summaries.join(candidates, "request_id", "left_semi"))
-    pages = summaries.join(positions, PAGE_KEYS, "left")
+    positions = chain_positions(summaries.join(candidates, "request_id", "left_semi"), release)
+    pages = materialize(summaries.join(positions, PAGE_KEYS, "left"))
+    for df in release:
+        df.unpersist()
+    return pages
+
+
+def _request_verdicts(pages: DataFrame) -> DataFrame:
     requests = pages.groupBy("request_id").agg(
         F.first("dataset").alias("dataset"),
         F.count(F.lit(1)).alias("pages"),
@@ -243,7 +256,7 @@ def _verdicts(responses: DataFrame, dataset: str | None) -> tuple[DataFrame, Dat
         F.when(~F.col("all_status_ok"), "status")
          .when(~F.col("all_ok"), "body")
          .when(~chain_ok, "chain").alias("reason"))
-    return pages, requests
+    return requests
 
 
 def good_pages(responses: DataFrame, dataset: str) -> DataFrame:
@@ -317,8 +330,11 @@ def page_chain_order(responses: DataFrame) -> DataFrame:
         F.min("next_key").alias("next_key"),
         F.first("url_key", ignorenulls=True).alias("url_key"))
     nodes = nodes.persist()
-    positions = chain_positions(nodes)
-    out = nodes.join(positions, PAGE_KEYS, "left")
-    return out.select(
+    release = [nodes]
+    positions = chain_positions(nodes, release)
+    out = materialize(nodes.join(positions, PAGE_KEYS, "left").select(
         "request_id", "url", "position", "page_no",
-        (F.col("position").isNotNull() & F.col("parses") & ~F.col("has_body_key")).alias("is_last"))
+        (F.col("position").isNotNull() & F.col("parses") & ~F.col("has_body_key")).alias("is_last")))
+    for df in release:
+        df.unpersist()
+    return out
