@@ -328,7 +328,7 @@ def announcements_on_closed_days(spark: SparkSession, path: str, run_ts=DEFAULT_
     return sc.announcements_on_closed_days(events, cal.next_trading_day(landing.api_responses))
 
 
-def upcoming_announcements(spark: SparkSession, path: str, as_of=dt.date(2025, 6, 1), horizon: int = 14,
+def upcoming_announcements(spark: SparkSession, path: str, as_of=dt.date(2025, 8, 1), horizon: int = 14,
                            run_ts=DEFAULT_RUN_TS, request_id: str | None = None) -> DataFrame:
     rows = feeds.watchlist_feeds(_landing(spark, path), run_ts, request_id)
     return sc.upcoming_announcements(rows, as_of, horizon)
