@@ -53,58 +53,71 @@ def scan_paged_json(spark: SparkSession, path: str, dataset: str = "daily_quotes
 
 
 def page_chain_order(spark: SparkSession, path: str) -> DataFrame:
+    """Position of every landed page in its request's pagination chain."""
     return paged_json.page_chain_order(_landing(spark, path).api_responses)
 
 
 def duplicate_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Pages landed more than once, with whether all copies are identical."""
     return quality.duplicate_pages(_landing(spark, path).api_responses)
 
 
 def scan_listed_info(spark: SparkSession, path: str, code: str = "", date: str = "") -> DataFrame:
+    """Listed-company snapshot records, fields as text, optional code and day filters."""
     return datasets.scan_listed_info(_landing(spark, path).api_responses, code, date)
 
 
 def scan_daily_quotes(spark: SparkSession, path: str, code: str = "", from_: str = "",
                       to: str = "") -> DataFrame:
+    """Typed daily price bars, optional code and date-range filters."""
     return datasets.scan_daily_quotes(_landing(spark, path).api_responses, code, from_, to)
 
 
 def scan_announcements(spark: SparkSession, path: str) -> DataFrame:
+    """Scheduled announcement records, text as it arrived."""
     return datasets.scan_announcements(_landing(spark, path).api_responses)
 
 
 def scan_market_days(spark: SparkSession, path: str, holidaydivision: str = "", from_: str = "",
                      to: str = "") -> DataFrame:
+    """Market-calendar records, optional division and date-range filters."""
     return datasets.scan_market_days(_landing(spark, path).api_responses, holidaydivision, from_, to)
 
 
 def scan_statements(spark: SparkSession, path: str) -> DataFrame:
+    """Financial-statement records with all 107 fields as text."""
     return datasets.scan_statements(_landing(spark, path).api_responses)
 
 
 def statements_typed(spark: SparkSession, path: str) -> DataFrame:
+    """One typed row per disclosure (dates parsed, figures as numbers)."""
     return datasets.statements_typed(_landing(spark, path).api_responses)
 
 
 # --- Index pages and workbooks ---------------------------------------------
 
 def extract_links(spark: SparkSession, path: str) -> DataFrame:
+    """Every anchor href of the index pages, in document order."""
     return links.extract_links(_landing(spark, path).web_pages).drop("url")
 
 
 def workbook_links(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct absolute .xlsx URLs linked from the index pages."""
     return links.workbook_links(_landing(spark, path).web_pages)
 
 
 def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Typed cells of every readable workbook's first sheet."""
     return workbooks.scan_workbooks(_landing(spark, path).workbooks)
 
 
 def sheet_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Workbook data rows mapped to the announcement schema."""
     return workbooks.sheet_rows(workbooks.scan_workbooks(_landing(spark, path).workbooks))
 
 
 def sheet_announcements(spark: SparkSession, path: str) -> DataFrame:
+    """De-duplicated announcement rows of the linked workbooks."""
     landing = _landing(spark, path)
     return ann.sheet_announcements(landing.web_pages, landing.workbooks)
 
@@ -112,19 +125,23 @@ def sheet_announcements(spark: SparkSession, path: str) -> DataFrame:
 # --- Merge and events -------------------------------------------------------
 
 def announcement_merge(spark: SparkSession, path: str) -> DataFrame:
+    """API and workbook announcement rows merged by priority, first row per key."""
     landing = _landing(spark, path)
     return ann.announcement_merge(landing.api_responses, landing.web_pages, landing.workbooks)
 
 
 def merged_announcement_events(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """One all-day event per merged announcement with a real date."""
     return calendar_job.merged_announcement_events(_landing(spark, path), run_ts)
 
 
 def rejected_dates(spark: SparkSession, path: str) -> DataFrame:
+    """Announcement and closure rows skipped for an unparsable date, counted."""
     return calendar_job.rejected_dates(_landing(spark, path))
 
 
 def failed_inputs(spark: SparkSession, path: str) -> DataFrame:
+    """Requests, workbooks and page fetches that failed and added no rows."""
     landing = _landing(spark, path)
     return quality.failed_inputs(landing.api_responses, landing.workbooks, landing.web_pages)
 
@@ -132,23 +149,28 @@ def failed_inputs(spark: SparkSession, path: str) -> DataFrame:
 # --- Market calendar ---------------------------------------------------------
 
 def subscription_periods(spark: SparkSession, path: str) -> DataFrame:
+    """The covered period named in each calendar request's message."""
     return cal.subscription_periods(_landing(spark, path).calendar_requests)
 
 
 def market_days_with_fallback(spark: SparkSession, path: str) -> DataFrame:
+    """Each request's market days in its granted or fallback window."""
     landing = _landing(spark, path)
     return cal.market_days_with_fallback(landing.calendar_requests, landing.api_responses)
 
 
 def closed_days(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct exchange closure days of the landed calendar."""
     return cal.closed_days(_landing(spark, path).api_responses)
 
 
 def next_trading_day(spark: SparkSession, path: str) -> DataFrame:
+    """Every calendar day with whether it is open and its neighbouring open days."""
     return cal.next_trading_day(_landing(spark, path).api_responses)
 
 
 def closure_events_by_request(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Closure events per calendar request."""
     landing = _landing(spark, path)
     return cal.closure_events_by_request(landing.calendar_requests, landing.api_responses,
                                          ts_literal(run_ts))
@@ -156,6 +178,7 @@ def closure_events_by_request(spark: SparkSession, path: str, run_ts=DEFAULT_RUN
 
 def closures_in_window(spark: SparkSession, path: str, as_of=dt.date(2025, 6, 1), days: int = 365,
                        run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Closure events from as_of for a horizon of days."""
     return cal.closures_in_window(_landing(spark, path).api_responses, as_of, ts_literal(run_ts), days)
 
 
@@ -173,22 +196,26 @@ def market_calendar_feed(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
 
 def vevent_text(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
                 request_id: str | None = None) -> DataFrame:
+    """Each calendar event rendered as an RFC 5545 VEVENT block."""
     events = calendar_job.calendar_events(_landing(spark, path), run_ts, request_id)
     return events.select("uid", ical.render_vevent(F.col("uid"), F.col("summary"),
                                                    F.col("event_date"), F.col("dtstamp")).alias("vevent"))
 
 
 def watchlist_clean(spark: SparkSession, path: str) -> DataFrame:
+    """Feed membership with normalised codes."""
     return feeds.watchlist_clean(_landing(spark, path).watchlists)
 
 
 def watchlist_feeds(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
                     request_id: str | None = None) -> DataFrame:
+    """Calendar events per watchlist feed."""
     return feeds.watchlist_feeds(_landing(spark, path), run_ts, request_id)
 
 
 def feed_event_counts(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
                       request_id: str | None = None) -> DataFrame:
+    """Announcement and closure events and member codes per feed."""
     landing = _landing(spark, path)
     return feeds.feed_event_counts(feeds.watchlist_feeds(landing, run_ts, request_id),
                                    landing.watchlists)
@@ -196,6 +223,7 @@ def feed_event_counts(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
 
 def calendar_files(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
                    request_id: str | None = None, output_root: str | None = None) -> DataFrame:
+    """Write one .ics file per feed and return the events read back."""
     root = output_root or _output_root(spark, "calendar_files")
     return feeds.calendar_files(_landing(spark, path), run_ts, root, request_id)
 
@@ -203,49 +231,60 @@ def calendar_files(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
 # --- Daily quotes -------------------------------------------------------------
 
 def quotes_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The most recently fetched bar per code and day."""
     return q.quotes_latest(_landing(spark, path).api_responses)
 
 
 def quote_revisions(spark: SparkSession, path: str) -> DataFrame:
+    """Bars whose values changed between fetches."""
     return q.quote_revisions(_landing(spark, path).api_responses)
 
 
 def quote_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    """Each validation rule a latest bar breaks."""
     return q.quote_anomalies(q.quotes_latest(_landing(spark, path).api_responses))
 
 
 def split_events(spark: SparkSession, path: str) -> DataFrame:
+    """Days on which a code's adjustment factor is not 1."""
     return q.split_events(q.quotes_latest(_landing(spark, path).api_responses))
 
 
 def daily_returns(spark: SparkSession, path: str) -> DataFrame:
+    """Close-to-close returns on adjusted closes."""
     return q.daily_returns(q.quotes_latest(_landing(spark, path).api_responses))
 
 
 def adjustment_consistency(spark: SparkSession, path: str) -> DataFrame:
+    """Bars whose adjusted close disagrees with close times later factors."""
     return q.adjustment_consistency(q.quotes_latest(_landing(spark, path).api_responses))
 
 
 def approx_distinct_codes_per_day(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated number of quoted codes per day."""
     return q.approx_distinct_codes_per_day(_landing(spark, path).api_responses)
 
 
 def quotes_on_closed_days(spark: SparkSession, path: str) -> DataFrame:
+    """Bars dated on a closed or unknown day."""
     responses = _landing(spark, path).api_responses
     return q.quotes_on_closed_days(q.quotes_latest(responses), cal.market_days(responses))
 
 
 def missing_quote_days(spark: SparkSession, path: str) -> DataFrame:
+    """Open days inside each code's quoted range without a bar."""
     responses = _landing(spark, path).api_responses
     return q.missing_quote_days(q.quotes_latest(responses), cal.market_days(responses))
 
 
 def daily_market_turnover(spark: SparkSession, path: str) -> DataFrame:
+    """Traded value and traded codes per day and market segment."""
     responses = _landing(spark, path).api_responses
     return ls.daily_market_turnover(q.quotes_latest(responses), ls.snapshots(responses))
 
 
 def approx_turnover_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate median and 95th percentile of traded value per segment and month."""
     responses = _landing(spark, path).api_responses
     return ls.approx_turnover_quantiles(q.quotes_latest(responses), ls.snapshots(responses))
 
@@ -253,36 +292,44 @@ def approx_turnover_quantiles(spark: SparkSession, path: str) -> DataFrame:
 # --- Listings -----------------------------------------------------------------
 
 def listing_latest(spark: SparkSession, path: str) -> DataFrame:
+    """Each company's record from its latest snapshot."""
     return ls.listing_latest(ls.snapshots(_landing(spark, path).api_responses))
 
 
 def listing_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Attribute changes between consecutive snapshots."""
     return ls.listing_changes(ls.snapshots(_landing(spark, path).api_responses))
 
 
 def new_and_delisted_codes(spark: SparkSession, path: str) -> DataFrame:
+    """Codes appearing on or disappearing from each snapshot day."""
     return ls.new_and_delisted_codes(ls.snapshots(_landing(spark, path).api_responses))
 
 
 def sector_membership_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Listed companies per snapshot, sector and market segment."""
     return ls.sector_membership_counts(ls.snapshots(_landing(spark, path).api_responses))
 
 
 # --- Statements ---------------------------------------------------------------
 
 def statements_latest_per_period(spark: SparkSession, path: str) -> DataFrame:
+    """The latest disclosure per company, period type and fiscal year."""
     return st.statements_latest_per_period(datasets.statements_typed(_landing(spark, path).api_responses))
 
 
 def forecast_revisions(spark: SparkSession, path: str) -> DataFrame:
+    """Full-year forecast changes between successive disclosures."""
     return st.forecast_revisions(datasets.statements_typed(_landing(spark, path).api_responses))
 
 
 def disclosure_lag(spark: SparkSession, path: str) -> DataFrame:
+    """Days from period end to disclosure, per company and period type."""
     return st.disclosure_lag(datasets.statements_typed(_landing(spark, path).api_responses))
 
 
 def announcement_vs_disclosure(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Each scheduled announcement checked against actual disclosures."""
     landing = _landing(spark, path)
     events = calendar_job.merged_announcement_events(landing, run_ts)
     return st.announcement_vs_disclosure(events, datasets.statements_typed(landing.api_responses))
@@ -291,26 +338,31 @@ def announcement_vs_disclosure(spark: SparkSession, path: str, run_ts=DEFAULT_RU
 # --- Schedule analyses ----------------------------------------------------------
 
 def announcement_reschedules(spark: SparkSession, path: str) -> DataFrame:
+    """Announcements whose date moved between successive schedule fetches."""
     return sc.announcement_reschedules(datasets.scan_announcements(_landing(spark, path).api_responses))
 
 
 def peak_announcement_days(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """The ten days with the most announcement events."""
     return sc.peak_announcement_days(calendar_job.merged_announcement_events(_landing(spark, path), run_ts))
 
 
 def announcements_by_sector_day(spark: SparkSession, path: str) -> DataFrame:
+    """Scheduled announcements per day and sector."""
     landing = _landing(spark, path)
     return sc.announcements_by_sector_day(
         ann.announcement_merge(landing.api_responses, landing.web_pages, landing.workbooks))
 
 
 def unlisted_announcement_codes(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Event codes found in no listing snapshot."""
     landing = _landing(spark, path)
     events = calendar_job.merged_announcement_events(landing, run_ts)
     return sc.unlisted_announcement_codes(events, datasets.scan_listed_info(landing.api_responses))
 
 
 def code_crosswalk(spark: SparkSession, path: str) -> DataFrame:
+    """Workbook codes mapped to the API's code form."""
     landing = _landing(spark, path)
     sheet = ann.sheet_announcements(landing.web_pages, landing.workbooks)
     known = datasets.scan_listed_info(landing.api_responses).select("Code").unionByName(
@@ -319,10 +371,12 @@ def code_crosswalk(spark: SparkSession, path: str) -> DataFrame:
 
 
 def duplicate_company_events(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Companies with two events on one day under two code forms."""
     return sc.duplicate_company_events(calendar_job.merged_announcement_events(_landing(spark, path), run_ts))
 
 
 def announcements_on_closed_days(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Announcement events scheduled on a closed day."""
     landing = _landing(spark, path)
     events = calendar_job.merged_announcement_events(landing, run_ts)
     return sc.announcements_on_closed_days(events, cal.next_trading_day(landing.api_responses))
@@ -330,6 +384,7 @@ def announcements_on_closed_days(spark: SparkSession, path: str, run_ts=DEFAULT_
 
 def upcoming_announcements(spark: SparkSession, path: str, as_of=dt.date(2025, 8, 1), horizon: int = 14,
                            run_ts=DEFAULT_RUN_TS, request_id: str | None = None) -> DataFrame:
+    """Per feed, the announcements due within the horizon from as_of."""
     rows = feeds.watchlist_feeds(_landing(spark, path), run_ts, request_id)
     return sc.upcoming_announcements(rows, as_of, horizon)
 
@@ -345,39 +400,46 @@ DEFAULT_RUNS = [dt.datetime(2025, 6, 30, tzinfo=dt.timezone.utc),
 
 
 def ingest_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Links per page, rows per workbook and rows kept after merging."""
     return ingest.ingest_counts(_landing(spark, path))
 
 
 def ingest_api_datasets(spark: SparkSession, path: str, output_root: str | None = None) -> DataFrame:
+    """Write the five datasets and rejected requests; return per-dataset counts."""
     return ingest.ingest_api_datasets(_landing(spark, path),
                                       output_root or _output_root(spark, "api_datasets"))
 
 
 def quotes_upsert(spark: SparkSession, path: str, output_root: str | None = None,
                   batch_days: list | None = None) -> DataFrame:
+    """Merge quote batches into the stored quotes table and return it."""
     return inc.quotes_upsert(_landing(spark, path), output_root or _output_root(spark, "quotes"),
                              batch_days)
 
 
 def calendar_refresh_diff(spark: SparkSession, path: str, t1=DEFAULT_EARLIER, t2=DEFAULT_LATER,
                           run_ts=DEFAULT_RUN_TS, request_id: str | None = None) -> DataFrame:
+    """Events added, removed or changed between two cut-offs."""
     return inc.calendar_refresh_diff(_landing(spark, path), t1, t2, run_ts, request_id)
 
 
 def changed_feeds(spark: SparkSession, path: str, t1=DEFAULT_EARLIER, t2=DEFAULT_LATER,
                   run_ts=DEFAULT_RUN_TS, request_id: str | None = None,
                   output_root: str | None = None) -> DataFrame:
+    """Feeds whose content changed between two cut-offs; their files are rewritten."""
     return inc.changed_feeds(_landing(spark, path), t1, t2, run_ts,
                              output_root or _output_root(spark, "changed_feeds"), request_id)
 
 
 def event_store_merge(spark: SparkSession, path: str, cutoffs=None, request_id: str | None = None,
                       output_root: str | None = None) -> DataFrame:
+    """Merge calendar runs at each cut-off into the stored event table."""
     return inc.event_store_merge(_landing(spark, path), cutoffs or DEFAULT_RUNS,
                                  output_root or _output_root(spark, "event_store"), request_id)
 
 
 def listing_history_scd2(spark: SparkSession, path: str, output_root: str | None = None) -> DataFrame:
+    """Merge listing history into the stored dimension table and return it."""
     return inc.listing_history_scd2(_landing(spark, path), output_root or _output_root(spark, "listings"))
 
 
@@ -404,6 +466,7 @@ def streaming_page_ingest(spark: SparkSession, path: str, output_root: str | Non
 
 def streaming_quote_upsert(spark: SparkSession, path: str, output_root: str | None = None,
                            source: str | None = None) -> DataFrame:
+    """Keep the stored quotes table current from a stream of landed pages."""
     tables, checkpoint = _stream_folders(spark, "quote_stream", output_root)
     return quote_upsert.run_quote_upsert(spark, source or f"{path.rstrip('/')}/api_responses*.parquet",
                                          tables, checkpoint)
