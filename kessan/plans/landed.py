@@ -27,7 +27,7 @@ from kessan.operators import statements as st
 from kessan.plans import calendar_job, feeds, ingest, publish
 from kessan.plans import incremental as inc
 from kessan.sources import datasets, links, paged_json, workbooks
-from kessan.session import require_checkpoint_dir
+from kessan.session import ensure_checkpoint_dir
 from kessan.sources.landing import Landing
 from kessan.streaming import announcement_events, page_ingest, quote_upsert
 
@@ -42,7 +42,7 @@ def _landing(spark: SparkSession, path: str) -> Landing:
 def _output_root(spark: SparkSession, name: str) -> str:
     """Default output folder: below the shared checkpoint folder, since jobs
     must not write to a machine-local folder on a cluster."""
-    return f"{require_checkpoint_dir(spark).rstrip('/')}/kessan-output/{name}"
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/kessan-output/{name}"
 
 
 # --- API pages -----------------------------------------------------------

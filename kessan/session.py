@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,42 +42,20 @@ def build_session(app_name: str = "kessan", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    return spark.conf.get(CHECKPOINT_CONF, None) or None
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The folder for intermediate results that all executors share.
 
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
-    current = checkpoint_dir(spark)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return spark.sparkContext.getCheckpointDir() or current
-    spark.conf.set(CHECKPOINT_CONF, fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
-
-
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder, failing loudly when the session has none."""
-    current = checkpoint_dir(spark)
-    if not current:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(current)
-    return current
+    That is the checkpoint folder the session names.  Only where it names none,
+    ``fallback`` is set, by default a folder in the warehouse, which is shared too.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(spark.conf.get(CHECKPOINT_CONF, None) or fallback
+                                 or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run's output."""
-    base = require_checkpoint_dir(spark).rstrip("/")
+    base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_cores() -> int:
-    return os.cpu_count() or 1

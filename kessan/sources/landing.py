@@ -50,6 +50,7 @@ class Landing:
 
     @classmethod
     def load(cls, spark: SparkSession, base: str) -> "Landing":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")  # landed timestamps are UTC instants
         tables = {name: read_table(spark, base, name) for name in LANDED_TABLES}
         tables["api_responses"] = spread(tables["api_responses"])
         return cls(**tables)

@@ -21,9 +21,10 @@ import uuid
 import weakref
 from collections.abc import Callable, Hashable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from kessan.session import ensure_checkpoint_dir
+
 _CACHE: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
 _WRITTEN: list[tuple[object, str]] = []
 
@@ -41,15 +42,9 @@ atexit.register(_remove_written)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage (see the module notes).
-
-    Without a checkpoint folder the result is only cached.
-    """
+    """Compute ``df`` once and cut its lineage (see the module notes)."""
     spark = df.sparkSession
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{base.rstrip('/')}/kessan-stage/{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/kessan-stage/{uuid.uuid4().hex}"
     df.write.parquet(path)
     _WRITTEN.append((spark, path))
     return spark.read.parquet(path)
