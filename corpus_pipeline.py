@@ -15,28 +15,28 @@ from kessan.llm.mixing import mix_documents
 from kessan.llm.ngram_join import similar_documents
 from kessan.llm.repeated_lines import without_repeated_runs
 from kessan.llm.sentencepieces import encode_documents, read_model
-from kessan.llm.tables import read_table, tokenizer_file
+from kessan.llm.tables import bounded_batches, read_table, tokenizer_file
 from kessan.llm.toxicity import learn_toxicity, toxicity
 from kessan.sources.memo import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity below 0.7, as learned from the folder's ``labels``."""
-    found = toxicity("text", learn_toxicity(docs, read_table(spark, folder, "labels")))
+    found = toxicity("text", learn_toxicity(bounded_batches(docs), read_table(spark, folder, "labels")))
     return docs.where(found["score"] < 0.7)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without runs of 50 or more words that earlier documents hold.
     A document goes if nothing is left of it; one that was empty before stays."""
-    cut = without_repeated_runs(docs.withColumn("was_empty", F.coalesce(F.trim("text") == "", F.lit(True))))
+    cut = without_repeated_runs(bounded_batches(docs).withColumn("was_empty", F.coalesce(F.trim("text") == "", F.lit(True))))
     return cut.where(F.col("was_empty") | (F.regexp_replace("text", r"\s+", "") != "")).drop("was_empty")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest id, of each group that shares four
     fifths of its five-word shingles."""
-    kept = (similar_documents(docs, words=5, percent=80).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = (similar_documents(bounded_batches(docs), words=5, percent=80).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
             .select(F.col("doc_id").alias("kept_id")).distinct())
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
 
@@ -48,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of every document, in the vocabulary that ``TOKENIZER_DIR`` holds."""
-    return encode_documents(docs, read_model(tokenizer_file("piece_bpe_32k.model")))
+    return encode_documents(bounded_batches(docs), read_model(tokenizer_file("piece_bpe_32k.model")))
 
 
 STAGES = [

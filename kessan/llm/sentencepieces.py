@@ -24,8 +24,8 @@ from kessan.llm.tables import read_table, tokenizer_file
 
 SPACE = "▁"
 PIECE_COST, BYTE_COST = 1e6, 1e9
-CHUNK_CHARS = 3_000_000
-MOST_WORDS = 400_000
+CHUNK_CHARS = 1_000_000
+MOST_WORDS = 200_000
 WORD = re.compile(r" +(?= )| ?[^ ]+| ")
 
 

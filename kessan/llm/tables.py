@@ -8,8 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def bounded_batches(docs: DataFrame) -> DataFrame:
+    """Have texts sent to Python a thousand at a time, to bound a worker's memory."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return bounded_batches(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def in_fold(doc_id: str | Column, folds: int, fold: int) -> Column:
