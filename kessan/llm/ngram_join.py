@@ -31,6 +31,7 @@ from kessan.sources.memo import materialize
 MOST_PARTS = 48
 BLOCK_SHINGLES = 40_000
 FAN_OUT = 8
+FILTER_BITS = 24
 
 
 def size_bounds(percent: int, largest: int) -> list[int]:
@@ -230,6 +231,21 @@ def _linked(texts: DataFrame, words: int, percent: int) -> DataFrame:
             .mapInArrow(linked, "one long, other long"))
 
 
+def _possible(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose ``doc_id`` is not in ``wanted``.
+
+    The ids wanted are marked in a bitmap of 2**``FILTER_BITS`` bits, at most
+    262,144 rows of 64 bits, which is broadcast; other texts need not be shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
+    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))")
+    marks = (wanted.select(F.shiftright(place, 6).alias("word"), bit.alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("marks")))
+    return (docs.join(F.broadcast(marks), F.shiftright(place, 6) == F.col("word"))
+            .where(F.col("marks").bitwiseAND(bit) != 0)
+            .drop("word", "marks"))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id``: documents connected by links between
     texts whose sets of ``words``-word shingles have a Jaccard similarity of
@@ -248,7 +264,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     meetings = parts.join(shared, "part").where("class_id > low").select("class_id", "low")
     cells = materialize(_cells(connected_components(meetings, "class_id", "low"), classes, percent))
     wanted = cells.groupBy(F.col("node").alias("doc_id")).agg(F.collect_list(F.struct("cell", "block")).alias("cells"))
-    texts = (docs.select("doc_id", "text").join(wanted, "doc_id")
+    texts = (_possible(docs.select("doc_id", "text"), wanted).join(wanted, "doc_id")
              .select("doc_id", "text", F.explode("cells").alias("at")).select("doc_id", "text", "at.*"))
     components = connected_components(_linked(texts, words, percent), "one", "other")
     named = (classes.join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
