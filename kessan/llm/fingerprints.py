@@ -117,7 +117,8 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
     """``doc_id, text, n_chars, next_id, edited``: the last quarter of each text is
     replaced by the start of the next document's text, as much as there is.
 
-    Only the wanted start of each text travels to the document before it.
+    Only the wanted start of each text travels to the document before it.  Rows
+    without an id have no place in the order and are left out.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lengths = texts.select("doc_id", F.char_length("text").cast("long").alias("n_chars"))
@@ -127,7 +128,7 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
     starts = (texts.join(wanted, "doc_id").select(F.col("before").alias("doc_id"), F.expr("left(text, wanted)").alias("start"))
               .groupBy("doc_id").agg(F.min("start").alias("start")))
     length = F.char_length("text")
-    return (texts.join(starts, "doc_id", "left").join(following.select("doc_id", "next_id"), "doc_id", "left")
+    return (texts.join(following.select("doc_id", "next_id"), "doc_id").join(starts, "doc_id", "left")
             .select("doc_id", "text", length.cast("long").alias("n_chars"), "next_id",
                     F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 4) as int))"),
                              F.coalesce("start", F.lit(""))).alias("edited")))

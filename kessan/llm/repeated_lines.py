@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kessan.llm.tables import read_table
+from kessan.sources.memo import materialize
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,7 +84,8 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
                     ["name", "doc_id", "first", "length"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    named = docs.select("doc_id", "text").mapInArrow(runs, f"name long, doc_id {id_type}, first int, length int")
+    named = materialize(docs.select("doc_id", "text")
+                        .mapInArrow(runs, f"name long, doc_id {id_type}, first int, length int"))
     origins = (named.groupBy("name").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("copies"))
                .where("copies > 1").select("name", "origin"))
     return (named.join(origins, "name").where(F.struct("doc_id", "first") != F.col("origin"))
