@@ -17,11 +17,12 @@ CALENDAR_FOOTER = ["END:VCALENDAR"]
 
 
 def escape_text(col: Column) -> Column:
-    """Escape a TEXT value: backslash, semicolon, comma and newline."""
+    """Escape a TEXT value: backslash, semicolon, comma, newline and carriage
+    return.  The last has no escape in RFC 5545 but would break the line."""
     out = F.replace(col, F.lit("\\"), F.lit("\\\\"))
     out = F.replace(out, F.lit(";"), F.lit("\\;"))
     out = F.replace(out, F.lit(","), F.lit("\\,"))
-    out = F.replace(out, F.lit("\r\n"), F.lit("\\n"))
+    out = F.replace(out, F.lit("\r"), F.lit("\\r"))
     return F.replace(out, F.lit("\n"), F.lit("\\n"))
 
 
@@ -30,7 +31,7 @@ def unescape_text(col: Column) -> Column:
     ``\\\\n`` reads as a backslash followed by ``n``."""
     parts = F.split(col, r"\\\\")
     fixed = F.transform(parts, lambda p: F.replace(F.replace(F.replace(
-        F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\N"), F.lit("\n")),
+        F.replace(F.replace(F.replace(p, F.lit("\\r"), F.lit("\r")), F.lit("\\n"), F.lit("\n")), F.lit("\\N"), F.lit("\n")),
         F.lit("\\;"), F.lit(";")), F.lit("\\,"), F.lit(",")), F.lit("\\:"), F.lit(":")))
     return F.array_join(fixed, "\\")
 

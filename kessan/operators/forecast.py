@@ -1,10 +1,11 @@
 """Forecast the next earnings announcement of companies without a schedule.
 
 Companies tend to report each period on about the same day every year, so
-the forecast for a company's next period is one year after the day it last
-disclosed that same period type.  When the company has no disclosure of that period type yet, the forecast is
-its latest disclosure plus its median gap between disclosures (91 days when
-it has a single one).
+the forecast for a company's next period is the next anniversary of the day it
+last disclosed that same period type.  When the company has no disclosure of
+that period type yet, its latest disclosure is moved on by its median gap
+between disclosures (91 days when it has a single one).  Forecasts always lie
+after the as-of day.
 """
 
 from __future__ import annotations
@@ -49,8 +50,12 @@ def predict_announcement_dates(statements: DataFrame, scheduled_codes: DataFrame
     same_period = history.groupBy("Code", F.col("TypeOfCurrentPeriod").alias("next_period")).agg(
         F.max("DisclosedDate").alias("previous_same"))
     joined = last.join(same_period, ["Code", "next_period"], "left").join(typical, "Code", "left")
-    by_year = F.add_months(F.col("previous_same"), 12)
-    by_gap = F.date_add(F.col("last_disclosed"), F.coalesce(F.col("gap"), F.lit(DEFAULT_GAP_DAYS)).cast("int"))
+    # The first anniversary, or multiple of the gap, after the as-of day.
+    years = F.floor(F.months_between(start, "previous_same") / 12) + 1
+    by_year = F.add_months(F.col("previous_same"), (12 * years).cast("int"))
+    gap = F.coalesce(F.col("gap"), F.lit(DEFAULT_GAP_DAYS))
+    gaps_passed = F.floor(F.datediff(start, "last_disclosed") / gap) + 1
+    by_gap = F.date_add(F.col("last_disclosed"), (gaps_passed * gap).cast("int"))
     out = joined.select(
         "Code", "last_disclosed", "next_period",
         F.when(F.col("previous_same").isNotNull(), by_year).otherwise(by_gap).alias("predicted_date"),

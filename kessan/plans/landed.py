@@ -10,6 +10,7 @@ that runs are reproducible.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +40,12 @@ def _landing(spark: SparkSession, path: str) -> Landing:
     return Landing.load(spark, path)
 
 
-def _output_root(spark: SparkSession, name: str) -> str:
-    """Default output folder: below the shared checkpoint folder, since jobs
-    must not write to a machine-local folder on a cluster."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/kessan-output/{name}"
+def _output_root(spark: SparkSession, name: str, path: str) -> str:
+    """Default output folder of a job over the landing at ``path``: below the
+    shared checkpoint folder, since jobs must not write to a machine-local
+    folder on a cluster.  Every landing has its own, so stored tables never mix."""
+    landing = hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/kessan-output/{landing}/{name}"
 
 
 # --- API pages -----------------------------------------------------------
@@ -84,9 +87,11 @@ def scan_market_days(spark: SparkSession, path: str, holidaydivision: str = "",
     return datasets.scan_market_days(_landing(spark, path).api_responses, holidaydivision, from_, to)
 
 
-def scan_statements(spark: SparkSession, path: str) -> DataFrame:
-    """Financial-statement records with all 107 fields as text."""
-    return datasets.scan_statements(_landing(spark, path).api_responses)
+def scan_statements(spark: SparkSession, path: str, code: str = "", date: str = "", from_: str = "",
+                    to: str = "") -> DataFrame:
+    """Financial-statement records with all 107 fields as text, optional code,
+    day and range filters."""
+    return datasets.scan_statements(_landing(spark, path).api_responses, code, date, from_, to)
 
 
 def statements_typed(spark: SparkSession, path: str) -> DataFrame:
@@ -189,7 +194,7 @@ def market_calendar_feed(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
     """The whole job: publish the calendar with its reject and count tables
     (see ``plans.publish``) and return its events."""
     _, events = publish.publish_calendar(_landing(spark, path),
-                                         output_root or _output_root(spark, "calendar"),
+                                         output_root or _output_root(spark, "calendar", path),
                                          run_ts, request_id)
     return events
 
@@ -224,7 +229,7 @@ def feed_event_counts(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
 def calendar_files(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
                    request_id: str | None = None, output_root: str | None = None) -> DataFrame:
     """Write one .ics file per feed and return the events read back."""
-    root = output_root or _output_root(spark, "calendar_files")
+    root = output_root or _output_root(spark, "calendar_files", path)
     return feeds.calendar_files(_landing(spark, path), run_ts, root, request_id)
 
 
@@ -407,13 +412,13 @@ def ingest_counts(spark: SparkSession, path: str) -> DataFrame:
 def ingest_api_datasets(spark: SparkSession, path: str, output_root: str | None = None) -> DataFrame:
     """Write the five datasets and rejected requests; return per-dataset counts."""
     return ingest.ingest_api_datasets(_landing(spark, path),
-                                      output_root or _output_root(spark, "api_datasets"))
+                                      output_root or _output_root(spark, "api_datasets", path))
 
 
 def quotes_upsert(spark: SparkSession, path: str, output_root: str | None = None,
                   batch_days: list | None = None) -> DataFrame:
     """Merge quote batches into the stored quotes table and return it."""
-    return inc.quotes_upsert(_landing(spark, path), output_root or _output_root(spark, "quotes"),
+    return inc.quotes_upsert(_landing(spark, path), output_root or _output_root(spark, "quotes", path),
                              batch_days)
 
 
@@ -428,25 +433,25 @@ def changed_feeds(spark: SparkSession, path: str, t1=DEFAULT_EARLIER, t2=DEFAULT
                   output_root: str | None = None) -> DataFrame:
     """Feeds whose content changed between two cut-offs; their files are rewritten."""
     return inc.changed_feeds(_landing(spark, path), t1, t2, run_ts,
-                             output_root or _output_root(spark, "changed_feeds"), request_id)
+                             output_root or _output_root(spark, "changed_feeds", path), request_id)
 
 
 def event_store_merge(spark: SparkSession, path: str, cutoffs=None, request_id: str | None = None,
                       output_root: str | None = None) -> DataFrame:
     """Merge calendar runs at each cut-off into the stored event table."""
     return inc.event_store_merge(_landing(spark, path), cutoffs or DEFAULT_RUNS,
-                                 output_root or _output_root(spark, "event_store"), request_id)
+                                 output_root or _output_root(spark, "event_store", path), request_id)
 
 
 def listing_history_scd2(spark: SparkSession, path: str, output_root: str | None = None) -> DataFrame:
     """Merge listing history into the stored dimension table and return it."""
-    return inc.listing_history_scd2(_landing(spark, path), output_root or _output_root(spark, "listings"))
+    return inc.listing_history_scd2(_landing(spark, path), output_root or _output_root(spark, "listings", path))
 
 
 # --- Streams --------------------------------------------------------------------
 
-def _stream_folders(spark: SparkSession, name: str, output_root: str | None) -> tuple[str, str]:
-    root = output_root or _output_root(spark, name)
+def _stream_folders(spark: SparkSession, name: str, path: str, output_root: str | None) -> tuple[str, str]:
+    root = output_root or _output_root(spark, name, path)
     return f"{root}/tables", f"{root}/checkpoint"
 
 
@@ -458,7 +463,7 @@ def streaming_page_ingest(spark: SparkSession, path: str, output_root: str | Non
     landing's ``api_responses`` files); a later call with the same
     ``output_root`` resumes from its checkpoint.
     """
-    tables, checkpoint = _stream_folders(spark, "page_stream", output_root)
+    tables, checkpoint = _stream_folders(spark, "page_stream", path, output_root)
     page_ingest.run_page_ingest(spark, source or f"{path.rstrip('/')}/api_responses*.parquet",
                                 tables, checkpoint)
     return page_ingest.read_records(spark, tables)
@@ -467,7 +472,7 @@ def streaming_page_ingest(spark: SparkSession, path: str, output_root: str | Non
 def streaming_quote_upsert(spark: SparkSession, path: str, output_root: str | None = None,
                            source: str | None = None) -> DataFrame:
     """Keep the stored quotes table current from a stream of landed pages."""
-    tables, checkpoint = _stream_folders(spark, "quote_stream", output_root)
+    tables, checkpoint = _stream_folders(spark, "quote_stream", path, output_root)
     return quote_upsert.run_quote_upsert(spark, source or f"{path.rstrip('/')}/api_responses*.parquet",
                                          tables, checkpoint)
 
@@ -487,7 +492,7 @@ def streaming_announcement_events(spark: SparkSession, path: str, run_ts=DEFAULT
                                   output_root: str | None = None) -> DataFrame:
     """Announcement events kept current from streams of API pages, index
     pages and workbooks landing under ``path``."""
-    tables, checkpoint = _stream_folders(spark, "announcement_stream", output_root)
+    tables, checkpoint = _stream_folders(spark, "announcement_stream", path, output_root)
     base = path.rstrip("/")
     return announcement_events.run_announcement_events(
         spark, f"{base}/api_responses*.parquet", f"{base}/web_pages*.parquet",

@@ -9,8 +9,12 @@ from kessan.functions.urls import resolve_url, url_base
 
 # HTML comments (an unclosed one runs to the end) and script/style elements.
 NOISE_PATTERN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
-# The href value of an <a> start tag: double-quoted, single-quoted or bare.
-HREF_PATTERN = r"""(?is)<a(?:\s[^>]*?)?\shref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+# The href value of an <a> start tag: double-quoted, single-quoted or bare.  Other
+# attributes are matched whole, since a quoted value may hold ">" or " href=".
+VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s>"']+)"""
+HREF_PATTERN = rf"""(?is)<a(?:\s+[^\s=>"']+(?:\s*=\s*{VALUE})?)*?\s+href\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+
+
 def extract_links(pages: DataFrame) -> DataFrame:
     """One row per ``<a href>`` of every page with html, in document order.
 

@@ -132,13 +132,12 @@ def chain_positions(nodes: DataFrame, release: list | None = None) -> DataFrame:
     Pages of other requests are ranked by pointer jumping: each round doubles the distance
     a page's pointer covers, so a chain of n pages needs about log2(n)
     rounds of a join on unique page keys, and no request is ever gathered
-    into one task.  Rounds are cached, and every fourth round is
-    checkpointed to the shared checkpoint folder to keep lineage short.
+    into one task.  Every round is written to the shared checkpoint folder, which
+    keeps plans flat.
     Cached frames are appended to ``release`` for the caller to unpersist
     once the result is written.
     """
     release = release if release is not None else []
-    spark = nodes.sparkSession
     nodes = nodes.select("request_id", "url", "url_key", "next_key", "fetched_at", "page_no")
     w = Window.partitionBy("request_id").orderBy("fetched_at", "page_no", "url")
     rn = F.row_number().over(w)
@@ -158,12 +157,13 @@ def chain_positions(nodes: DataFrame, release: list | None = None) -> DataFrame:
     # A page whose predecessor sits on the proven prefix is placed right after
     # it; everything else needs link following.
     open_nodes = ranked.filter(~F.col("settled"))
-    stats = open_nodes.groupBy("request_id").count().agg(F.max("count")).first()[0]
+    # The links of the whole request are followed, so its full length sets the rounds.
+    longest = (ranked.groupBy("request_id").agg(F.count("*").alias("pages"), F.bool_and("settled").alias("settled"))
+               .filter(~F.col("settled")).agg(F.max("pages")).first()[0])
     settled = ranked.filter("settled").select(
         "request_id", "url", F.col("rn").cast("int").alias("position"))
-    if not stats:
+    if not longest:
         return settled
-    longest = int(stats)
     open_requests = open_nodes.select("request_id").distinct()
     whole = ranked.join(open_requests, "request_id", "left_semi").select(
         "request_id", "url", "url_key", "next_key")
@@ -178,9 +178,8 @@ def chain_positions(nodes: DataFrame, release: list | None = None) -> DataFrame:
                  (F.col("url_key").isNull() | F.col("pred_url").isNull()).alias("done"),
                  F.col("url_key").isNull().alias("reach")))
     rounds = max(1, math.ceil(math.log2(longest + 1)))
-    state = state.persist()
-    release.append(state)
-    for round_no in range(rounds):
+    state = materialize(state)
+    for _ in range(rounds):
         target = state.select(
             "request_id", F.col("url").alias("ptr"), F.col("ptr").alias("ptr2"),
             F.col("dist").alias("dist2"), F.col("done").alias("done2"),
@@ -192,12 +191,7 @@ def chain_positions(nodes: DataFrame, release: list | None = None) -> DataFrame:
                          (F.col("dist") + F.col("dist2")).alias("dist"),
                          F.coalesce("done2", F.lit(True)).alias("done"),
                          F.coalesce("reach2", F.lit(False)).alias("reach")))
-        state = state.filter(F.col("done")).unionByName(moved)
-        if round_no % 4 == 3 and spark.sparkContext.getCheckpointDir():
-            state = state.checkpoint()
-        else:
-            state = state.persist()
-            release.append(state)
+        state = materialize(state.filter(F.col("done")).unionByName(moved))
     # Whatever is still open after enough doublings to cover the longest
     # request sits in or behind a cycle: it is unreachable.
     followed = state.select(

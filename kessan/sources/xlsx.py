@@ -131,30 +131,35 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return [_text_of(si) for si in sst.iter(_q("si"))]
 
 
-def read_first_sheet(content: bytes):
-    """Yield ``(row_no, cells)`` for every sheet row with a non-blank cell.
+def read_first_sheet(content: bytes) -> list:
+    """``(row_no, cells)`` of every sheet row with a non-blank cell.
 
     ``cells`` lists columns A.. up to the last non-blank cell as
     ``(kind, value)`` pairs or ``None`` for a blank cell.  ``kind`` is
     ``date`` (a number with a date format, as yyyy-MM-dd), ``number``,
-    ``bool`` or ``text``.  Raises ``WorkbookError`` when the content is not
-    a readable workbook.
+    ``bool`` or ``text``.  Damage can surface anywhere in decoding, so any
+    error means that the content is not a readable workbook, and raises
+    ``WorkbookError``.
     """
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        sheet_path = _first_sheet_path(zf)
-        date_styles = _date_styles(zf)
-        strings = _shared_strings(zf)
-        date1904 = False
-        workbook = ET.fromstring(zf.read("xl/workbook.xml"))
-        pr = workbook.find(_q("workbookPr"))
-        if pr is not None and pr.get("date1904") in ("1", "true"):
-            date1904 = True
-        sheet = ET.fromstring(zf.read(sheet_path))
+        return list(_sheet_rows(content))
     except WorkbookError:
         raise
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, OSError, EOFError) as exc:
-        raise WorkbookError(str(exc)) from exc
+    except Exception as exc:
+        raise WorkbookError(f"{type(exc).__name__}: {exc}") from exc
+
+
+def _sheet_rows(content: bytes):
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    sheet_path = _first_sheet_path(zf)
+    date_styles = _date_styles(zf)
+    strings = _shared_strings(zf)
+    date1904 = False
+    workbook = ET.fromstring(zf.read("xl/workbook.xml"))
+    pr = workbook.find(_q("workbookPr"))
+    if pr is not None and pr.get("date1904") in ("1", "true"):
+        date1904 = True
+    sheet = ET.fromstring(zf.read(sheet_path))
     data = sheet.find(_q("sheetData"))
     if data is None:
         return

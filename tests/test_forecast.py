@@ -25,7 +25,7 @@ def test_held_out_disclosures_are_predicted_closely(spark):
     held_out = [d for c, d, p in rows if c == "10010" and d > cut]
     assert got["10010"].next_period == "3Q"
     assert abs((got["10010"].predicted_date - min(held_out)).days) <= 2
-    assert got["20020"].predicted_date == dt.date(2024, 8, 31)
+    assert got["20020"].predicted_date == dt.date(2025, 3, 1)  # the first multiple of 91 days after the cut
     assert got["20020"].basis == "median_gap"
 
 

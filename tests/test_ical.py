@@ -39,7 +39,7 @@ def test_vevent_unfolds_and_unescapes(spark):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r"), max_size=120))
+@given(st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=120))
 def test_escape_fold_round_trip(spark, text):
     df = spark.createDataFrame([(text,)], "s string")
     line = F.concat(F.lit("SUMMARY:"), ical.escape_text(F.col("s")))

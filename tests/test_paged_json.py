@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 from kessan.sources import paged_json as pj
 from kessan.sources.datasets import scan_daily_quotes, scan_market_days
@@ -126,3 +127,19 @@ def test_typed_quotes_and_calendar(spark):
             {"Date": "invalid-date"}]
     md = scan_market_days(responses(spark, chain("m", "market_days", "market_days", [days]))).orderBy("item_no").collect()
     assert [(r.HolidayDivision, r.IsTradingDay) for r in md] == [("0", False), ("1", True), ("0", None), (None, None)]
+
+
+def test_long_chains_in_any_landing_order(spark):
+    """Chains of 1 to 200 pages whose pages landed out of order keep every record."""
+    draw = random.Random(4)
+    rows, swapped = [], list(range(10)) + [11, 10]
+    for name, size in (("one", 1), ("two", 2), ("swapped", 12), ("mixed", 57), ("long", 200)):
+        order = swapped if name == "swapped" else draw.sample(range(size), size)
+        pages = [[{"Date": "2025-01-06", "Code": f"{name}-{i}"}] for i in range(size)]
+        rows += chain(name, "daily_quotes", "daily_quotes", pages, page_numbers=False, order=order)
+    found = pj.explode_records(responses(spark, rows), "daily_quotes").collect()
+    got = sorted((r.request_id, r.page_index, r.item_no, json.loads(r.record)) for r in found)
+    first = min((g[1] for g in got), default=1), min((g[2] for g in got), default=0)
+    expected = brute_force(rows, "daily_quotes")
+    assert len(expected) == 272 and first[0] == 1
+    assert [(a, b, d) for a, b, _, d in got] == [(a, b, d) for a, b, _, d in expected]
