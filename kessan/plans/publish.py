@@ -13,7 +13,7 @@ from kessan.plans.ingest import ingest_counts
 from kessan.sources.landing import Landing
 
 # Default name of the published calendar file.
-CALENDAR_NAME = "japan-all-stocks"
+CALENDAR_NAME = "earnings-calendar"
 
 
 def publish_calendar(landing: Landing, root: str, run_ts, request_id: str | None = None,
