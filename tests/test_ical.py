@@ -76,7 +76,7 @@ def test_published_calendar_has_all_outputs(spark, data_dir, scratch):
     landing = Landing.load(spark, os.path.join(data_dir, "sf0.001"))
     version, events = publish_calendar(landing, f"{scratch}/cal", "2026-01-01T00:00:00Z")
     folder = version.replace("file:", "")
-    assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == ["_COMMITTED", "events", "failed_inputs", "ingest_counts",
-                                          "earnings-calendar.ics", "rejected_dates"]
+    assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == [
+        "_COMMITTED", "earnings-calendar.ics", "events", "failed_inputs", "ingest_counts", "rejected_dates"]
     back = read_calendar_files(spark, version)
     assert back.count() == events.count() > 0
