@@ -170,11 +170,15 @@ def changed_feeds(landing: Landing, t1, t2, run_ts, root: str | None = None,
 # --- Listing dimension -----------------------------------------------------------
 
 def merge_listing_history(stored: DataFrame, history: DataFrame) -> DataFrame:
-    """Merge freshly derived runs into the stored dimension keyed by
-    ``(Code, valid_from)``: new runs are inserted and a run that has since
-    been closed gets its ``valid_to``."""
+    """Merge freshly derived runs into the stored dimension.
+
+    From a code's first fresh run on, its fresh runs replace the stored ones: a
+    run may have been closed since, or joined with the next by a later fetch.
+    """
     fresh = history.select(*DIMENSION.fieldNames())
-    kept = stored.join(fresh.select("Code", "valid_from"), ["Code", "valid_from"], "left_anti")
+    since = fresh.groupBy("Code").agg(F.min("valid_from").alias("since"))
+    kept = (stored.join(since, "Code", "left").where(F.col("since").isNull() | (F.col("valid_from") < F.col("since")))
+            .drop("since"))
     return kept.unionByName(fresh)
 
 

@@ -28,6 +28,19 @@ def new_version(root: str) -> str:
     return f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def new_batch(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """A fresh version folder for a stream's micro-batch, or None if an earlier
+    attempt at the batch was committed.
+
+    Every attempt has its own folder, so a batch that was interrupted between
+    its writes is simply written again; readers never see the first attempt.
+    """
+    name = f"v-{batch_id:012d}-"
+    if any(v.rsplit("/", 1)[1].startswith(name) for v in versions(spark, root)):
+        return None
+    return f"{root.rstrip('/')}/{name}{uuid.uuid4().hex[:8]}"
+
+
 def commit(spark: SparkSession, version_path: str) -> None:
     fs, path = _fs(spark, f"{version_path}/{MARKER}")
     fs.create(path, True).close()
@@ -92,15 +105,3 @@ def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a staging folder this run created."""
     fs, path = _fs(spark, folder)
     fs.delete(path, True)
-
-
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    fs, path = _fs(spark, f"{folder.rstrip('/')}/{MARKER}")
-    return bool(fs.exists(path))
-
-
-def list_dirs(spark: SparkSession, folder: str) -> list[str]:
-    fs, path = _fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    return sorted(s.getPath().toString() for s in fs.listStatus(path) if s.isDirectory())

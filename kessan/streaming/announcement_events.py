@@ -6,8 +6,8 @@ accumulated as they land.  After the streams have taken what is available,
 the event set is rebuilt from everything that has arrived and committed as
 a new version of the event table, so a later row that wins the merge
 replaces the earlier event and an event whose row lost its key disappears.
-Each stream keeps its own checkpoint, and every folder it writes is named by
-batch id with a commit marker, so restarts neither lose nor repeat input.
+Each stream keeps its own checkpoint, and a batch counts once its folder is
+committed, so restarts neither lose nor repeat input.
 """
 
 from __future__ import annotations
@@ -36,10 +36,10 @@ EVENTS = T.StructType([T.StructField("uid", T.StringType()), T.StructField("summ
 def _accumulate(spark: SparkSession, source: str, schema: T.StructType, root: str, checkpoint: str,
                 on_batch=None) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{root.rstrip('/')}/b={batch_id:012d}"
-        if store.is_committed(spark, folder):
+        folder = store.new_batch(spark, root, batch_id)
+        if folder is None:
             return
-        batch.write.mode("errorifexists").parquet(f"{folder}/data")
+        batch.write.parquet(f"{folder}/data")
         if on_batch is not None:
             on_batch(batch, folder)
         store.commit(spark, folder)
@@ -51,14 +51,14 @@ def _accumulate(spark: SparkSession, source: str, schema: T.StructType, root: st
 
 
 def _read_accumulated(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    folders = [f for f in store.list_dirs(spark, root) if store.is_committed(spark, f)]
+    folders = store.versions(spark, root)
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{f}/data" for f in folders])
 
 
 def _report_failed_workbooks(batch: DataFrame, folder: str) -> None:
-    workbook_failures(batch).write.mode("errorifexists").parquet(f"{folder}/failed")
+    workbook_failures(batch).write.parquet(f"{folder}/failed")
 
 
 def announcement_records(records: DataFrame) -> DataFrame:

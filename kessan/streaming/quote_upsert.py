@@ -12,7 +12,7 @@ from kessan.plans.incremental import QUOTE_TABLE
 from kessan.schemas import DAILY_QUOTE_FIELDS, QUOTE_NUMBER_FIELDS, string_struct
 from kessan.functions.dates import parse_ymd
 from kessan.functions.numbers import to_number
-from kessan.streaming.page_ingest import run_page_ingest
+from kessan.streaming.page_ingest import read_records, run_page_ingest
 
 
 def quote_rows(records: DataFrame) -> DataFrame:
@@ -25,19 +25,29 @@ def quote_rows(records: DataFrame) -> DataFrame:
         "fetched_at", "request_id", "page_index", "item_no").filter(F.col("Date").isNotNull())
 
 
-def upsert_into(table_root: str):
-    """A batch callback that merges completed quote records into the table:
-    a stored bar is replaced only by a later fetch, so a late page still
-    wins and a replayed batch changes nothing."""
-    def apply(records: DataFrame, batch_id: int) -> None:
+def upsert_into(table_root: str, pages_root: str):
+    """A batch callback that keeps the quotes table equal to the latest bar of
+    every code and day among all valid requests.
+
+    A stored bar is replaced only by a later fetch, so a late page still wins.
+    Bars of a retracted request go, and the records ingested earlier say which
+    bar takes their place.
+    """
+    def apply(records: DataFrame, retracted: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
-        version = f"{table_root.rstrip('/')}/v-{batch_id:012d}"
-        if store.is_committed(spark, version):
+        version = store.new_batch(spark, table_root, batch_id)
+        if version is None:
             return
+        columns = QUOTE_TABLE.fieldNames()
         stored = store.read_current(spark, table_root, QUOTE_TABLE)
-        merged = keep_latest(stored.unionByName(quote_rows(records).select(*QUOTE_TABLE.fieldNames())),
-                             ["Code", "Date"], fetch_order()).select(*QUOTE_TABLE.fieldNames())
-        merged.write.parquet(f"{version}/data")
+        candidates = stored.unionByName(quote_rows(records).select(*columns))
+        if not retracted.isEmpty():
+            gone = stored.join(retracted, "request_id", "left_semi").select("Code", "Date")
+            earlier = quote_rows(read_records(spark, pages_root)).select(*columns)
+            candidates = (candidates.unionByName(earlier.join(gone, ["Code", "Date"], "left_semi"))
+                          .join(retracted, "request_id", "left_anti"))
+        merged = keep_latest(candidates, ["Code", "Date"], fetch_order())
+        merged.select(*columns).write.parquet(f"{version}/data")
         store.commit(spark, version)
     return apply
 
@@ -45,6 +55,6 @@ def upsert_into(table_root: str):
 def run_quote_upsert(spark: SparkSession, source: str, root: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     table = f"{root.rstrip('/')}/quotes"
-    run_page_ingest(spark, source, f"{root.rstrip('/')}/pages", checkpoint,
-                    max_files_per_trigger, on_complete=upsert_into(table))
+    pages = f"{root.rstrip('/')}/pages"
+    run_page_ingest(spark, source, pages, checkpoint, max_files_per_trigger, on_batch=upsert_into(table, pages))
     return store.read_current(spark, table, QUOTE_TABLE).select(*BAR_COLUMNS)

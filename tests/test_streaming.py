@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+
 from kessan.sources.paged_json import scan_paged_json
 from kessan.streaming.page_ingest import read_records, read_rejected, run_page_ingest
-from tests.helpers import chain, responses
+from kessan.streaming.quote_upsert import run_quote_upsert
+from tests.helpers import T0, chain, responses
 
 
 def landed_rows():
@@ -39,3 +45,44 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     assert got == want
     assert len(got) == 4
     assert [(r.request_id, r.reason) for r in read_rejected(spark, root).collect()] == [("bad", "status")]
+
+
+def fail_once(monkeypatch, after):
+    """Have the stream stop after so many further Parquet writes."""
+    write, left = DataFrameWriter.parquet, [after]
+
+    def parquet(self, path, *args, **kwargs):
+        if "/kessan-stage/" not in path:
+            left[0] -= 1
+            if left[0] < 0:
+                raise OSError("stopped for the test")
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+
+
+@pytest.mark.parametrize("writes", [3, 5])
+def test_batch_stopped_between_writes_is_applied_once(spark, scratch, monkeypatch, writes):
+    good, _, _ = landed_rows()
+    responses(spark, good).coalesce(1).write.parquet(f"{scratch}/in/part1")
+    run = lambda: run_quote_upsert(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/ckpt")
+    with monkeypatch.context() as patched:
+        fail_once(patched, writes)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert sorted(str(r.Date) for r in run().collect()) == ["2025-01-06", "2025-01-07", "2025-01-08"]
+    assert read_records(spark, f"{scratch}/out/pages").count() == 3
+
+
+def test_bars_of_a_retracted_request_give_way_to_earlier_ones(spark, scratch):
+    bar = lambda day, close: {"Date": day, "Code": "13010", "Close": close}
+    first = chain("first", "daily_quotes", "daily_quotes", [[bar("2025-01-06", 1)]])
+    later = chain("later", "daily_quotes", "daily_quotes", [[bar("2025-01-06", 2), bar("2025-01-07", 2)]],
+                  start=T0 + dt.timedelta(days=1))
+    changed = [(*later[0][:5], '{"daily_quotes": []}', later[0][6])]
+    closes = []
+    for n, rows in enumerate((first, later, changed)):
+        responses(spark, rows).coalesce(1).write.parquet(f"{scratch}/in/part{n}")
+        table = run_quote_upsert(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/ckpt")
+        closes.append(sorted((str(r.Date), r.Close) for r in table.collect()))
+    assert closes == [[("2025-01-06", 1.0)], [("2025-01-06", 2.0), ("2025-01-07", 2.0)], [("2025-01-06", 1.0)]]
