@@ -145,10 +145,13 @@ def test_fingerprints_are_homomorphic(spark):
     assert row[0] == lanes[3] and row[1] == lanes[0] and row[2] == 1.0 and 0 <= row[3] <= 1
 
 
-def test_edited_texts_take_the_next_start(spark):
-    texts = {7: "abcdefgh", 2: "01234567890123456789", 90: "é☃", 40: None}
-    found = {r.doc_id: r.edited for r in fp.with_edited_text(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
-    assert found == {2: "012345678901234abcde", 7: "abcdef", 40: "", 90: "é☃"}
+def test_fingerprints_compare_versions(spark):
+    text = " ".join(f"word{i}a" for i in range(300))
+    rows = [(1, text, text, 2), (2, None, "new", 3), (3, "", None, 9), (3, "", None, 9)]
+    found = [r.asDict() for r in fp.compared_fingerprints(
+        spark.createDataFrame(rows, "doc_id long, text string, edited string, next_id long")).orderBy("doc_id").collect()]
+    assert [(r["doc_id"], r["near_edited"], r["near_next"]) for r in found] == [(1, 1, 0), (2, 0, 1), (3, 1, 0), (3, 1, 0)]
+    assert found[1]["fingerprint"] == found[2]["fingerprint"] == found[2]["edited_fingerprint"]
 
 
 def test_license_rules(spark):
