@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kessan.functions.codes import watch_code
 from kessan.functions.dates import parse_ymd
 from kessan.functions.text import non_empty
 from kessan.operators.dedup import keep_first
@@ -42,12 +43,12 @@ def sheet_announcements(web_pages: DataFrame, workbooks: DataFrame) -> DataFrame
 
 
 def merge_candidates(responses: DataFrame, web_pages: DataFrame, workbooks: DataFrame,
-                     api: DataFrame | None = None) -> DataFrame:
+                     api: DataFrame | None = None, sources: tuple[str, str] = ("api", "sheet")) -> DataFrame:
     """API and sheet rows by column name with their merge order.
 
-    API rows come first, newest fetch (by the request's first landing time)
-    first, then request, page and item; sheet rows follow in workbook and
-    row order.  ``_order`` holds that order.  ``api`` may pass announcement
+    Rows come in the order of ``sources``.  API rows are ordered by newest fetch
+    (by the request's first landing time), then request, page and item; sheet
+    rows by workbook and row.  ``_order`` holds that order.  ``api`` may pass announcement
     records scanned already (with their position columns).
     """
     if api is None:
@@ -57,26 +58,27 @@ def merge_candidates(responses: DataFrame, web_pages: DataFrame, workbooks: Data
         "Code", "Date", F.lit("api").alias("source"), "CompanyName", "AnnouncementDate",
         "FiscalYear", "FiscalQuarter", F.lit(None).cast("string").alias("FiscalYearEnd"),
         "SectorName", "Section",
-        F.struct(F.lit(0).alias("rank"), (-F.unix_micros("_req_ts")).alias("ts"),
+        F.struct(F.lit(sources.index("api")).alias("rank"), (-F.unix_micros("_req_ts")).alias("ts"),
                  F.col("request_id").alias("id"), F.col("page_index").cast("long").alias("p"),
                  F.col("item_no").cast("long").alias("i")).alias("_order"))
     sheet = sheet_announcements(web_pages, workbooks).select(
         "Code", "Date", F.lit("sheet").alias("source"), "CompanyName", "AnnouncementDate",
         "FiscalYear", "FiscalQuarter", "FiscalYearEnd",
         F.lit(None).cast("string").alias("SectorName"), F.lit(None).cast("string").alias("Section"),
-        F.struct(F.lit(1).alias("rank"), F.lit(0).cast("long").alias("ts"),
+        F.struct(F.lit(sources.index("sheet")).alias("rank"), F.lit(0).cast("long").alias("ts"),
                  F.col("input_id").alias("id"), F.col("row_no").alias("p"),
                  F.lit(0).cast("long").alias("i")).alias("_order"))
     return api.unionByName(sheet)
 
 
-def merged_rows(responses: DataFrame, web_pages: DataFrame, workbooks: DataFrame) -> DataFrame:
+def merged_rows(responses: DataFrame, web_pages: DataFrame, workbooks: DataFrame,
+                sources: tuple[str, str] = ("api", "sheet")) -> DataFrame:
     """The first row per ``(Code, Date)`` in merge order, with ``_order``.
 
     Codes are compared as text: ``13010`` and ``1301`` are different keys.
     """
-    return memoized(responses, ("merged", id(web_pages), id(workbooks)), lambda: keep_first(
-        merge_candidates(responses, web_pages, workbooks), ["Code", "Date"], [F.col("_order")]))
+    return memoized(responses, ("merged", id(web_pages), id(workbooks), sources), lambda: keep_first(
+        merge_candidates(responses, web_pages, workbooks, sources=sources), ["Code", "Date"], [F.col("_order")]))
 
 
 def announcement_merge(responses: DataFrame, web_pages: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -114,6 +116,30 @@ def announcement_events(merged: DataFrame, run_ts) -> DataFrame:
                          F.lit(run_ts).cast("timestamp").alias("dtstamp"), "source", "code")
 
 
+def current_announcements(merged: DataFrame, run_ts, days: int = 180) -> DataFrame:
+    """One event per company and quarter: the date that comes first in merge order.
+
+    Codes are compared in their five-character form.  A row is superseded by any
+    earlier one of the same company on the same day, or with the same quarter and
+    a date at most ``days`` away.  Rows without a real date or a code are left out.
+    A company has a row per scheduled day at most, so its windows stay small.
+    """
+    text = date_text(F.col("Date"), F.col("AnnouncementDate"))
+    rows = merged.select(
+        F.concat("Code", F.lit("-announcement-"), text).alias("uid"),
+        event_summary(F.col("CompanyName"), F.col("Code"), F.col("FiscalQuarter"), F.col("FiscalYear")).alias("summary"),
+        parse_ymd(text).alias("event_date"), F.lit(run_ts).cast("timestamp").alias("dtstamp"),
+        watch_code(F.col("Code")).alias("code"), "FiscalQuarter", "_order",
+    ).where("event_date is not null and code is not null")
+    same_day = Window.partitionBy("code", "event_date")
+    same_quarter = Window.partitionBy("code", "FiscalQuarter").orderBy(F.unix_date("event_date")).rangeBetween(-days, days)
+    return (rows.withColumn("day_first", F.min("_order").over(same_day))
+            .withColumn("quarter_first", F.min("_order").over(same_quarter))
+            .where((F.col("day_first") == F.col("_order"))
+                   & (~non_empty(F.col("FiscalQuarter")) | (F.col("quarter_first") == F.col("_order"))))
+            .select("uid", "summary", "event_date", "dtstamp", "code"))
+
+
 def rejected_announcement_dates(merged: DataFrame) -> DataFrame:
     """Kept merge rows whose date text is present but not a real date."""
     text = date_text(F.col("Date"), F.col("AnnouncementDate"))

@@ -12,6 +12,9 @@ LATEST_COLUMNS = ["LocalCode", "TypeOfCurrentPeriod", "CurrentFiscalYearEndDate"
                   "ForecastNetSales"]
 FORECAST_FIELDS = ["ForecastNetSales", "ForecastOperatingProfit", "ForecastProfit",
                    "ForecastEarningsPerShare"]
+# What the document type of a disclosure of results contains, and its periods in order.
+RESULTS = "FinancialStatements"
+PERIODS = ["1Q", "2Q", "3Q", "FY"]
 
 
 def statements_latest_per_period(statements: DataFrame) -> DataFrame:
@@ -23,6 +26,36 @@ def statements_latest_per_period(statements: DataFrame) -> DataFrame:
     return kept.select(*LATEST_COLUMNS)
 
 
+def quarterly_results(statements: DataFrame) -> DataFrame:
+    """Results of single quarters, from disclosures that sum up the fiscal year so far,
+    and their growth on the same quarter a year before.
+
+    The latest disclosure of a company, fiscal year and period counts.  A quarter
+    is its total less that of the period before; growth on nothing or a loss is null.
+    """
+    figures = {"sales": "NetSales", "operating_profit": "OperatingProfit", "profit": "Profit"}
+    year = ["LocalCode", "CurrentFiscalYearEndDate"]
+    rows = (statements.where(F.col("TypeOfDocument").contains(RESULTS) & F.col("TypeOfCurrentPeriod").isin(PERIODS)
+                             & F.col("LocalCode").isNotNull() & F.col("CurrentFiscalYearEndDate").isNotNull())
+            .select(*year, "TypeOfCurrentPeriod", "DisclosedDate", "DisclosedTime", "DisclosureNumber", *figures.values()))
+    latest = keep_latest(rows, [*year, "TypeOfCurrentPeriod"],
+                         [F.col("DisclosedDate"), F.col("DisclosedTime"), F.col("DisclosureNumber")])
+    quarter = F.array_position(F.array(*map(F.lit, PERIODS)), F.col("TypeOfCurrentPeriod"))
+    before = Window.partitionBy(*year).orderBy("quarter").rangeBetween(-1, -1)
+    ended = F.year("CurrentFiscalYearEndDate") * 12 + F.month("CurrentFiscalYearEndDate")
+    single = (latest.withColumn("quarter", quarter.cast("int"))
+              .select(*year, "TypeOfCurrentPeriod", ended.alias("ended"),
+                      *(F.when(F.col("quarter") == 1, F.col(total)).otherwise(F.col(total) - F.max(total).over(before))
+                        .alias(name) for name, total in figures.items())))
+    last_end = F.max("CurrentFiscalYearEndDate").over(Window.partitionBy("LocalCode", "ended"))
+    year_before = (single.withColumn("last_end", last_end).where("CurrentFiscalYearEndDate = last_end")
+                   .select("LocalCode", "TypeOfCurrentPeriod", (F.col("ended") + 12).alias("ended"),
+                           F.col("sales").alias("old_sales"), F.col("profit").alias("old_profit")))
+    growth = lambda name: F.when(F.col(f"old_{name}") > 0, F.col(name) / F.col(f"old_{name}") - 1).alias(f"{name}_growth")
+    return (single.join(year_before, ["LocalCode", "TypeOfCurrentPeriod", "ended"], "left")
+            .select(*year, "TypeOfCurrentPeriod", *figures, growth("sales"), growth("profit")))
+
+
 def forecast_revisions(statements: DataFrame) -> DataFrame:
     """Changes in full-year forecasts between successive disclosures of one
     company and fiscal year."""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kessan.functions.dates import ts_literal
-from kessan.operators.announcements import (announcement_events, merged_rows,
+from kessan.functions.dates import ts_literal, utc_day
+from kessan.operators.announcements import (announcement_events, current_announcements, merged_rows,
                                             rejected_announcement_dates)
-from kessan.operators.calendar import closure_events_by_request, rejected_closure_dates
+from kessan.operators.calendar import closure_events_by_request, closures_in_window, rejected_closure_dates
 from kessan.sources.landing import Landing
 from kessan.sources.memo import memoized
 
@@ -52,6 +52,17 @@ def _calendar_events(landing: Landing, run_ts, request_id: str | None) -> DataFr
     return announcements.unionByName(closures).dropDuplicates(["uid"])
 
 
+def company_events(landing: Landing, run_ts, sources: tuple[str, str] = ("api", "sheet")) -> DataFrame:
+    """Each company's announcements once per quarter, and the closures of the
+    365 days from ``run_ts`` on."""
+    stamp = ts_literal(run_ts)
+    merged = merged_rows(landing.api_responses, landing.web_pages, landing.workbooks, sources)
+    announcements = current_announcements(merged, stamp).withColumn("kind", F.lit("announcement"))
+    closures = (closures_in_window(landing.api_responses, utc_day(stamp), stamp)
+                .withColumn("kind", F.lit("closure")).withColumn("code", F.lit(None).cast("string")))
+    return announcements.unionByName(closures).select(*EVENT_COLUMNS)
+
+
 def rejected_dates(landing: Landing) -> DataFrame:
     """Announcement and closure rows skipped for an unparsable date, counted."""
     merged = merged_rows(landing.api_responses, landing.web_pages, landing.workbooks)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 import urllib.parse
+import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kessan.functions import ical
 from kessan.functions.codes import watch_code
-from kessan.plans import store
 from kessan.plans.calendar_job import calendar_events
 from kessan.sources.landing import Landing
+from kessan.sources.memo import materialize
 
 FEED_EVENT_COLUMNS = ["feed_id", "uid", "summary", "event_date", "dtstamp", "kind"]
 
@@ -90,48 +95,48 @@ def calendar_lines(feed_rows: DataFrame, feeds: DataFrame) -> DataFrame:
     return header.unionByName(body).unionByName(footer)
 
 
-def write_calendar_files(feed_rows: DataFrame, feeds: DataFrame, root: str,
-                         version: str | None = None) -> str:
-    """Write one ``<feed_id>.ics`` per feed into a new committed version
-    folder below ``root`` and return that folder.
+def write_calendar_files(feed_rows: DataFrame, feeds: DataFrame, root: str) -> None:
+    """Write each feed's calendar to ``<root>/<feed_id>.ics``, in place of the last one.
 
-    Each feed's lines are routed to one task and sorted there (section,
-    date, uid, line), then streamed out; no feed is collected anywhere.
-    Files are byte-identical for the same input however it is partitioned.
-    With ``version`` given, the files go into that (uncommitted) folder and
-    the caller commits it.
+    Each feed's lines are routed to one task and sorted there (section, date,
+    uid, line); the task streams them into a draft and moves it to the feed's
+    address.  Subscribers therefore see the old file or the new one, never part
+    of a file, and a task that runs twice leaves the same bytes.  Files of other
+    feeds stay as they are.  Feeds without an id have no address and are left out.
     """
-    spark = feed_rows.sparkSession
-    commit = version is None
-    version = version or store.new_version(root)
-    staging = f"{version}/_staging"
-    lines = calendar_lines(feed_rows, feeds)
+    address = root.rstrip("/")
+    address = address.removeprefix("file://").removeprefix("file:")
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = FileSystem.from_uri(address)
+        files.create_dir(folder, recursive=True)
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("feed_id", "line"))))
+        for feed_id, lines in itertools.groupby(rows, key=lambda row: row[0]):
+            target = f"{folder}/{urllib.parse.quote(feed_id, safe='')}.ics"
+            draft = f"{target}.{uuid.uuid4().hex}"
+            with files.open_output_stream(draft, buffer_size=1 << 20) as out:
+                for _, line in lines:
+                    out.write((line + ical.CRLF).encode())
+            files.move(draft, target)
+            yield pa.RecordBatch.from_pydict({"feed_id": [feed_id]})
+
     # Route on a key derived from feed_id: when every branch of the union
     # is already hash-partitioned on feed_id, Spark would otherwise drop the
     # exchange and leave a feed's header, events and footer in different
     # tasks (the union concatenates partitions).
-    (lines.repartition(F.xxhash64("feed_id"))
+    (calendar_lines(feed_rows, feeds).where("feed_id is not null")
+     .repartition(F.xxhash64("feed_id"))
      .sortWithinPartitions("feed_id", "section", "event_date", "uid", "line_no")
-     .select("line", "feed_id")
-     .write.partitionBy("feed_id").option("lineSep", ical.CRLF).text(staging))
-    parts = store.list_files(spark, staging, ".txt")
-    folders = [p.rsplit("/", 2)[-2] for p in parts]
-    if len(set(folders)) != len(folders):
-        raise RuntimeError("a feed was written by more than one task")
-    for part, folder in zip(parts, folders):
-        feed_id = urllib.parse.unquote(folder.split("=", 1)[1])
-        store.rename(spark, part, f"{version}/{feed_id}.ics")
-    store.remove_own(spark, staging)
-    if commit:
-        store.commit(spark, version)
-    return version
+     .select("feed_id", "line")
+     .mapInArrow(publish, "feed_id string").write.format("noop").mode("overwrite").save())
 
 
 def read_calendar_files(spark, folder: str) -> DataFrame:
     """Events parsed back from the ``.ics`` files of a folder: unfolded and
     unescaped, one row per VEVENT."""
     files = spark.read.text(f"{folder.rstrip('/')}/*.ics", wholetext=True)
-    name = F.regexp_extract(F.input_file_name(), r"([^/]+)\.ics$", 1)
+    # once for the address that Spark gives, once for the file's own name
+    name = F.url_decode(F.url_decode(F.regexp_extract(F.input_file_name(), r"([^/]+)\.ics$", 1)))
     text = ical.unfold(F.col("value"))
     blocks = files.select(
         name.alias("feed_id"),
@@ -148,8 +153,8 @@ def read_calendar_files(spark, folder: str) -> DataFrame:
 
 def calendar_files(landing: Landing, run_ts, root: str, request_id: str | None = None) -> DataFrame:
     """Write every feed's calendar and return the events read back from it."""
-    spark = landing.watchlists.sparkSession
     rows = watchlist_feeds(landing, run_ts, request_id)
     feeds = landing.watchlists.select("feed_id").distinct()
-    version = write_calendar_files(rows, feeds, root)
-    return read_calendar_files(spark, version)
+    write_calendar_files(rows, feeds, root)
+    # a later run replaces the files, so what this run wrote is read now
+    return materialize(read_calendar_files(landing.watchlists.sparkSession, root).join(feeds, "feed_id", "left_semi"))

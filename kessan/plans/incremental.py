@@ -20,6 +20,7 @@ from kessan.plans import calendar_job, feeds, store
 from kessan.schemas import LISTING_ATTRIBUTES, QUOTE_NUMBER_FIELDS
 from kessan.sources import datasets
 from kessan.sources.landing import Landing
+from kessan.sources.memo import materialize
 
 QUOTE_TABLE = T.StructType(
     [T.StructField("Code", T.StringType()), T.StructField("Date", T.DateType())]
@@ -128,10 +129,17 @@ def merge_event_run(stored: DataFrame, events: DataFrame, run_ts) -> DataFrame:
 
 def event_store_merge(landing: Landing, cutoffs: list, root: str, request_id: str | None = None) -> DataFrame:
     """Run the calendar at each cut-off in order and merge every run into the
-    stored event table at ``root``; return the table after the last run."""
+    stored event table at ``root``; return the table after the last run.
+
+    A run that is not later than the newest one the table shows was applied
+    before, or came too late, and changes nothing.
+    """
     spark = landing.api_responses.sparkSession
     for cutoff in cutoffs:
         stored = store.read_current(spark, root, EVENT_STORE)
+        newest = F.max(F.greatest("first_seen", "last_changed", "removed_at"))
+        if stored.agg(newest >= ts_literal(cutoff)).first()[0]:
+            continue
         events = calendar_at(landing, cutoff, cutoff, request_id)
         store.write_version(merge_event_run(stored, events, cutoff), root)
     return store.read_current(spark, root, EVENT_STORE)
@@ -157,10 +165,10 @@ def feed_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 def changed_feeds(landing: Landing, t1, t2, run_ts, root: str | None = None,
                   request_id: str | None = None) -> DataFrame:
     """Feeds whose content differs between two cut-offs; when ``root`` is
-    given, only those feeds' files are written (into a new version)."""
+    given, only those feeds' files there are replaced."""
     old = feeds.feed_events(calendar_at(landing, t1, run_ts, request_id), landing.watchlists)
     new = feeds.feed_events(calendar_at(landing, t2, run_ts, request_id), landing.watchlists)
-    diff = feed_diff(old, new)
+    diff = materialize(feed_diff(old, new))
     if root is not None:
         changed = diff.select("feed_id")
         feeds.write_calendar_files(new.join(changed, "feed_id", "left_semi"), changed, root)

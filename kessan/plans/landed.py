@@ -25,6 +25,7 @@ from kessan.operators import quality
 from kessan.operators import quotes as q
 from kessan.operators import schedule as sc
 from kessan.operators import statements as st
+from kessan.operators import valuation
 from kessan.plans import calendar_job, feeds, ingest, publish
 from kessan.plans import incremental as inc
 from kessan.sources import datasets, links, paged_json, workbooks
@@ -34,6 +35,8 @@ from kessan.streaming import announcement_events, page_ingest, quote_upsert
 
 # Default clock: the run timestamp stamped on every event.
 DEFAULT_RUN_TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+# The company calendar's closures begin on its run's day.
+COMPANY_RUN_TS = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 
 
 def _landing(spark: SparkSession, path: str) -> Landing:
@@ -151,6 +154,11 @@ def failed_inputs(spark: SparkSession, path: str) -> DataFrame:
     return quality.failed_inputs(landing.api_responses, landing.workbooks, landing.web_pages)
 
 
+def refetch_plan(spark: SparkSession, path: str) -> DataFrame:
+    """Requests to send again: their latest attempt failed."""
+    return quality.refetch_plan(_landing(spark, path).api_responses)
+
+
 # --- Market calendar ---------------------------------------------------------
 
 def subscription_periods(spark: SparkSession, path: str) -> DataFrame:
@@ -199,6 +207,14 @@ def market_calendar_feed(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
     return events
 
 
+def company_calendar(spark: SparkSession, path: str, run_ts=COMPANY_RUN_TS,
+                     sources: tuple[str, str] = ("api", "sheet"), output_root: str | None = None) -> DataFrame:
+    """Publish the current calendar: one event per company and quarter, and a
+    year of closures."""
+    return publish.publish_company_calendar(_landing(spark, path), output_root or _output_root(spark, "calendar", path),
+                                            run_ts, sources)
+
+
 def vevent_text(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
                 request_id: str | None = None) -> DataFrame:
     """Each calendar event rendered as an RFC 5545 VEVENT block."""
@@ -323,6 +339,23 @@ def statements_latest_per_period(spark: SparkSession, path: str) -> DataFrame:
     return st.statements_latest_per_period(datasets.statements_typed(_landing(spark, path).api_responses))
 
 
+def quarterly_results(spark: SparkSession, path: str) -> DataFrame:
+    """Results of each single quarter and their growth on the year before."""
+    return st.quarterly_results(datasets.statements_typed(_landing(spark, path).api_responses))
+
+
+def daily_valuation(spark: SparkSession, path: str) -> DataFrame:
+    """Market value and price ratios per company and day, from what was known by then."""
+    responses = _landing(spark, path).api_responses
+    return valuation.daily_valuation(q.quotes_latest(responses), datasets.statements_typed(responses))
+
+
+def earnings_reaction(spark: SparkSession, path: str) -> DataFrame:
+    """Share-price returns around disclosures of results, against the market's."""
+    responses = _landing(spark, path).api_responses
+    return valuation.earnings_reaction(q.quotes_latest(responses), datasets.statements_typed(responses))
+
+
 def forecast_revisions(spark: SparkSession, path: str) -> DataFrame:
     """Full-year forecast changes between successive disclosures."""
     return st.forecast_revisions(datasets.statements_typed(_landing(spark, path).api_responses))
@@ -433,7 +466,7 @@ def changed_feeds(spark: SparkSession, path: str, t1=DEFAULT_EARLIER, t2=DEFAULT
                   output_root: str | None = None) -> DataFrame:
     """Feeds whose content changed between two cut-offs; their files are rewritten."""
     return inc.changed_feeds(_landing(spark, path), t1, t2, run_ts,
-                             output_root or _output_root(spark, "changed_feeds", path), request_id)
+                             output_root or _output_root(spark, "calendar_files", path), request_id)
 
 
 def event_store_merge(spark: SparkSession, path: str, cutoffs=None, request_id: str | None = None,

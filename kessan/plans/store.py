@@ -81,26 +81,6 @@ def write_version(df: DataFrame, root: str) -> str:
     return path
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    fs, path = _fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    it = fs.listFiles(path, True)
-    out = []
-    while it.hasNext():
-        name = it.next().getPath().toString()
-        if name.endswith(suffix):
-            out.append(name)
-    return sorted(out)
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    fs, src = _fs(spark, source)
-    _, dst = _fs(spark, target)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a staging folder this run created."""
     fs, path = _fs(spark, folder)

@@ -53,14 +53,14 @@ def test_escape_fold_round_trip(spark, text):
 def test_files_are_reproducible_and_read_back(spark, scratch):
     df = events(spark)
     feeds = spark.createDataFrame([("f1",), ("f2",), ("empty",)], "feed_id string")
-    first = write_calendar_files(df, feeds, f"{scratch}/a")
-    second = write_calendar_files(df.repartition(7), feeds.repartition(3), f"{scratch}/b")
-    local = lambda p: p.replace("file:", "")
-    names = sorted(n for n in os.listdir(local(first)) if n.endswith(".ics"))
+    first, second = f"{scratch}/a", f"{scratch}/b"
+    write_calendar_files(df, feeds, first)
+    write_calendar_files(df.repartition(7), feeds.repartition(3), f"file:{second}")
+    names = sorted(os.listdir(first))
     assert names == ["empty.ics", "f1.ics", "f2.ics"]
     for name in names:
-        a = open(os.path.join(local(first), name), "rb").read()
-        b = open(os.path.join(local(second), name), "rb").read()
+        a = open(os.path.join(first, name), "rb").read()
+        b = open(os.path.join(second, name), "rb").read()
         assert a == b
         text = a.decode("utf-8")
         assert text.startswith("BEGIN:VCALENDAR\r\nVERSION:2.0\r\nPRODID:") and text.endswith("END:VCALENDAR\r\n")
@@ -70,6 +70,16 @@ def test_files_are_reproducible_and_read_back(spark, scratch):
     assert {(r.feed_id, r.uid, r.summary, r.event_date, r.dtstamp) for r in back} == want
 
 
+def test_only_the_given_feeds_are_replaced(spark, scratch):
+    df = events(spark, ("a b/ü+%", "other"))
+    write_calendar_files(df, df.select("feed_id").distinct(), scratch)
+    changed = df.where("feed_id <> 'other'").withColumn("summary", F.lit("moved"))
+    write_calendar_files(changed, changed.select("feed_id").distinct(), scratch)
+    found = {(r.feed_id, r.uid): r.summary for r in read_calendar_files(spark, scratch).collect()}
+    assert found == {(r.feed_id, r.uid): r.summary if r.feed_id == "other" else "moved" for r in df.collect()}
+    assert len(os.listdir(scratch)) == 2
+
+
 def test_published_calendar_has_all_outputs(spark, data_dir, scratch):
     from kessan.plans.publish import publish_calendar
     from kessan.sources.landing import Landing
@@ -77,6 +87,6 @@ def test_published_calendar_has_all_outputs(spark, data_dir, scratch):
     version, events = publish_calendar(landing, f"{scratch}/cal", "2026-01-01T00:00:00Z")
     folder = version.replace("file:", "")
     assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == [
-        "_COMMITTED", "earnings-calendar.ics", "events", "failed_inputs", "ingest_counts", "rejected_dates"]
-    back = read_calendar_files(spark, version)
-    assert back.count() == events.count() > 0
+        "_COMMITTED", "events", "failed_inputs", "ingest_counts", "rejected_dates"]
+    assert os.path.exists(f"{scratch}/cal/earnings-calendar.ics")
+    assert read_calendar_files(spark, f"{scratch}/cal").count() == events.count() > 0
