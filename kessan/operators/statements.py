@@ -92,19 +92,20 @@ def disclosure_lag(statements: DataFrame) -> DataFrame:
 def announcement_vs_disclosure(events: DataFrame, statements: DataFrame, window_days: int = 30) -> DataFrame:
     """Whether each announcement was disclosed on the day, nearby, or not at all.
 
-    Candidates are found with an equi-join on the code plus a day-bucket
-    key: each disclosure is placed in the buckets of every day within the
-    window, so the join stays an equi-join (no pairing of all events with
-    all disclosures of a code).
+    Candidates meet on the code and a stretch of days as long as the window, of
+    which a disclosure touches one or two; events and disclosures of a code that
+    lie further apart are never paired.
     """
+    stretch = lambda day: F.floor(day / (2 * window_days + 1))
     disc = (statements.filter(F.col("DisclosedDate").isNotNull() & F.col("LocalCode").isNotNull())
             .select(F.col("LocalCode").alias("code"), "DisclosedDate").distinct())
-    spread = disc.select("code", "DisclosedDate",
-                         F.explode(F.sequence(F.date_sub("DisclosedDate", window_days),
-                                              F.date_add("DisclosedDate", window_days))).alias("event_date"))
-    ev = events.select("uid", "code", "event_date")
-    cand = ev.join(spread, ["code", "event_date"], "left")
+    disclosed = F.unix_date("DisclosedDate")
+    spread = disc.select(F.col("code").alias("of_code"), "DisclosedDate", F.explode(
+        F.sequence(stretch(disclosed - window_days), stretch(disclosed + window_days))).alias("stretch"))
     distance = F.abs(F.datediff("DisclosedDate", "event_date"))
+    cand = events.select("uid", "code", "event_date").join(
+        spread, (F.col("code") == F.col("of_code")) & (stretch(F.unix_date("event_date")) == F.col("stretch"))
+        & (distance <= window_days), "left")
     best = cand.groupBy("uid", "code", "event_date").agg(
         F.min_by("DisclosedDate", F.struct(distance, F.col("DisclosedDate"))).alias("nearest_date"),
         F.bool_or(F.col("DisclosedDate") == F.col("event_date")).alias("on_day"))

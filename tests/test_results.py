@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from kessan.operators.announcements import current_announcements
 from kessan.operators.quality import refetch_plan
-from kessan.operators.statements import quarterly_results
+from kessan.operators.statements import announcement_vs_disclosure, quarterly_results
 from kessan.operators.valuation import ISSUED, TREASURY, daily_valuation, earnings_reaction
 from kessan.schemas import STATEMENT_DATE_FIELDS, STATEMENT_FIELDS, STATEMENT_NUMBER_FIELDS
 from tests.helpers import T0, chain, responses
@@ -63,6 +63,17 @@ def test_valuation_uses_what_was_known_and_restates_splits(spark):
                    ("10010", 10): (1200.0, None, 10.0), ("20020", 8): (None, None, None)}
 
 
+def test_announcements_against_disclosures(spark):
+    known = statements(spark, *({"DisclosedDate": day(d)} for d in ("2025-01-31", "2025-03-10", "2025-03-12", "2025-03-12")))
+    events = spark.createDataFrame([(d + code, code, day(d)) for d, code in (
+        ("2025-01-01", "10010"), ("2025-03-02", "10010"), ("2025-03-11", "10010"), ("2025-03-12", "10010"), ("2025-04-12", "10010"),
+        ("2025-03-12", "20020"))], "uid string, code string, event_date date")
+    got = {r.uid: (r.status, r.nearest_date and str(r.nearest_date)) for r in announcement_vs_disclosure(events, known).collect()}
+    assert got == {"2025-01-0110010": ("other_date", "2025-01-31"), "2025-03-0210010": ("other_date", "2025-03-10"),
+                   "2025-03-1110010": ("other_date", "2025-03-10"), "2025-03-1210010": ("on_date", "2025-03-12"),
+                   "2025-04-1210010": ("none", None), "2025-03-1220020": ("none", None)}
+
+
 def test_reaction_against_the_market(spark):
     prices = bars(spark, *((code, d, close, 1.0) for code, closes in {"10010": (100.0, 1.0, 110.0), "20020": (10.0, None, 9.0),
                                                                      "30030": (5.0, 5.0, None)}.items()
