@@ -10,31 +10,23 @@ from kessan.functions.dates import parse_ymd
 from kessan.operators.announcements import date_text
 
 
-def announcement_reschedules(api: DataFrame) -> DataFrame:
+def announcement_reschedules(api: DataFrame, most_days: int = 180) -> DataFrame:
     """Announcements whose date moved between successive fetches of the schedule.
 
     ``api`` holds scanned announcement records.  A fetch is one request,
     ordered by its first landing time then id; per code and quarter each
-    fetch contributes its earliest date.
+    fetch that has one contributes its earliest date, and is compared with the
+    one before it.  A quarter names no year, so dates over ``most_days`` apart are
+    those of different years and no move.
     """
     rows = api.select("request_id", "fetched_at", "Code", "FiscalQuarter",
-                      parse_ymd(date_text(F.col("Date"), F.col("AnnouncementDate"))).alias("d"))
-    fetches = rows.groupBy("request_id").agg(F.min("fetched_at").alias("fetch_ts"))
-    per_fetch = (rows.filter(F.col("d").isNotNull() & F.col("FiscalQuarter").isNotNull())
-                 .groupBy("Code", "FiscalQuarter", "request_id").agg(F.min("d").alias("d"))
-                 .join(fetches, "request_id"))
-    order = Window.partitionBy("Code", "FiscalQuarter").orderBy("fetch_ts", "request_id")
-    all_fetches = fetches.select("request_id", "fetch_ts",
-                                 F.row_number().over(Window.orderBy("fetch_ts", "request_id")).alias("fetch_no"))
-    # Consecutive fetches are consecutive in the global fetch order; a key
-    # missing from a fetch breaks the pair.
-    keyed = per_fetch.join(all_fetches.select("request_id", "fetch_no"), "request_id")
-    paired = keyed.select("Code", "FiscalQuarter", "fetch_ts", "d", "fetch_no",
-                          F.lag("d").over(order).alias("old_date"),
-                          F.lag("fetch_no").over(order).alias("prev_no"))
-    return (paired.filter((F.col("prev_no") == F.col("fetch_no") - 1) & (F.col("old_date") != F.col("d")))
-            .select("Code", "FiscalQuarter", F.col("fetch_ts").alias("fetched_at"), "old_date",
-                    F.col("d").alias("new_date")))
+                      parse_ymd(date_text(F.col("Date"), F.col("AnnouncementDate"))).alias("d")).where("d is not null")
+    fetches = rows.groupBy("request_id").agg(F.min("fetched_at").alias("fetched_at"))
+    per_fetch = (rows.where("FiscalQuarter is not null").groupBy("Code", "FiscalQuarter", "request_id")
+                 .agg(F.min("d").alias("new_date")).join(fetches, "request_id"))
+    order = Window.partitionBy("Code", "FiscalQuarter").orderBy("fetched_at", "request_id")
+    return (per_fetch.select("Code", "FiscalQuarter", "fetched_at", F.lag("new_date").over(order).alias("old_date"), "new_date")
+            .where(F.abs(F.datediff("new_date", "old_date")).between(1, most_days)))
 
 
 def peak_announcement_days(events: DataFrame, top: int = 10) -> DataFrame:

@@ -301,26 +301,25 @@ def scan_paged_json(responses: DataFrame, dataset: str) -> DataFrame:
 def page_chain_order(responses: DataFrame) -> DataFrame:
     """Position of every distinct landed page in its request's chain.
 
-    A failed or unparsable page ends its chain; ``is_last`` marks a reachable
-    page whose body parses and carries no pagination key.
+    A page that failed or holds no JSON object ends its chain; ``is_last`` marks
+    a reachable good page that carries no pagination key.
     """
     generic = F.from_json(
         F.col("body"),
         T.StructType([T.StructField("pagination_key", T.StringType()),
                       T.StructField(CORRUPT, T.StringType())]),
         {"columnNameOfCorruptRecord": CORRUPT})
-    parses = generic.isNotNull() & generic[CORRUPT].isNull()
+    good = F.coalesce((F.col("status") == 200) & F.col("body").rlike(r"^\s*\{") & generic.isNotNull()
+                      & generic[CORRUPT].isNull(), F.lit(False))
     rows = responses.select(
         "request_id", "url", "page_no", "fetched_at",
-        parses.alias("parses"),
-        F.when(parses, generic["pagination_key"]).alias("body_key"),
-        F.when(parses & (F.col("status") == 200), generic["pagination_key"]).alias("next_key"),
+        good.alias("good"),
+        F.when(good, generic["pagination_key"]).alias("next_key"),
         query_param(F.col("url"), "pagination_key").alias("url_key"))
     nodes = rows.groupBy(*PAGE_KEYS).agg(
         F.first("page_no", ignorenulls=True).alias("page_no"),
         F.min("fetched_at").alias("fetched_at"),
-        F.bool_and("parses").alias("parses"),
-        F.bool_or(F.col("body_key").isNotNull()).alias("has_body_key"),
+        F.bool_and("good").alias("good"),
         F.min("next_key").alias("next_key"),
         F.first("url_key", ignorenulls=True).alias("url_key"))
     nodes = nodes.persist()
@@ -328,7 +327,7 @@ def page_chain_order(responses: DataFrame) -> DataFrame:
     positions = chain_positions(nodes, release)
     out = materialize(nodes.join(positions, PAGE_KEYS, "left").select(
         "request_id", "url", "position", "page_no",
-        (F.col("position").isNotNull() & F.col("parses") & ~F.col("has_body_key")).alias("is_last")))
+        (F.col("position").isNotNull() & F.col("good") & F.col("next_key").isNull()).alias("is_last")))
     for df in release:
         df.unpersist()
     return out

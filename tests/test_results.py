@@ -13,9 +13,11 @@ from pyspark.sql import types as T
 
 from kessan.operators.announcements import current_announcements
 from kessan.operators.quality import refetch_plan
+from kessan.operators.schedule import announcement_reschedules
 from kessan.operators.statements import announcement_vs_disclosure, quarterly_results
 from kessan.operators.valuation import ISSUED, TREASURY, daily_valuation, earnings_reaction
 from kessan.schemas import STATEMENT_DATE_FIELDS, STATEMENT_FIELDS, STATEMENT_NUMBER_FIELDS
+from kessan.sources.paged_json import page_chain_order
 from tests.helpers import T0, chain, responses
 
 STATEMENTS = T.StructType([T.StructField(f, T.DateType() if f in STATEMENT_DATE_FIELDS else T.DoubleType()
@@ -63,6 +65,24 @@ def test_valuation_uses_what_was_known_and_restates_splits(spark):
                    ("10010", 10): (1200.0, None, 10.0), ("20020", 8): (None, None, None)}
 
 
+def test_moved_announcements(spark):
+    fetches = {"a": [("13010", "2025-05-10", "1Q"), ("13010", "2025-05-12", "1Q"), ("20020", "2025-05-10", "1Q")],
+               "b": [("20020", "2025-11-07", "1Q"), ("20020", "TBD", "1Q")],
+               "c": [("13010", "2025-5-9", "1Q"), ("20020", "2025-11-07", "1Q"), ("20020", "2025-05-01", None)]}
+    rows = [(name, T0 + dt.timedelta(hours=i), *row, None) for i, (name, found) in enumerate(fetches.items()) for row in found]
+    api = spark.createDataFrame(rows, "request_id string, fetched_at timestamp, Code string, Date string, FiscalQuarter string, "
+                                      "AnnouncementDate string")
+    got = [(r.Code, str(r.old_date), str(r.new_date)) for r in announcement_reschedules(api).collect()]
+    assert got == [("13010", "2025-05-10", "2025-05-09")]
+
+
+def test_failed_pages_are_never_last(spark):
+    rows = [*chain("good", "statements", "statements", [[], []]), *chain("failed", "statements", "statements", [[], []], statuses={1: 500}),
+            *chain("list", "statements", "statements", [[]], bodies={0: "[{}]"})]
+    got = sorted((r.request_id, r.position, r.is_last) for r in page_chain_order(responses(spark, rows)).collect())
+    assert got == [("failed", 1, False), ("failed", 2, False), ("good", 1, False), ("good", 2, True), ("list", 1, False)]
+
+
 def test_announcements_against_disclosures(spark):
     known = statements(spark, *({"DisclosedDate": day(d)} for d in ("2025-01-31", "2025-03-10", "2025-03-12", "2025-03-12")))
     events = spark.createDataFrame([(d + code, code, day(d)) for d, code in (
