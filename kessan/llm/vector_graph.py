@@ -5,9 +5,12 @@ large shards are cut into blocks, so that every task holds a bounded index.  A
 block's graph is built on small overlapping clusters: each point keeps close
 neighbours that no kept neighbour already leads to, and the adjacency lists of
 all clusters are united.  A query starts at the medoids nearest to it, walks
-greedily towards itself, and then expands every vector it finds in range.  Each
-block checks a few of its queries by brute force and searches again with a wider
-beam if it missed too much.
+greedily towards itself, and then expands every vector it finds in range.
+
+Recall is checked twice.  Some vectors of each large label are compared with all
+vectors of the label, and vectors are indexed and searched for in as many shards
+as it takes to bring linked ones together.  Each block checks a few of its
+queries by brute force and searches again with a wider beam if it missed too much.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ CLUSTER_ROWS = 128
 DEGREE = 16
 ALPHA = 1.2
 LEAST_RECALL = 0.995
+#: In how many of its nearest shards a vector is searched for and indexed, least first.
+REACHES = [(3, 4), (6, 6), (12, 12), (24, 24)]
+LEAST_TOGETHER = 0.98
+MOST_AUDITED = 2048
 
 
 def unit_rows(vectors: pa.Array, dimension: int) -> np.ndarray:
@@ -136,28 +143,121 @@ def search_block(points: np.ndarray, queries: np.ndarray, least: float) -> tuple
         beam *= 4
 
 
-def _nearest_pivots(vectors: DataFrame, pivots: dict[tuple[int, int], np.ndarray]) -> DataFrame:
-    """Add ``shards``: the nearest pivots of the same label, nearest first."""
+def _nearest(rows: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` pivots nearest to each row, nearest first."""
+    return np.argsort(-(rows @ pivots.T), axis=1, kind="stable")[:, :count]
+
+
+def _spaces(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """Each label and dimension of a batch, with its rows."""
+    spaces = np.stack([batch.column(c).to_numpy() for c in ("label", "dimension")], axis=1)
+    for label, dimension in np.unique(spaces, axis=0):
+        yield (int(label), int(dimension)), np.flatnonzero((spaces == (label, dimension)).all(axis=1))
+
+
+def _in_common(asking: np.ndarray, indexed: np.ndarray) -> np.ndarray:
+    """Whether rows of two equally long lists of shards have one in common."""
+    common = np.zeros(len(asking), bool)
+    for shard in asking.T:
+        for other in indexed.T:
+            common |= shard == other
+    return common
+
+
+def _reaches(vectors: DataFrame, pivots: dict[tuple[int, int], np.ndarray], every: int, least: float) -> dict[tuple[int, int], tuple[int, int]]:
+    """For labels of many shards, in how many a vector is searched for and indexed.
+
+    Sampled vectors are compared with all others of their label.  The least reach
+    is taken that brings a sampled vector together with ``LEAST_TOGETHER`` of its
+    links on average; if none does, vectors are indexed in all shards.
+    """
+    large = {space: near for space, near in pivots.items() if len(near) > SHARDS_EACH}
+    if not large:
+        return {}
+    most = min(MOST_AUDITED, 8 * MOST_AUDITED // len(large) + 1)
+    rates = vectors.sparkSession.createDataFrame(
+        [(*space, max(1, every * len(near) // most)) for space, near in large.items()], "label long, dimension int, rate long")
+    drawn = (vectors.join(F.broadcast(rates), ["label", "dimension"])
+             .where(F.pmod(F.xxhash64("vec_id", F.lit("audit")), F.col("rate")) == 0)
+             .select("vec_id", "embedding", "label", "dimension").toArrow().combine_chunks())
+    widest = max(max(reach) for reach in REACHES)
+    audited = {}
+    for space, at in _spaces(drawn):
+        rows = unit_rows(drawn["embedding"].take(pa.array(at)).combine_chunks(), space[1])
+        audited[space] = drawn["vec_id"].to_numpy()[at], rows, _nearest(rows, large[space], widest)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = {space: np.zeros((len(ids), len(REACHES) + 1), np.int64) for space, (ids, _, _) in audited.items()}
+        for batch in batches:
+            for space, at in _spaces(batch):
+                if space not in audited:
+                    continue
+                ids, queries, asking = audited[space]
+                for part in np.array_split(at, len(at) // 512 + 1):
+                    rows = unit_rows(batch.column("embedding").take(pa.array(part)), space[1])
+                    row, query = np.nonzero(rows @ queries.T >= least)
+                    other = batch.column("vec_id").to_numpy()[part][row] != ids[query]
+                    row, query = row[other], query[other]
+                    linked, row = np.unique(row, return_inverse=True)
+                    indexed = _nearest(rows[linked], large[space], widest)
+                    for level, (asked, held) in enumerate(REACHES):
+                        common = _in_common(asking[query, :asked], indexed[row, :held])
+                        np.add.at(met[space], (query[common], level), 1)
+                        row, query = row[~common], query[~common]
+                    np.add.at(met[space], (query, len(REACHES)), 1)
+        for (label, dimension), counts in met.items():
+            query, level = np.nonzero(counts)
+            yield pa.RecordBatch.from_pydict({
+                "label": np.full(len(query), label), "dimension": np.full(len(query), dimension),
+                "query": query, "level": level, "links": counts[query, level]})
+
+    found = (vectors.select("vec_id", "embedding", "label", "dimension")
+             .mapInArrow(compared, "label long, dimension long, query long, level long, links long")
+             .groupBy("label", "dimension", "query", "level").agg(F.sum("links").alias("links")).toArrow().combine_chunks())
+    reaches = {space: REACHES[0] for space in large}
+    for space, at in _spaces(found):
+        query, level, links = (found[c].to_numpy()[at] for c in ("query", "level", "links"))
+        counts = np.zeros((query.max() + 1, len(REACHES) + 1))
+        counts[query, level] = links
+        counts = counts[counts.any(axis=1)]
+        together = (counts.cumsum(axis=1) / counts.sum(axis=1, keepdims=True)).mean(axis=0)[:-1]
+        enough = np.flatnonzero(together >= LEAST_TOGETHER)
+        reaches[space] = REACHES[enough[0]] if len(enough) else (1, len(large[space]))
+    return reaches
+
+
+def _nearest_pivots(vectors: DataFrame, pivots: dict[tuple[int, int], np.ndarray],
+                    reaches: dict[tuple[int, int], tuple[int, int]]) -> DataFrame:
+    """Add ``shards``, the nearest pivots of the same label, nearest first, and
+    ``asked``, in how many of them the vector is searched for."""
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shards = np.full(batch.num_rows, None, object)
-            spaces = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("label", "dimension")], axis=1)
-            for label, dimension in np.unique(spaces, axis=0):
-                rows = np.flatnonzero((spaces == (label, dimension)).all(axis=1))
-                near = pivots.get((int(label), int(dimension)))
+            shards, asked = np.full(batch.num_rows, None, object), np.ones(batch.num_rows, np.int32)
+            for space, rows in _spaces(batch):
+                near = pivots.get(space)
+                asked[rows], held = reaches.get(space, (1, SHARDS_EACH))
                 if near is None:
                     order = np.zeros((len(rows), 1), int)
                 else:
-                    order = np.argsort(-(unit_rows(batch.column("embedding").take(pa.array(rows)), dimension) @ near.T),
-                                       axis=1, kind="stable")[:, :SHARDS_EACH]
+                    order = _nearest(unit_rows(batch.column("embedding").take(pa.array(rows)), space[1]), near, held)
                 for row, own in zip(rows, order.tolist()):
                     shards[row] = own
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shards, pa.list_(pa.int32()))],
-                                             [*batch.schema.names, "shards"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shards, pa.list_(pa.int32())), pa.array(asked)],
+                                             [*batch.schema.names, "shards", "asked"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema)
-    return vectors.mapInArrow(dealt, f"{schema}, shards array<int>")
+    return vectors.mapInArrow(dealt, f"{schema}, shards array<int>, asked int")
+
+
+def _met_before(asking: np.ndarray, nearness: np.ndarray, indexed: np.ndarray) -> np.ndarray:
+    """Which queries (rows) meet which points (columns) in a shard nearer to the query."""
+    met = np.zeros((len(asking), len(indexed)), bool)
+    for k in range(nearness.max(initial=0)):
+        later = np.flatnonzero(nearness > k)
+        for held in indexed.T:
+            met[later] |= asking[later, k, None] == held
+    return met
 
 
 def _search(cells: DataFrame, least: float) -> DataFrame:
@@ -170,16 +270,19 @@ def _search(cells: DataFrame, least: float) -> DataFrame:
         ids, copies = group["vec_id"].to_numpy(), group["copies"].to_numpy()
         indexed = np.flatnonzero(group["indexed"].to_numpy(zero_copy_only=False))
         asking = np.flatnonzero(group["asks"].to_numpy(zero_copy_only=False))
+        shards, nearness = group["shards"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1), group["nearness"].to_numpy()
         one, other, links = [], [], []
         if len(indexed):
             for part in np.array_split(asking, -(-len(asking) // BLOCK_ROWS) or 1):
                 if not len(part):
                     continue
                 query, point = search_block(rows[indexed], rows[part], least)
+                new = ~_met_before(shards[part], nearness[part], shards[indexed])[query, point]
                 query, point = part[query], indexed[point]
-                query, point = query[ids[query] != ids[point]], point[ids[query] != ids[point]]
-                counts = np.bincount(query, copies[point], len(ids)).astype(np.int64)
-                told = np.flatnonzero(counts)
+                others = ids[query] != ids[point]
+                query, point, new = query[others], point[others], new[others]
+                counts = np.bincount(query[new], copies[point[new]], len(ids)).astype(np.int64)
+                told = np.flatnonzero(counts)  # a link is counted in one shard only
                 lowest = _lowest_reached(len(ids), query, point)
                 tied = np.flatnonzero(lowest < np.arange(len(ids)))
                 one += [ids[told], ids[tied]]
@@ -225,15 +328,15 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     for row in chosen.select("label", "dimension", "embedding").collect():
         pivots.setdefault((row.label, row.dimension), []).append(row.embedding)
     near = {space: unit_rows(pa.array(rows), space[1]) for space, rows in pivots.items()}
-    dealt = materialize(_nearest_pivots(distinct, near)
-                        .select("*", F.posexplode("shards").alias("nearness", "shard")).drop("shards"))
+    dealt = materialize(_nearest_pivots(distinct, near, _reaches(distinct, near, every, least))
+                        .select("*", F.posexplode("shards").alias("nearness", "shard")))
     sizes = dealt.groupBy("label", "dimension", "shard").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
-    cells = (dealt.join(F.broadcast(sizes), ["label", "dimension", "shard"]).withColumn("own", block)
-             .withColumn("block", F.explode(F.when(F.col("nearness") == 0, F.sequence(F.lit(0), F.col("blocks") - 1))
+    cells = (dealt.join(F.broadcast(sizes), ["label", "dimension", "shard"]).withColumn("own", block).withColumn("asks", F.col("nearness") < F.col("asked"))
+             .withColumn("block", F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), F.col("blocks") - 1))
                                             .otherwise(F.array("own"))))
-             .select("vec_id", "embedding", "dimension", "copies", (F.col("own") == F.col("block")).alias("indexed"),
-                     (F.col("nearness") == 0).alias("asks"), F.xxhash64("label", "dimension", "shard", "block").alias("cell")))
+             .select("vec_id", "embedding", "dimension", "copies", "shards", "nearness", "asks",
+                     (F.col("own") == F.col("block")).alias("indexed"), F.xxhash64("label", "dimension", "shard", "block").alias("cell")))
     found = materialize(_search(cells, least))
     components = connected_components(found.where("other is not null"), "one", "other")
     counts = found.where("links > 0").groupBy(F.col("one").alias("vec_id")).agg(F.sum("links").alias("links"))

@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from kessan.llm import fingerprints as fp
 from kessan.llm import toxicity as tx
+from kessan.llm import vector_graph
 from kessan.llm.licenses import license_matches
 from kessan.llm.mixing import mix_copies, mix_documents, source_targets
 from kessan.llm.ngram_join import similar_documents
@@ -205,6 +206,20 @@ def test_near_vectors_match_brute_force(spark):
     assert found[900].component_id == found[0].component_id == 0
 
 
+def test_near_vectors_are_found_across_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_ROWS", 64)
+    draw = np.random.default_rng(10)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    first, aside = unit(draw.normal(size=(4000, 64))), draw.normal(size=(4000, 64))
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    rows = np.concatenate([first, 0.935 * first + np.sqrt(1 - 0.935 ** 2) * aside])
+    expected = (rows @ rows.T >= 0.93).sum(axis=1) - 1
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_vectors(vectors).collect()}
+    assert all(found[i] <= n for i, n in enumerate(expected))
+    assert sum(found.values()) >= 0.97 * expected.sum()
+
+
 def test_pipeline_handles_odd_and_empty_tables(spark, corpus, scratch):
     labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(60)], "doc_id long, quality int, toxic int")
     for name, docs in (("some", corpus), ("none", corpus.limit(0))):
