@@ -1,74 +1,83 @@
 """License notices and texts by their sentences.
 
 A text is cut into sentences; each is normalised to lower-case words and
-looked up among the sentences of known licenses.  The identifiers found, in
-order, are matched against the rules, each an ordered run of identifiers that
-proves a license.
+looked up among the sentences of known licenses, which are cut in the same way.
+The known sentences found, in order, are matched against the rules, each an
+ordered run of sentences that proves a license.  Of rules that begin at the same
+sentence the longest counts.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kessan.llm.tables import read_table
 
-#: Known license sentences, normalised: lower-case words and numbers only.
-SENTENCES = {
-    "apache-notice": "licensed under the apache license version 2 0",
-    "apache-grant": "licensed under the apache license version 2 0 the license",
-    "apache-comply": "you may not use this file except in compliance with the license",
-    "mit-notice": "released under the mit license",
-    "mit-licensed": "licensed under the mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                 "associated documentation files the software to deal in the software without restriction including "
-                 "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
-                 "copies of the software and to permit persons to whom the software is furnished to do so subject to "
-                 "the following conditions",
-    "mit-keep": "the above copyright notice and this permission notice shall be included in all copies or substantial "
-                "portions of the software",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                "general public license as published by the free software foundation either version 3 of the license "
-                "or at your option any later version",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without "
-                    "even the implied warranty of merchantability or fitness for a particular purpose",
-    "cc-by-nc-4": "licensed under cc by nc 4 0",
-    "cc-by-4": "licensed under cc by 4 0",
-    "cc-by-sa-4": "licensed under cc by sa 4 0",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
-                 "provided that the following conditions are met",
-    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and "
-                  "the following disclaimer",
-    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions "
-                  "and the following disclaimer in the documentation and or other materials provided with the "
-                  "distribution",
-}
-
-#: License, kind of evidence, and the sentences that prove it, in order.
+BSD_2 = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+         "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+         "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+         "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+         "distribution. ")
+BSD_ADVERTISING = ("All advertising materials mentioning features or use of this software must display the following "
+                   "acknowledgement: ")
+BSD_NAMES = ("Neither the name of the holder nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.")
+GNU_GRANT = "you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation{} "
+OR_LATER = "either version {} of the License, or (at your option) any later version."
+
+#: License, kind of evidence, and the wording that proves it.
 RULES = [
-    ("Apache-2.0", "notice", ["apache-notice"]),
-    ("Apache-2.0", "header", ["apache-grant", "apache-comply"]),
-    ("MIT", "notice", ["mit-notice"]),
-    ("MIT", "notice", ["mit-licensed"]),
-    ("MIT", "text", ["mit-grant", "mit-keep"]),
-    ("GPL-3.0", "notice", ["gpl3-notice"]),
-    ("GPL-3.0-or-later", "header", ["gpl-free", "gpl-warranty"]),
-    ("CC-BY-NC-4.0", "notice", ["cc-by-nc-4"]),
-    ("CC-BY-4.0", "notice", ["cc-by-4"]),
-    ("CC-BY-SA-4.0", "notice", ["cc-by-sa-4"]),
-    ("BSD-2-Clause", "text", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("Apache-2.0", "notice", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "header", "Licensed under the Apache License, Version 2.0 (the \"License\"); "
+                             "you may not use this file except in compliance with the License."),
+    ("MIT", "notice", "Released under the MIT License."),
+    ("MIT", "notice", "Licensed under the MIT License."),
+    ("MIT", "text", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                    "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+                    "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+                    "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to "
+                    "the following conditions: The above copyright notice and this permission notice shall be included in all "
+                    "copies or substantial portions of the Software."),
+    ("GPL-3.0", "notice", "This work is licensed under the GNU General Public License, version 3."),
+    *(("GPL-3.0-or-later", "header", GNU_GRANT.format("GNU General Public License", mark) + OR_LATER.format("3")) for mark in ",;"),
+    ("CC-BY-NC-4.0", "notice", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "notice", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "notice", "Licensed under CC BY-SA 4.0."),
+    ("BSD-2-Clause", "text", BSD_2),
+    ("BSD-3-Clause", "text", BSD_2 + BSD_NAMES),
+    ("BSD-4-Clause", "text", BSD_2 + BSD_ADVERTISING + BSD_NAMES),
 ]
 
 SENTENCE_END = r"(?<=[.:!?;])\s+"
+LINE_OR_SENTENCE_END = rf"\n|{SENTENCE_END}"
+
+
+def _sentences(wording: str) -> list[str]:
+    """The sentences of a rule's wording, as those of a text are cut and normalised."""
+    cut = (re.sub(r"[^a-z0-9]+", " ", s).strip() for s in re.split(LINE_OR_SENTENCE_END, wording.lower()))
+    return [s for s in cut if s]
+
+
+#: A mark for each known sentence, and for each rule the marks of its sentences.
+MARKS = {s: f"<{i}>" for i, s in enumerate(dict.fromkeys(s for _, _, wording in RULES for s in _sentences(wording)))}
+RUNS = {"".join(MARKS[s] for s in _sentences(wording)): (name, kind) for name, kind, wording in RULES}
+
+
+def _normal(sentence: Column) -> Column:
+    """A sentence in lower-case words; whoever holds the rights is "the holder"."""
+    words = F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
+    return F.when(words.startswith("neither the name of "), F.regexp_replace(
+        words, "^neither the name of .+? nor the names of (?:its|their|any) ", "neither the name of the holder nor the names of its ")).otherwise(words)
 
 
-def sentence_ids(text: Column, sentence_end: str) -> Column:
-    """Identifiers of the known sentences of a text, in order."""
-    known = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)))
-    normal = lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " "))
-    return F.filter(F.transform(F.split(F.lower(text), sentence_end), lambda s: F.try_element_at(known, normal(s))),
-                    lambda name: name.isNotNull())
+def sentence_marks(text: Column, sentence_end: str) -> Column:
+    """Marks of the known sentences of a text, in order."""
+    known = F.create_map(*(F.lit(x) for pair in MARKS.items() for x in pair))
+    sentences = F.transform(F.split(F.lower(text), sentence_end), _normal)
+    return F.array_join(F.transform(sentences, lambda s: F.try_element_at(known, s)), "")
 
 
 def license_matches(text: str | Column) -> Column:
@@ -79,12 +88,12 @@ def license_matches(text: str | Column) -> Column:
     between those of a rule, known ones may not.  A null text proves nothing.
     """
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    wrapped, by_line = (F.concat(F.lit(" "), F.array_join(sentence_ids(text, end), " "), F.lit(" "))
-                        for end in (SENTENCE_END, rf"\n|{SENTENCE_END}"))
-    proofs = lambda found: F.array_compact(F.array(*(
-        F.when(found.contains(f" {' '.join(sentences)} "), F.struct(F.lit(name).alias("license"), F.lit(kind).alias("evidence")))
-        for name, kind, sentences in RULES)))
-    return F.array_distinct(F.flatten(F.transform(F.array(wrapped, by_line), proofs)))
+    proofs = F.create_map(*(x for run, (name, kind) in RUNS.items() for x in (
+        F.lit(run), F.struct(F.lit(name).alias("license"), F.lit(kind).alias("evidence")))))
+    longest_first = F.lit("|".join(sorted(RUNS, key=len, reverse=True)))
+    runs = F.flatten(F.array(*(F.regexp_extract_all(sentence_marks(text, end), longest_first, F.lit(0))
+                               for end in (SENTENCE_END, LINE_OR_SENTENCE_END))))
+    return F.array_distinct(F.transform(runs, lambda run: F.element_at(proofs, run)))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

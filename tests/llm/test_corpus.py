@@ -164,6 +164,40 @@ def test_license_rules(spark):
     assert [[tuple(m) for m in r[0]] for r in found] == [[("MIT", "notice")], [], [("Apache-2.0", "header")], [], []]
 
 
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+"""
+GPL_HEADER = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+
+    You should have received a copy of the GNU General Public License
+    along with this program.  If not, see <https://www.gnu.org/licenses/>.
+"""
+
+
+def test_official_license_wordings(spark):
+    texts = [GPL_HEADER, BSD_TEXT, BSD_TEXT[:BSD_TEXT.index("3. Neither")]]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(license_matches("text")).collect()
+    assert [[tuple(m) for m in r[0]] for r in found] == [
+        [("GPL-3.0-or-later", "header")], [("BSD-3-Clause", "text")], [("BSD-2-Clause", "text")]]
+
+
 def test_piece_counts_match_greedy_search(spark):
     letters, draw = byte_letters(), random.Random(8)
     pieces = {c for c in letters[97:101]} | {"".join(draw.choices("abcd", k=draw.randrange(2, 6))) + draw.choice(["", WORD_END]) for _ in range(60)}
