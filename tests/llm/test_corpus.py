@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from kessan.llm import fingerprints as fp
+from kessan.llm import licenses
 from kessan.llm import toxicity as tx
 from kessan.llm import vector_graph
 from kessan.llm.licenses import license_matches
@@ -198,6 +199,31 @@ def test_official_license_wordings(spark):
         [("GPL-3.0-or-later", "header")], [("BSD-3-Clause", "text")], [("BSD-2-Clause", "text")]]
 
 
+def test_every_license_rule_and_notice(spark):
+    notices = {
+        "This project is released under the MIT License.": ("MIT", "notice"),
+        "Licensed under the GNU General Public License, version 3.": ("GPL-3.0", "notice"),
+        "This work is licensed under the GNU General Public License, version 3.": ("GPL-3.0", "notice"),
+        "The code is distributed under the terms of the GPLv2+, see COPYING.": ("GPL-2.0-or-later", "notice"),
+        "Licensed under the Apache License, Version 2.0.": ("Apache-2.0", "notice"),
+        "Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "notice"),
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ("CC-BY-SA-4.0", "notice"),
+        "// SPDX-License-Identifier: ISC": ("ISC", "spdx"),
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+        "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.":
+            ("LGPL-2.1-or-later", "header"),
+        "  This Source Code Form is subject to the terms of the Mozilla Public\n  License, v. 2.0. If a copy": ("MPL-2.0", "header"),
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS": ("CC0-1.0", "text"),
+        "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007\n": ("AGPL-3.0", "text"),
+    } | {wording: (name, kind) for name, kind, wording in licenses.RULES}
+    several = "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */"
+    texts = [*notices, several, "This is not licensed under the MIT License."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", license_matches("text")).collect()
+    found = {texts[i]: [tuple(m) for m in matches] for i, matches in rows}
+    assert found == {text: [proof] for text, proof in notices.items()} | {
+        several: [("GPL-2.0-only", "spdx"), ("MIT", "spdx")], texts[-1]: []}
+
+
 def test_piece_counts_match_greedy_search(spark):
     letters, draw = byte_letters(), random.Random(8)
     pieces = {c for c in letters[97:101]} | {"".join(draw.choices("abcd", k=draw.randrange(2, 6))) + draw.choice(["", WORD_END]) for _ in range(60)}
