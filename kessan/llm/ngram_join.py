@@ -3,7 +3,9 @@
 Texts with equal shingle sets form a class; one member stands for it.  A class
 then meets only classes that may be similar: the range of shingle hashes is cut
 into more parts than two similar sets can differ in, so such sets agree on
-whole parts, and the hash of a part is a key to meet on.
+whole parts, and the hash of a part is a key to meet on.  In small sets such parts
+may be empty, so these meet on runs of neighbouring hashes, some of which two
+similar sets always share.
 
 Classes that meet are joined with signature trees.  A leaf holds a set's bitmap
 and size, an inner node the OR of its children's bitmaps and the range of their
@@ -29,6 +31,7 @@ from kessan.llm.tables import read_table
 from kessan.sources.memo import materialize
 
 MOST_PARTS = 48
+SMALL_SET = 64
 BLOCK_SHINGLES = 40_000
 FAN_OUT = 8
 FILTER_BITS = 24
@@ -51,6 +54,21 @@ def size_schemes(n: int, bounds: list[int]) -> list[int]:
     return [s for s in (own, own - 1) if s >= 0]
 
 
+def run_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of runs of neighbours in a sorted set, of which similar sets share one.
+
+    If two sets differ in d shingles, they have at least r * d in common, with r =
+    percent / (100 - percent).  Each difference breaks at most w - 1 of the runs of
+    w common neighbours, so with w = (r + 1) / 2 one of the first w * d + 1 is whole.
+    """
+    differences = len(shingles) * (100 - percent) // percent
+    width = max(1, (percent // (100 - percent) + 1) // 2)
+    if not differences or len(shingles) < width:
+        return shingles[:0]
+    runs = np.lib.stride_tricks.sliding_window_view(shingles, width)[:width * differences + 1]
+    return scramble(scramble(runs).sum(axis=1, dtype=np.uint64))
+
+
 def part_keys(shingles: np.ndarray, percent: int, bounds: list[int]) -> np.ndarray:
     """Hashes of the parts of a set, of which similar sets share some.
 
@@ -58,8 +76,11 @@ def part_keys(shingles: np.ndarray, percent: int, bounds: list[int]) -> np.ndarr
     three or more.  Of large sets the first ``MOST_PARTS`` parts will do: over a
     third of all parts are shared, so the chance that none of these is, is below
     1e-7.  Parts with next to nothing in them say nothing and are left out.
+    Sets below ``SMALL_SET``, and those that may be similar to one, have run keys.
     """
-    keys = []
+    keys = [run_keys(shingles, percent)] if len(shingles) * percent < SMALL_SET * 100 else []
+    if len(shingles) < SMALL_SET:
+        return keys[0]
     sums = np.concatenate([[np.uint64(0)], np.cumsum(scramble(shingles), dtype=np.uint64)])
     for scheme in size_schemes(len(shingles), bounds):
         parts = (bounds[scheme + 1] - 1) * (100 - percent) // percent + 3
@@ -67,7 +88,7 @@ def part_keys(shingles: np.ndarray, percent: int, bounds: list[int]) -> np.ndarr
         edges = (np.arange(used) * (2**64 // parts)).astype(np.uint64)
         cut = np.append(np.searchsorted(shingles, edges),
                         len(shingles) if used == parts else np.searchsorted(shingles, np.uint64(used * (2**64 // parts))))
-        told = np.diff(cut) >= (2 if len(shingles) >= 64 else 1)
+        told = np.diff(cut) >= 2
         number = np.arange(used, dtype=np.uint64) + np.uint64(scheme * MOST_PARTS)
         keys.append(scramble(sums[cut[1:]] - sums[cut[:-1]] + scramble(number))[told])
     return np.concatenate(keys) if keys else shingles[:0]

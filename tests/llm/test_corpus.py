@@ -16,7 +16,7 @@ from kessan.llm import toxicity as tx
 from kessan.llm import vector_graph
 from kessan.llm.licenses import license_matches
 from kessan.llm.mixing import mix_copies, mix_documents, source_targets
-from kessan.llm.ngram_join import similar_documents
+from kessan.llm.ngram_join import part_keys, similar_documents, size_bounds
 from kessan.llm.quality import fit_ranking, quality, text_statistics
 from kessan.llm.repeated_lines import without_repeated_runs
 from kessan.llm.sentencepieces import encode_documents, read_model
@@ -251,6 +251,20 @@ def test_encoding_restores_every_text(corpus):
     assert len(rows) == corpus.count() and all(r.restored for r in rows)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_small_sets_always_share_a_key(percent):
+    draw = np.random.default_rng(4)
+    bounds = size_bounds(percent, 1000)
+    for _ in range(20_000):
+        common = int(draw.integers(1, 64))
+        differ = common * (100 - percent) // percent
+        own = int(draw.integers(0, differ + 1))
+        values = draw.integers(0, 2**64, common + differ, dtype=np.uint64)
+        one, other = np.sort(values[:common + own]), np.sort(np.concatenate([values[:common], values[common + own:]]))
+        if differ and min(len(one), len(other)) < 64:
+            assert len(np.intersect1d(part_keys(one, percent, bounds), part_keys(other, percent, bounds)))
+
+
 def test_near_vectors_match_brute_force(spark):
     draw = np.random.default_rng(9)
     centres = draw.normal(size=(150, 16))
