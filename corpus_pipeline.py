@@ -29,8 +29,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without runs of 50 or more words that earlier documents hold.
     A document goes if nothing is left of it; one that was empty before stays."""
-    cut = without_repeated_runs(bounded_batches(docs).withColumn("was_empty", F.coalesce(F.trim("text") == "", F.lit(True))))
-    return cut.where(F.col("was_empty") | (F.regexp_replace("text", r"\s+", "") != "")).drop("was_empty")
+    empty = F.coalesce(F.regexp_replace("text", r"\s+", "") == "", F.lit(True))
+    cut = without_repeated_runs(bounded_batches(docs).withColumn("was_empty", empty))
+    return cut.where(F.col("was_empty") | ~empty).drop("was_empty")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

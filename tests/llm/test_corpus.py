@@ -294,6 +294,13 @@ def test_near_vectors_are_found_across_many_shards(spark, monkeypatch):
     assert sum(found.values()) >= 0.97 * expected.sum()
 
 
+def test_documents_of_white_space_stay(spark, corpus):
+    texts = [" ", "\n\n", "\t", "", None]
+    docs = corpus.limit(1).drop("doc_id", "text").crossJoin(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs.select(corpus.columns), "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, 2, 3, 4]
+
+
 def test_pipeline_handles_odd_and_empty_tables(spark, corpus, scratch):
     labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(60)], "doc_id long, quality int, toxic int")
     for name, docs in (("some", corpus), ("none", corpus.limit(0))):
