@@ -1,14 +1,15 @@
 """Document fingerprints by a homomorphic multiset hash.
 
-A paragraph is cut into phrases at places its own letters choose; every phrase
-hashes to a wide vector, and a text's fingerprint is the sum of the vectors of
-all its paragraphs, lane by lane, modulo powers of two.  Order therefore does
-not matter, equal multisets of phrases have equal fingerprints, and inserting
-or deleting a paragraph adds or subtracts its fingerprint.
-
-Four lanes of 32 bits tell texts apart.  The other lanes count, for 66 bits of
-the phrase hash, how often the bit is set; from these counts the cosine of two
-phrase multisets can be estimated with a standard error of about 0.12.
+Every paragraph hashes to a wide vector, and a text's fingerprint is the sum of
+the vectors of all its paragraphs, lane by lane, modulo powers of two.  Their
+order therefore does not matter, equal multisets of paragraphs have equal
+fingerprints, and inserting or deleting a paragraph adds or subtracts its
+fingerprint.
+
+Four lanes of 32 bits hash whole paragraphs and tell texts apart.  For the other
+lanes a paragraph is cut into phrases at places its own letters choose.  They
+count, for 66 bits of the phrase hash, how often the bit is set; from these counts
+the cosine of two phrase multisets can be estimated with a standard error of about 0.12.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from kessan.sources.memo import materialize
 
-#: A phrase ends at a line end, or at a space after one of about half of all letters.
-PHRASE_END = r"\n+|(?<=[acegikmoqsuwy.!?]) +"
+PARAGRAPH_END = r"\n+"
+#: Within a paragraph, a phrase ends at a space after one of about half of all letters.
+PHRASE_END = r"(?<=[acegikmoqsuwy.!?]) +"
 EXACT = 4
 FIELD_BITS = 21
 COUNTERS = 22
@@ -30,15 +32,17 @@ ONE_BIT_EACH = 1 | 1 << FIELD_BITS | 1 << 2 * FIELD_BITS
 LOW_32 = (1 << 32) - 1
 
 
-def _lane_sums(phrase: Column) -> Column:
-    """The lanes of a group of phrases: sums over their vectors, phrases last."""
+def _lane_sums(phrase: Column, paragraph: Column) -> Column:
+    """The lanes of a group of phrases: sums over their vectors, phrases last.
+    ``paragraph`` holds two hashes of a paragraph at its first phrase, else null."""
     first, second = F.xxhash64(phrase), F.xxhash64(phrase, F.lit(1))
+    whole = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
     total = lambda value: F.coalesce(F.sum(F.when(phrase.isNotNull(), value)), F.lit(0)).cast("long")
-    exact = [first.bitwiseAND(F.lit(LOW_32)), F.shiftrightunsigned(first, 32),
-             second.bitwiseAND(F.lit(LOW_32)), F.shiftrightunsigned(second, 32)]
+    exact = [half for value in (paragraph["first"], paragraph["second"])
+             for half in (value.bitwiseAND(F.lit(LOW_32)), F.shiftrightunsigned(value, 32))]
     counters = [F.shiftrightunsigned(first if i < 21 else second, i % 21).bitwiseAND(F.lit(ONE_BIT_EACH))
                 for i in range(COUNTERS)]
-    return F.array(*(total(v).bitwiseAND(F.lit(LOW_32)) for v in exact), *map(total, counters), total(F.lit(1)))
+    return F.array(*(whole(v).bitwiseAND(F.lit(LOW_32)) for v in exact), *map(total, counters), total(F.lit(1)))
 
 
 def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
@@ -57,9 +61,13 @@ def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
                                for text, name in texts.items())))
     phrases = (rows.withColumn("row_number", F.monotonically_increasing_id())
                .select("row_number", *keys, each.alias("each"))
-               .select("row_number", *keys, "each.lanes_of", F.explode_outer(F.split("each.text", PHRASE_END)).alias("phrase"))
-               .withColumn("phrase", F.nullif("phrase", F.lit(""))))
-    lanes = phrases.groupBy("row_number", *keys, "lanes_of").agg(_lane_sums(F.col("phrase")).alias("lanes"))
+               .select("row_number", *keys, "each.lanes_of", F.explode(F.split("each.text", PARAGRAPH_END)).alias("paragraph"))
+               .select("row_number", *keys, "lanes_of", F.when(F.col("paragraph") != "", F.struct(
+                   F.xxhash64("paragraph").alias("first"), F.xxhash64("paragraph", F.lit(1)).alias("second"))).alias("hashes"),
+                       F.posexplode(F.split("paragraph", PHRASE_END)).alias("place", "phrase"))
+               .withColumn("phrase", F.nullif("phrase", F.lit("")))
+               .withColumn("hashes", F.when(F.col("place") == 0, F.col("hashes"))))
+    lanes = phrases.groupBy("row_number", *keys, "lanes_of").agg(_lane_sums(F.col("phrase"), F.col("hashes")).alias("lanes"))
     return (lanes.groupBy("row_number", *keys)
             .agg(*(F.max(F.when(F.col("lanes_of") == name, F.col("lanes"))).alias(name) for name in texts.values()))
             .drop("row_number"))

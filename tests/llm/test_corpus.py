@@ -165,6 +165,13 @@ def test_license_rules(spark):
     assert [[tuple(m) for m in r[0]] for r in found] == [[("MIT", "notice")], [], [("Apache-2.0", "header")], [], []]
 
 
+def test_fingerprints_tell_reordered_phrases_apart(spark):
+    texts = ["yes Anna saw Maria too\nend", "yes Maria saw Anna too\nend", "end\n\nyes Anna saw Maria too"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    one, other, moved = (r.lanes for r in fp.with_fingerprints(rows, {"text": "lanes"}).orderBy("i").collect())
+    assert one != other and one == moved
+
+
 BSD_TEXT = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions
 are met:
