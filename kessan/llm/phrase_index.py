@@ -80,7 +80,8 @@ def phrase_matches(index: DataFrame, words: DataFrame, window: int = 10) -> Data
     """
     counts = index.groupBy("term").agg(F.count("*").alias("n"))
     shift = (F.col("pos") - F.col("item_pos")).alias("shift")
-    aligned = (index.join(rarest_places(words, counts, window), "term")
+    rarest = materialize(rarest_places(words, counts, window))  # its size is then known: the index stays where it is
+    aligned = (index.join(rarest, "term")
                .groupBy("doc", "item", "item_len", shift)
                .agg(F.min("item_pos").alias("first"), F.max("item_pos").alias("last"))
                .where("first < last or item_len = 1").select("doc", "item", "shift"))
