@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 
 from kessan.functions.dates import ts_literal, utc_day
 from kessan.operators import listings as ls
-from kessan.operators.dedup import keep_latest
 from kessan.operators import quotes as q
 from kessan.plans import calendar_job, feeds, store
+from kessan.plans.keyed_table import KeyedTable
 from kessan.schemas import LISTING_ATTRIBUTES, QUOTE_NUMBER_FIELDS
 from kessan.sources import datasets
 from kessan.sources.landing import Landing
@@ -48,19 +48,16 @@ def quote_batches(responses: DataFrame) -> DataFrame:
     return responses.join(day, "request_id")
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    """Replace a stored bar only by a later fetch (ties as in ``quotes_latest``)."""
-    return keep_latest(rows, ["Code", "Date"], q.fetch_order()).select(*QUOTE_TABLE.fieldNames())
+def quote_table(root: str) -> KeyedTable:
+    """The stored bars, by code.  A bar is replaced only by a later fetch (ties as in ``quotes_latest``)."""
+    return KeyedTable(root.rstrip("/"), QUOTE_TABLE, ("Code", "Date"), tuple(q.fetch_order()), "Code")
 
 
-def apply_quote_batch(spark: SparkSession, root: str, batch_responses: DataFrame) -> str:
+def apply_quote_batch(root: str, batch_responses: DataFrame) -> None:
     """Merge one landed batch of quote pages into the stored table at ``root``
-    (created when absent) and commit it as a new version."""
-    stored = store.read_current(spark, root, QUOTE_TABLE)
+    (created when absent); buckets without new bars stay as they are."""
     records = datasets.scan_daily_quotes(batch_responses)
-    merged = _latest(stored.unionByName(records.filter(F.col("Date").isNotNull())
-                                        .select(*QUOTE_TABLE.fieldNames())))
-    return store.write_version(merged, root)
+    quote_table(root).merge(records.filter(F.col("Date").isNotNull()).select(*QUOTE_TABLE.fieldNames()))
 
 
 def quotes_upsert(landing: Landing, root: str, batch_days: list | None = None) -> DataFrame:
@@ -74,12 +71,12 @@ def quotes_upsert(landing: Landing, root: str, batch_days: list | None = None) -
     spark = landing.api_responses.sparkSession
     pages = quote_batches(landing.api_responses.filter(F.col("dataset") == "daily_quotes"))
     if batch_days is None:
-        apply_quote_batch(spark, root, pages.drop("batch_day"))
+        apply_quote_batch(root, pages.drop("batch_day"))
     else:
         for day in batch_days:
             batch = pages.filter(F.col("batch_day") == F.lit(day).cast("date")).drop("batch_day")
-            apply_quote_batch(spark, root, batch)
-    return store.read_current(spark, root, QUOTE_TABLE).select(*q.BAR_COLUMNS)
+            apply_quote_batch(root, batch)
+    return quote_table(root).read(spark).select(*q.BAR_COLUMNS)
 
 
 # --- Calendar runs -------------------------------------------------------------

@@ -31,7 +31,7 @@ from kessan.plans import incremental as inc
 from kessan.sources import datasets, links, paged_json, workbooks
 from kessan.session import ensure_checkpoint_dir
 from kessan.sources.landing import Landing
-from kessan.streaming import announcement_events, page_ingest, quote_upsert
+from kessan.streaming import announcement_events, landing_monitor as monitor, page_ingest, quote_upsert
 
 # Default clock: the run timestamp stamped on every event.
 DEFAULT_RUN_TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -502,6 +502,16 @@ def streaming_page_ingest(spark: SparkSession, path: str, output_root: str | Non
     return page_ingest.read_records(spark, tables)
 
 
+def landing_monitor(spark: SparkSession, path: str, wait: dt.timedelta = dt.timedelta(hours=1),
+                    output_root: str | None = None, source: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Which requests are good, rejected, waiting for pages or stalled, as pages land."""
+    tables, checkpoint = _stream_folders(spark, "landing-monitor", path, output_root)
+    monitor.run_landing_monitor(spark, source or f"{path.rstrip('/')}/api_responses*.parquet", tables, checkpoint,
+                                max_files_per_trigger)
+    return monitor.read_monitor(spark, tables, wait)
+
+
 def streaming_quote_upsert(spark: SparkSession, path: str, output_root: str | None = None,
                            source: str | None = None) -> DataFrame:
     """Keep the stored quotes table current from a stream of landed pages."""

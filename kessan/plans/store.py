@@ -61,8 +61,37 @@ def versions(spark: SparkSession, root: str) -> list[str]:
 
 
 def current(spark: SparkSession, root: str) -> str | None:
-    found = versions(spark, root)
-    return found[-1] if found else None
+    """The newest committed version folder."""
+    fs, _ = _fs(spark, root)
+    for name in sorted(folder_names(spark, root), reverse=True):
+        if name.startswith("v-") and fs.exists(_fs(spark, f"{root.rstrip('/')}/{name}/{MARKER}")[1]):
+            return f"{root.rstrip('/')}/{name}"
+    return None
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``."""
+    fs, folder = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()] if fs.exists(folder) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file through the cluster's own file systems."""
+    fs, target = _fs(spark, path)
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, source = _fs(spark, path)
+    stream = fs.open(source)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def read_current(spark: SparkSession, root: str, schema) -> DataFrame:

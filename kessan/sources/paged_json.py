@@ -34,6 +34,7 @@ ARRAY_NAMES = {
 
 CORRUPT = "_corrupt"
 PAGE_KEYS = ["request_id", "url"]
+PAGE_VERSION = ["dataset", "page_no", "status", "fetched_at", "body_hash", "body_null"]
 
 
 def _body_schema(array_name: str, element: T.DataType) -> T.StructType:
@@ -70,13 +71,12 @@ def _any_dataset_ok(parsed: Column, dataset: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull() & ok
 
 
-def page_summaries(responses: DataFrame, dataset: str | None = None) -> DataFrame:
-    """One small row per distinct landed page ``(request_id, url)``.
+def page_facts(responses: DataFrame, dataset: str | None = None) -> DataFrame:
+    """What the checks need to know of each landed row; its body is parsed once and left behind.
 
-    Only hashes and flags leave this step, never bodies.  ``variants`` counts
-    distinct versions of the page (identical copies count once); ``ok`` is
-    true when the page has status 200 and a body holding its dataset's array;
-    ``next_key`` is the body's pagination key of a good page.
+    ``ok`` is true when the page has status 200 and a body holding its
+    dataset's array; ``next_key`` is the body's pagination key of a good page
+    and ``url_key`` the key that the page was asked for with.
     """
     rows = responses
     if dataset is not None:
@@ -95,15 +95,20 @@ def page_summaries(responses: DataFrame, dataset: str | None = None) -> DataFram
     else:
         array_ok = _any_dataset_ok(p, F.col("dataset"))
     status_ok = F.col("status") == 200
-    rows = rows.select(
+    return rows.select(
         "request_id", "url", "dataset", "page_no", "status", "fetched_at", "body_hash", "body_null",
         (status_ok & array_ok).alias("ok"),
         status_ok.alias("status_ok"),
         F.when(status_ok & array_ok, p["pagination_key"]).alias("next_key"),
         query_param(F.col("url"), "pagination_key").alias("url_key"),
     )
-    version = F.struct("dataset", "page_no", "status", "fetched_at", "body_hash", "body_null")
-    return rows.groupBy(*PAGE_KEYS).agg(
+
+
+def page_summaries(responses: DataFrame, dataset: str | None = None) -> DataFrame:
+    """``page_facts`` of each distinct landed page ``(request_id, url)``; ``variants`` counts
+    distinct versions of the page (identical copies count once)."""
+    version = F.struct(*PAGE_VERSION)
+    return page_facts(responses, dataset).groupBy(*PAGE_KEYS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(version).alias("variants"),
         F.first("dataset").alias("dataset"),
