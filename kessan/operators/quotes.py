@@ -35,6 +35,21 @@ def quotes_latest(responses: DataFrame) -> DataFrame:
     return memoized(responses, "quotes_latest", lambda: latest_bars(scan_daily_quotes(responses)))
 
 
+def price_bars(bars: DataFrame) -> DataFrame:
+    """Weekly and monthly bars from the latest daily ones, one row per code, period and start.
+
+    A figure skips days on which it is null.  Weeks start on Monday; a period of
+    which only some days are given covers those.
+    """
+    periods = F.explode(F.array(*(F.struct(F.lit(p).alias("period"), F.trunc("Date", p).alias("start")) for p in ("week", "month"))))
+    day_with = lambda field: F.when(F.col(field).isNotNull(), F.col("Date"))
+    return (bars.select("*", periods.alias("of")).groupBy("Code", "of.period", "of.start").agg(
+        F.min_by("AdjustmentOpen", day_with("AdjustmentOpen")).alias("open"), F.max("AdjustmentHigh").alias("high"),
+        F.min("AdjustmentLow").alias("low"), F.max_by("AdjustmentClose", day_with("AdjustmentClose")).alias("close"),
+        F.sum("AdjustmentVolume").alias("volume"), F.sum("TurnoverValue").alias("turnover"),
+        F.count("AdjustmentClose").alias("days")))
+
+
 def quote_revisions(responses: DataFrame) -> DataFrame:
     """Bars whose values changed between fetches, with the number of versions."""
     quotes = scan_daily_quotes(responses).filter(F.col("Date").isNotNull())

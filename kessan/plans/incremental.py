@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kessan.functions.dates import ts_literal, utc_day
+from kessan.functions.dates import as_date, ts_literal, utc_day
 from kessan.operators import listings as ls
 from kessan.operators import quotes as q
 from kessan.plans import calendar_job, feeds, store
@@ -39,6 +39,9 @@ DIMENSION = T.StructType(
     + [T.StructField(a, T.StringType()) for a in LISTING_ATTRIBUTES])
 
 
+# The landed files that a version of the stored bars has taken in.
+LANDED_FILES = "landed-files.txt"
+
 # --- Daily quotes ------------------------------------------------------------
 
 def quote_batches(responses: DataFrame) -> DataFrame:
@@ -79,6 +82,27 @@ def quotes_upsert(landing: Landing, root: str, batch_days: list | None = None) -
     return quote_table(root).read(spark).select(*q.BAR_COLUMNS)
 
 
+def price_bars(landing: Landing, root: str, code: str = "", from_: str = "", to: str = "") -> DataFrame:
+    """Weekly and monthly bars from the stored daily bars at ``root``, of one code or of all.
+
+    The table first takes in the landed pages, unless its newest version has seen the
+    same files.  Then only the bars asked for are read.
+    """
+    spark, table = landing.api_responses.sparkSession, quote_table(root)
+    landed = store.describe_files(spark, landing.api_responses.inputFiles())
+    newest = store.current(spark, table.root)
+    if newest is None or store.read_text(spark, f"{newest}/{LANDED_FILES}") != landed:
+        version = store.new_version(table.root)
+        store.write_text(spark, f"{version}/{LANDED_FILES}", landed)
+        table.merge(datasets.scan_daily_quotes(landing.api_responses).where("Date is not null").select(*QUOTE_TABLE.fieldNames()), version)
+    bars = table.read(spark, code or None)
+    if from_:
+        bars = bars.where(F.col("Date") >= F.lit(as_date(from_)))
+    if to:
+        bars = bars.where(F.col("Date") <= F.lit(as_date(to)))
+    return q.price_bars(bars)
+
+
 # --- Calendar runs -------------------------------------------------------------
 
 def calendar_at(landing: Landing, cutoff, run_ts=None, request_id: str | None = None) -> DataFrame:

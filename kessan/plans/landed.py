@@ -455,6 +455,12 @@ def quotes_upsert(spark: SparkSession, path: str, output_root: str | None = None
                              batch_days)
 
 
+def price_bars(spark: SparkSession, path: str, code: str = "", from_: str = "", to: str = "",
+               output_root: str | None = None) -> DataFrame:
+    """Weekly and monthly price bars of one code or all, from a stored table of daily bars."""
+    return inc.price_bars(_landing(spark, path), output_root or _output_root(spark, "price-bars", path), code, from_, to)
+
+
 def calendar_refresh_diff(spark: SparkSession, path: str, t1=DEFAULT_EARLIER, t2=DEFAULT_LATER,
                           run_ts=DEFAULT_RUN_TS, request_id: str | None = None) -> DataFrame:
     """Events added, removed or changed between two cut-offs."""

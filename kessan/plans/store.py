@@ -75,6 +75,16 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()] if fs.exists(folder) else []
 
 
+def describe_files(spark: SparkSession, files: list[str]) -> str:
+    """Address, length and time of change of each file, one a line."""
+    lines = []
+    for file in sorted(files):
+        fs, path = _fs(spark, file)
+        status = fs.getFileStatus(path)
+        lines.append(f"{file} {status.getLen()} {status.getModificationTime()}")
+    return "\n".join(lines)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file through the cluster's own file systems."""
     fs, target = _fs(spark, path)

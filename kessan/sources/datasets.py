@@ -18,14 +18,15 @@ from kessan.functions.numbers import to_integer, to_number
 from kessan.sources.paged_json import explode_records
 
 
-def _typed_records(responses: DataFrame, dataset: str, fields: list[str]) -> DataFrame:
-    records = explode_records(responses, dataset, S.string_struct(fields))
+def _typed_records(responses: DataFrame, dataset: str, fields: list[str], *conditions: str) -> DataFrame:
+    """Records with each field as text.  With a condition they are not written for others first."""
+    records = explode_records(responses, dataset, S.string_struct(fields), reuse=not any(conditions))
     return records.select(*[F.col("record")[f].alias(f) for f in fields], *S.POSITION_COLUMNS)
 
 
 def scan_listed_info(responses: DataFrame, code: str = "", date: str = "") -> DataFrame:
     """Listed-company snapshot records, every field as the text given."""
-    df = _typed_records(responses, "listed_info", S.LISTED_INFO_FIELDS)
+    df = _typed_records(responses, "listed_info", S.LISTED_INFO_FIELDS, code, date)
     if code:
         df = df.filter(F.col("Code") == code)
     if date:
@@ -35,7 +36,7 @@ def scan_listed_info(responses: DataFrame, code: str = "", date: str = "") -> Da
 
 def scan_daily_quotes(responses: DataFrame, code: str = "", from_: str = "", to: str = "") -> DataFrame:
     """Daily price bars: ``Code`` text, 14 numbers (bad input is null), ``Date``."""
-    raw = _typed_records(responses, "daily_quotes", S.DAILY_QUOTE_FIELDS)
+    raw = _typed_records(responses, "daily_quotes", S.DAILY_QUOTE_FIELDS, code, from_, to)
     df = raw.select(
         "Code", *[to_number(F.col(f)).alias(f) for f in S.QUOTE_NUMBER_FIELDS],
         parse_ymd(F.col("Date")).alias("Date"), *S.POSITION_COLUMNS)
@@ -56,7 +57,7 @@ def scan_announcements(responses: DataFrame) -> DataFrame:
 def scan_statements(responses: DataFrame, code: str = "", date: str = "",
                     from_: str = "", to: str = "") -> DataFrame:
     """Financial-statement disclosures, all 107 fields as text."""
-    df = _typed_records(responses, "statements", S.STATEMENT_FIELDS)
+    df = _typed_records(responses, "statements", S.STATEMENT_FIELDS, code, date, from_, to)
     if code:
         df = df.filter(F.col("LocalCode") == code)
     if date:
@@ -106,7 +107,7 @@ def scan_market_days(responses: DataFrame, holidaydivision: str = "",
     a string such as ``"true"`` gives null.  The calendar is a small,
     non-growing dataset, so records are parsed from their JSON text.
     """
-    records = explode_records(responses, "market_days")
+    records = explode_records(responses, "market_days", reuse=not (holidaydivision or from_ or to))
     fields = F.from_json(F.col("record"), S.string_struct(S.MARKET_DAY_FIELDS))
     flag = F.regexp_extract(F.col("record"), TRADING_FLAG_PATTERN, 1)
     df = records.select(

@@ -58,6 +58,11 @@ def _slot(owner: DataFrame) -> dict:
     return slot
 
 
+def known(owner: DataFrame, key: Hashable) -> DataFrame | None:
+    """The result kept for ``(owner, key)``, if there is one."""
+    return _CACHE.get(owner, {}).get(key)
+
+
 def memoized(owner: DataFrame, key: Hashable, build: Callable[[], DataFrame],
              materialized: bool = False) -> DataFrame:
     """``build()`` materialized once per ``(owner, key)``; with

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kessan.functions.urls import query_param
-from kessan.sources.memo import materialize, memoized
+from kessan.sources.memo import known, materialize, memoized
 
 # Name of the record array in the body of each dataset.
 ARRAY_NAMES = {
@@ -266,11 +266,17 @@ def good_pages(responses: DataFrame, dataset: str) -> DataFrame:
             .select("request_id", "url", F.col("position").alias("page_index"), "copies"))
 
 
-def explode_records(responses: DataFrame, dataset: str,
-                    element: T.DataType = T.StringType()) -> DataFrame:
-    """Records of every good request of ``dataset``; see ``_explode``."""
-    return memoized(responses, ("records", dataset, element.simpleString()),
-                    lambda: _explode(responses, dataset, element))
+def explode_records(responses: DataFrame, dataset: str, element: T.DataType = T.StringType(),
+                    reuse: bool = True) -> DataFrame:
+    """Records of every good request of ``dataset``; see ``_explode``.
+
+    They are written once for all that read them.  Without ``reuse`` nothing new is
+    written: for callers that keep only some of the records.
+    """
+    key = ("records", dataset, element.simpleString())
+    if not reuse and known(responses, key) is None:
+        return _explode(responses, dataset, element)
+    return memoized(responses, key, lambda: _explode(responses, dataset, element))
 
 
 def _explode(responses: DataFrame, dataset: str, element: T.DataType) -> DataFrame:
