@@ -77,7 +77,7 @@ def merged_rows(responses: DataFrame, web_pages: DataFrame, workbooks: DataFrame
 
     Codes are compared as text: ``13010`` and ``1301`` are different keys.
     """
-    return memoized(responses, ("merged", id(web_pages), id(workbooks), sources), lambda: keep_first(
+    return memoized(responses, ("merged", web_pages, workbooks, sources), lambda: keep_first(
         merge_candidates(responses, web_pages, workbooks, sources=sources), ["Code", "Date"], [F.col("_order")]))
 
 

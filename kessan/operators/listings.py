@@ -92,13 +92,13 @@ def new_and_delisted_codes(snaps: DataFrame) -> DataFrame:
     """Codes appearing on, or disappearing from, each snapshot day after the first."""
     days = snapshot_days(snaps)
     present = snaps.select("Code", "snapshot_date")
+    other = present.select(F.col("Code").alias("_code"), F.col("snapshot_date").alias("_day"))
+    there = lambda day: F.col("Code").eqNullSafe(F.col("_code")) & (F.col(day) == F.col("_day"))
     listed = (present.join(days, "snapshot_date").filter(F.col("prev_day").isNotNull())
-              .join(present.select("Code", F.col("snapshot_date").alias("prev_day")),
-                    ["Code", "prev_day"], "left_anti")
+              .join(other, there("prev_day"), "left_anti")
               .select(F.col("snapshot_date").alias("Date"), "Code", F.lit("listed").alias("change")))
     delisted = (present.join(days, "snapshot_date").filter(F.col("next_day").isNotNull())
-                .join(present.select("Code", F.col("snapshot_date").alias("next_day")),
-                      ["Code", "next_day"], "left_anti")
+                .join(other, there("next_day"), "left_anti")
                 .select(F.col("next_day").alias("Date"), "Code", F.lit("delisted").alias("change")))
     return listed.unionByName(delisted)
 

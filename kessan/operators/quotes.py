@@ -150,6 +150,7 @@ def missing_quote_days(bars: DataFrame, days: DataFrame) -> DataFrame:
     ranges = bars.groupBy("Code").agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
     open_days = days.filter("is_open").select("day")
     expanded = ranges.select("Code", F.explode(F.sequence("lo", "hi")).alias("day"))
-    present = bars.select("Code", F.col("Date").alias("day"))
+    present = bars.select(F.col("Code").alias("_code"), F.col("Date").alias("_day"))
     return (expanded.join(open_days, "day")
-            .join(present, ["Code", "day"], "left_anti").select("Code", "day"))
+            .join(present, F.col("Code").eqNullSafe(F.col("_code")) & (F.col("day") == F.col("_day")), "left_anti")
+            .select("Code", "day"))

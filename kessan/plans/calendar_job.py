@@ -36,7 +36,7 @@ def merged_announcement_events(landing: Landing, run_ts) -> DataFrame:
 def calendar_events(landing: Landing, run_ts, request_id: str | None = None) -> DataFrame:
     """Announcement events (never filtered by date) plus the closure events
     of one calendar request, all stamped with ``run_ts``."""
-    return memoized(landing.api_responses, ("events", str(run_ts), request_id),
+    return memoized(landing, ("events", str(run_ts), request_id),
                     lambda: _calendar_events(landing, run_ts, request_id))
 
 

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import itertools
 import urllib.parse
 import uuid
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kessan.functions import ical
 from kessan.functions.codes import watch_code
+from kessan.plans import store
 from kessan.plans.calendar_job import calendar_events
 from kessan.sources.landing import Landing
 from kessan.sources.memo import materialize
@@ -95,48 +93,55 @@ def calendar_lines(feed_rows: DataFrame, feeds: DataFrame) -> DataFrame:
     return header.unionByName(body).unionByName(footer)
 
 
+def calendar_name(feed_id: str) -> Column:
+    """The name of a feed's file, without its ending: different ids have different names.
+    None begins with a dot or an underscore, which would hide the file; ``+`` is the empty id's."""
+    name = F.replace(F.url_encode(feed_id), F.lit("+"), F.lit("%20"))
+    name = F.regexp_replace(F.regexp_replace(name, "^[.]", "%2E"), "^_", "%5F")
+    return F.when(name == "", "+").otherwise(name)
+
+
 def write_calendar_files(feed_rows: DataFrame, feeds: DataFrame, root: str) -> None:
     """Write each feed's calendar to ``<root>/<feed_id>.ics``, in place of the last one.
 
-    Each feed's lines are routed to one task and sorted there (section, date,
-    uid, line); the task streams them into a draft and moves it to the feed's
-    address.  Subscribers therefore see the old file or the new one, never part
-    of a file, and a task that runs twice leaves the same bytes.  Files of other
+    ``root`` may be any address that Spark can write, object stores included.  Each
+    feed's lines are routed to one task and sorted there (section, date, uid, line).
+    Spark commits all files together as drafts below ``root``; only then does each take
+    its feed's address.  Subscribers therefore see the old file or the new one, never
+    part of a file, and a job that fails while writing changes none.  Files of other
     feeds stay as they are.  Feeds without an id have no address and are left out.
     """
-    address = root.rstrip("/")
-    address = address.removeprefix("file://").removeprefix("file:")
-
-    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = FileSystem.from_uri(address)
-        files.create_dir(folder, recursive=True)
-        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("feed_id", "line"))))
-        for feed_id, lines in itertools.groupby(rows, key=lambda row: row[0]):
-            target = f"{folder}/{urllib.parse.quote(feed_id, safe='')}.ics"
-            draft = f"{target}.{uuid.uuid4().hex}"
-            with files.open_output_stream(draft, buffer_size=1 << 20) as out:
-                for _, line in lines:
-                    out.write((line + ical.CRLF).encode())
-            files.move(draft, target)
-            yield pa.RecordBatch.from_pydict({"feed_id": [feed_id]})
-
-    # Route on a key derived from feed_id: when every branch of the union
-    # is already hash-partitioned on feed_id, Spark would otherwise drop the
-    # exchange and leave a feed's header, events and footer in different
-    # tasks (the union concatenates partitions).
-    (calendar_lines(feed_rows, feeds).where("feed_id is not null")
-     .repartition(F.xxhash64("feed_id"))
-     .sortWithinPartitions("feed_id", "section", "event_date", "uid", "line_no")
-     .select("feed_id", "line")
-     .mapInArrow(publish, "feed_id string").write.format("noop").mode("overwrite").save())
+    spark, root = feeds.sparkSession, root.rstrip("/")
+    drafts = f"{root}/.drafts-{uuid.uuid4().hex}"
+    try:
+        # Route on a key derived from feed_id: when every branch of the union
+        # is already hash-partitioned on feed_id, Spark would otherwise drop the
+        # exchange and leave a feed's header, events and footer in different
+        # tasks (the union concatenates partitions).
+        (calendar_lines(feed_rows, feeds).where("feed_id is not null").withColumn("file", calendar_name("feed_id"))
+         .repartition(F.xxhash64("feed_id"))
+         .sortWithinPartitions("file", "section", "event_date", "uid", "line_no")
+         .select("file", "line").write.partitionBy("file").option("lineSep", ical.CRLF).text(drafts))
+
+        def publish(folder: str) -> None:
+            [part] = store.file_names(spark, f"{drafts}/{folder}", ".txt")
+            name = urllib.parse.unquote(folder.removeprefix("file="))
+            store.replace_file(spark, f"{drafts}/{folder}/{part}", f"{root}/{name}.ics")
+
+        folders = [f for f in store.folder_names(spark, drafts) if f.startswith("file=")]
+        with ThreadPoolExecutor(16) as pool:  # only moves: the texts never pass through here
+            list(pool.map(publish, folders))
+    finally:
+        store.remove_own(spark, drafts)
 
 
 def read_calendar_files(spark, folder: str) -> DataFrame:
     """Events parsed back from the ``.ics`` files of a folder: unfolded and
     unescaped, one row per VEVENT."""
     files = spark.read.text(f"{folder.rstrip('/')}/*.ics", wholetext=True)
+    name = F.regexp_extract(F.input_file_name(), r"([^/]+)\.ics$", 1)
     # once for the address that Spark gives, once for the file's own name
-    name = F.url_decode(F.url_decode(F.regexp_extract(F.input_file_name(), r"([^/]+)\.ics$", 1)))
+    name = F.when(name == "+", "").otherwise(F.url_decode(F.url_decode(name)))
     text = ical.unfold(F.col("value"))
     blocks = files.select(
         name.alias("feed_id"),

@@ -26,7 +26,7 @@ from kessan.operators import quotes as q
 from kessan.operators import schedule as sc
 from kessan.operators import statements as st
 from kessan.operators import valuation
-from kessan.plans import calendar_job, feeds, ingest, publish
+from kessan.plans import calendar_job, feeds, ingest, publish, release
 from kessan.plans import incremental as inc
 from kessan.sources import datasets, links, paged_json, workbooks
 from kessan.session import ensure_checkpoint_dir
@@ -242,6 +242,18 @@ def feed_event_counts(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
                                    landing.watchlists)
 
 
+# Default cut-offs of the calendar releases.
+DEFAULT_RELEASES = [dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc),
+                    dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)]
+
+
+def calendar_release(spark: SparkSession, path: str, cutoffs=None, request_id: str | None = None,
+                     output_root: str | None = None) -> DataFrame:
+    """Publish all watchlist calendars as of each cut-off, all files or none."""
+    return release.calendar_release(_landing(spark, path), cutoffs or DEFAULT_RELEASES,
+                                    output_root or _output_root(spark, "releases", path), request_id)
+
+
 def calendar_files(spark: SparkSession, path: str, run_ts=DEFAULT_RUN_TS,
                    request_id: str | None = None, output_root: str | None = None) -> DataFrame:
     """Write one .ics file per feed and return the events read back."""

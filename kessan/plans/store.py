@@ -75,6 +75,26 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()] if fs.exists(folder) else []
 
 
+def file_names(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """Names of the files directly below ``path`` that end in ``suffix``."""
+    fs, folder = _fs(spark, path)
+    found = [s.getPath().getName() for s in fs.listStatus(folder) if s.isFile()]
+    return [name for name in found if name.endswith(suffix) and not name.startswith((".", "_"))]
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target``, in place of a file that is there."""
+    gateway, jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    kind = getattr(hadoop, "Options$Rename")
+    how = gateway.new_array(kind, 1)
+    how[0] = kind.OVERWRITE
+    fs, to = _fs(spark, target)
+    hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(hadoop.Path(source), to, how)
+    if fs.getScheme() == "file" and hasattr(fs, "getChecksumFile"):  # moved along, but of no use to readers of the folder
+        fs.getRaw().delete(fs.getChecksumFile(to), False)
+
+
 def describe_files(spark: SparkSession, files: list[str]) -> str:
     """Address, length and time of change of each file, one a line."""
     lines = []

@@ -10,8 +10,8 @@ folder and read back.  That cuts its lineage, so plans built on top of it
 stay flat instead of embedding every upstream plan again; later reads get
 column pruning and filter pushdown; and a lost executor re-reads the files
 rather than recomputing the scan.  The files are removed when the Python
-process that wrote them exits.  Results are kept per input DataFrame
-object, so separate runs never share data.
+process that wrote them exits.  Results are kept per input object (a
+DataFrame or a whole landing), so separate runs never share data.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from kessan.session import ensure_checkpoint_dir
 
-_CACHE: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+_CACHE: "weakref.WeakKeyDictionary[Hashable, dict]" = weakref.WeakKeyDictionary()
 _WRITTEN: list[tuple[object, str]] = []
 
 
@@ -50,7 +50,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _slot(owner: DataFrame) -> dict:
+def _slot(owner: Hashable) -> dict:
     slot = _CACHE.get(owner)
     if slot is None:
         slot = {}
@@ -58,12 +58,12 @@ def _slot(owner: DataFrame) -> dict:
     return slot
 
 
-def known(owner: DataFrame, key: Hashable) -> DataFrame | None:
+def known(owner: Hashable, key: Hashable) -> DataFrame | None:
     """The result kept for ``(owner, key)``, if there is one."""
     return _CACHE.get(owner, {}).get(key)
 
 
-def memoized(owner: DataFrame, key: Hashable, build: Callable[[], DataFrame],
+def memoized(owner: Hashable, key: Hashable, build: Callable[[], DataFrame],
              materialized: bool = False) -> DataFrame:
     """``build()`` materialized once per ``(owner, key)``; with
     ``materialized`` the builder has done that itself."""

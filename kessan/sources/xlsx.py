@@ -19,10 +19,9 @@ MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
-# Built-in number formats that show dates or times (ECMA-376, including
-# the East Asian built-ins 27-36 and 50-58).
-DATE_FORMAT_IDS = frozenset(list(range(14, 23)) + list(range(27, 37)) + [45, 46, 47]
-                            + list(range(50, 59)))
+# Built-in number formats that show a date (ECMA-376, including the East
+# Asian ones, of which 32 and 33 show a time only).
+DATE_FORMAT_IDS = frozenset([14, 15, 16, 17, 22, *range(27, 32), 34, 35, 36, *range(50, 59)])
 
 EXCEL_EPOCH = dt.date(1899, 12, 30)
 EPOCH_1904 = dt.date(1904, 1, 1)
@@ -37,10 +36,13 @@ def _q(tag: str) -> str:
 
 
 def is_date_format(code: str) -> bool:
-    """Whether a custom number format shows a date: it has a day, month or
-    year token outside quoted text, escapes and bracketed sections."""
-    stripped = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", code or "")
-    return bool(re.search(r"[dDyYmM]", stripped)) and "General" not in stripped
+    """Whether a custom number format shows a date: outside quoted text, escapes
+    and bracketed sections it has a day or year token, or an ``m`` that is a month.
+    Next to hours or seconds, ``m`` stands for minutes."""
+    elapsed = re.sub(r"\[[hms]+\]", "h", (code or "").lower())
+    stripped = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]|am/pm|a/p', "", elapsed)
+    minutes = r"(?<=h)([^a-z]*)m{1,2}(?!m)|(?<!m)m{1,2}(?=[^a-z]*s)"
+    return bool(re.search(r"[dym]", re.sub(minutes, "", stripped))) and "general" not in stripped
 
 
 def _text_of(node) -> str:
