@@ -108,8 +108,8 @@ def sector_membership_counts(snaps: DataFrame) -> DataFrame:
         F.count_distinct("Code").alias("companies"))
 
 
-def market_as_of(bars: DataFrame, snaps: DataFrame) -> DataFrame:
-    """Each bar with the ``MarketCodeName`` of its code's latest snapshot on
+def market_as_of(bars: DataFrame, snaps: DataFrame, attribute: str = "MarketCodeName", name: str = "market") -> DataFrame:
+    """Each bar with an attribute, called ``name``, of its code's latest snapshot on
     or before the bar's day (null when there is none).
 
     An as-of join written as a union and a running ``last`` per code, so
@@ -118,11 +118,11 @@ def market_as_of(bars: DataFrame, snaps: DataFrame) -> DataFrame:
     tagged_bars = bars.select("*", F.col("Date").alias("_d"), F.lit(1).alias("_t"),
                               F.lit(None).cast("string").alias("_m"))
     tagged_snaps = snaps.select("Code", F.col("snapshot_date").alias("_d"), F.lit(0).alias("_t"),
-                                F.col("MarketCodeName").alias("_m"))
+                                F.col(attribute).alias("_m"))
     both = tagged_bars.unionByName(tagged_snaps, allowMissingColumns=True)
     w = (Window.partitionBy("Code").orderBy("_d", "_t")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = both.withColumn("market", F.last(F.when(F.col("_t") == 0, F.struct(F.col("_m").alias("m"))),
+    marked = both.withColumn(name, F.last(F.when(F.col("_t") == 0, F.struct(F.col("_m").alias("m"))),
                                               ignorenulls=True).over(w)["m"])
     return marked.filter(F.col("_t") == 1).drop("_d", "_t", "_m")
 

@@ -56,6 +56,25 @@ def quarterly_results(statements: DataFrame) -> DataFrame:
             .select(*year, "TypeOfCurrentPeriod", *figures, growth("sales"), growth("profit")))
 
 
+def results_surprise(statements: DataFrame) -> DataFrame:
+    """How far full-year results beat the company's own last forecasts, as a share of these.
+
+    A forecast is the last one given in any earlier disclosure for the same fiscal year;
+    those of the results' own disclosure do not count.  A smaller loss than forecast is
+    a positive surprise; nothing is said about a forecast of 0.
+    """
+    figures = {"sales": "NetSales", "operating_profit": "OperatingProfit", "profit": "Profit"}
+    earlier = (Window.partitionBy("LocalCode", "CurrentFiscalYearEndDate")
+               .orderBy("DisclosedDate", "DisclosedTime", "DisclosureNumber").rowsBetween(Window.unboundedPreceding, -1))
+    rows = statements.where("LocalCode is not null and DisclosedDate is not null and CurrentFiscalYearEndDate is not null").select(
+        "*", *(F.last(f"Forecast{total}", ignorenulls=True).over(earlier).alias(f"{name}_forecast") for name, total in figures.items()))
+    surprise = lambda name: F.when(F.col(f"{name}_forecast") != 0, (F.col(figures[name]) - F.col(f"{name}_forecast"))
+                                   / F.abs(f"{name}_forecast")).alias(f"{name}_surprise")
+    return (rows.where(F.col("TypeOfDocument").contains(RESULTS) & (F.col("TypeOfCurrentPeriod") == "FY"))
+            .select("DisclosureNumber", "LocalCode", "CurrentFiscalYearEndDate", "DisclosedDate",
+                    *(column for name in figures for column in (f"{name}_forecast", surprise(name)))))
+
+
 def forecast_revisions(statements: DataFrame) -> DataFrame:
     """Changes in full-year forecasts between successive disclosures of one
     company and fiscal year."""

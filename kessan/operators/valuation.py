@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kessan.operators.listings import market_as_of
 from kessan.operators.statements import RESULTS
 
 ISSUED = "NumberOfIssuedAndOutstandingSharesAtTheEndOfFiscalYearIncludingTreasuryStock"
@@ -74,3 +75,42 @@ def earnings_reaction(bars: DataFrame, statements: DataFrame) -> DataFrame:
     return (around.join(market, ["before_date", "after_date"], "left")
             .select("DisclosureNumber", "LocalCode", "DisclosedDate", "before_date", "after_date", "reaction", "market",
                     (F.col("reaction") - F.col("market")).alias("excess")))
+
+
+def sector_indices(returns: DataFrame, valuations: DataFrame, snaps: DataFrame) -> DataFrame:
+    """Share-price indices of the whole market and of every sector, weighted by market value.
+
+    A return counts with the company's value, and in the sector it was listed in, on the
+    day the return starts from.  An index starts at 100; trading days bound its window.
+    """
+    weights = valuations.where("market_cap > 0").select("Code", F.col("Date").alias("prev_date"), "market_cap")
+    counted = returns.where("ret is not null").join(weights, ["Code", "prev_date"])
+    listed = market_as_of(counted.select("Code", F.col("Date").alias("day"), F.col("prev_date").alias("Date"), "ret", "market_cap"),
+                          snaps, "Sector33CodeName", "sector")
+    scope = lambda name, sector: F.struct(F.lit(name).alias("scope"), sector.alias("sector"))
+    scopes = F.explode(F.array(scope("market", F.lit(None).cast("string")), scope("sector", F.col("sector"))))
+    days = (listed.select("day", "ret", "market_cap", scopes.alias("of")).where("of.scope = 'market' or of.sector is not null")
+            .groupBy("of.scope", "of.sector", F.col("day").alias("Date"))
+            .agg(F.count("*").alias("codes"), (F.sum(F.col("ret") * F.col("market_cap")) / F.sum("market_cap")).alias("ret")))
+    so_far = Window.partitionBy("scope", "sector").orderBy("Date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("level", 100 * F.product(1 + F.col("ret")).over(so_far))
+
+
+def factor_portfolios(bars: DataFrame, valuations: DataFrame, figure: str = "price_to_book", groups: int = 5) -> DataFrame:
+    """Returns over the next month of companies grouped by a valuation figure, smallest first.
+
+    A company's figure is its last one of the month, and its return runs between the last
+    closes of the two months.  The number of companies bounds a month's ranking.
+    """
+    month = F.trunc("Date", "month").alias("month")
+    chosen = (valuations.where(F.col("Code").isNotNull() & F.col(figure).isNotNull())
+              .groupBy("Code", month).agg(F.max_by(figure, "Date").alias("figure")))
+    in_month = Window.partitionBy("month")
+    rank = F.row_number().over(in_month.orderBy("figure", "Code"))
+    grouped = chosen.select("Code", "month", (1 + F.floor(groups * (rank - 1) / F.count("*").over(in_month))).cast("int").alias("group"))
+    closes = (bars.where("AdjustmentClose > 0 and Code is not null").groupBy("Code", month)
+              .agg(F.max_by("AdjustmentClose", "Date").alias("close")))
+    after = closes.select("Code", F.add_months("month", -1).alias("month"), F.col("close").alias("next_close"))
+    gain = F.col("next_close") / F.col("close") - 1
+    return (grouped.join(closes, ["Code", "month"], "left").join(after, ["Code", "month"], "left").groupBy("month", "group")
+            .agg(F.count("*").alias("companies"), F.count(gain).alias("priced"), F.avg(gain).alias("mean_return")))

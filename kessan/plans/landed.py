@@ -368,6 +368,26 @@ def earnings_reaction(spark: SparkSession, path: str) -> DataFrame:
     return valuation.earnings_reaction(q.quotes_latest(responses), datasets.statements_typed(responses))
 
 
+def results_surprise(spark: SparkSession, path: str) -> DataFrame:
+    """How far full-year results beat or missed the company's own last forecast."""
+    return st.results_surprise(datasets.statements_typed(_landing(spark, path).api_responses))
+
+
+def sector_indices(spark: SparkSession, path: str) -> DataFrame:
+    """Daily indices of the whole market and of every sector, weighted by market value."""
+    responses = _landing(spark, path).api_responses
+    bars = q.quotes_latest(responses)
+    return valuation.sector_indices(q.daily_returns(bars), valuation.daily_valuation(bars, datasets.statements_typed(responses)),
+                                    ls.snapshots(responses))
+
+
+def factor_portfolios(spark: SparkSession, path: str, figure: str = "price_to_book", groups: int = 5) -> DataFrame:
+    """Next-month returns of companies grouped by a valuation figure."""
+    responses = _landing(spark, path).api_responses
+    bars = q.quotes_latest(responses)
+    return valuation.factor_portfolios(bars, valuation.daily_valuation(bars, datasets.statements_typed(responses)), figure, groups)
+
+
 def forecast_revisions(spark: SparkSession, path: str) -> DataFrame:
     """Full-year forecast changes between successive disclosures."""
     return st.forecast_revisions(datasets.statements_typed(_landing(spark, path).api_responses))

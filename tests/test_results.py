@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from kessan.operators.announcements import current_announcements
 from kessan.operators.quality import refetch_plan
 from kessan.operators.schedule import announcement_reschedules
-from kessan.operators.statements import announcement_vs_disclosure, quarterly_results
-from kessan.operators.valuation import ISSUED, TREASURY, daily_valuation, earnings_reaction
+from kessan.operators.statements import announcement_vs_disclosure, quarterly_results, results_surprise
+from kessan.operators.valuation import ISSUED, TREASURY, daily_valuation, earnings_reaction, factor_portfolios, sector_indices
 from kessan.schemas import STATEMENT_DATE_FIELDS, STATEMENT_FIELDS, STATEMENT_NUMBER_FIELDS
 from kessan.sources.paged_json import page_chain_order
 from tests.helpers import T0, chain, responses
@@ -130,3 +130,39 @@ def test_refetch_plan_lists_failures_not_made_good(spark):
     found = refetch_plan(responses(spark, rows + rows[:3]))
     got = {r.dataset: (r.request_id, r.reason, r.failures, r.last_good_at is None, r.target.endswith("?code=X")) for r in found.collect()}
     assert got == {"daily_quotes": ("d", "status", 2, False, True), "statements": ("g", "status", 1, True, True)}
+
+
+def test_results_surprise(spark):
+    year = {"CurrentFiscalYearEndDate": day("2025-03-31")}
+    given = lambda on, **more: {**year, "DisclosedDate": day(on), "TypeOfCurrentPeriod": "FY", **more}
+    found = {r.DisclosureNumber: r for r in results_surprise(statements(
+        spark, given("2024-05-01", ForecastNetSales=100.0, ForecastProfit=-10.0, TypeOfDocument="EarnForecastRevision"),
+        given("2024-11-01", ForecastNetSales=120.0, ForecastOperatingProfit=0.0, TypeOfCurrentPeriod="2Q"),
+        given("2025-05-01", NetSales=90.0, OperatingProfit=5.0, Profit=-5.0, ForecastNetSales=1.0, DisclosedTime="15:00"),
+        given("2025-05-01", NetSales=150.0, DisclosedTime=None, LocalCode="20020"))).collect()}
+    assert sorted(found) == ["2", "3"]
+    assert tuple(found["2"])[4:] == (120.0, -0.25, 0.0, None, -10.0, 0.5)
+    assert tuple(found["3"])[4:] == (None,) * 6
+
+
+def test_sector_indices(spark):
+    returns = spark.createDataFrame([(c, day(d), day(p), r) for c, d, p, r in [
+        ("1", "2025-01-07", "2025-01-06", 0.1), ("2", "2025-01-07", "2025-01-06", -0.2), ("3", "2025-01-07", "2025-01-06", 0.5),
+        ("1", "2025-01-08", "2025-01-07", 0.2), ("2", "2025-01-08", "2025-01-07", None)]], "Code string, Date date, prev_date date, ret double")
+    values = spark.createDataFrame([(c, day(d), v) for c, d, v in [
+        ("1", "2025-01-06", 30.0), ("2", "2025-01-06", 10.0), ("3", "2025-01-06", None), ("1", "2025-01-07", 33.0), ("2", "2025-01-07", 8.0)]],
+        "Code string, Date date, market_cap double")
+    snaps = spark.createDataFrame([("1", day("2025-01-01"), "Tea"), ("1", day("2025-01-07"), "Rice"), ("2", day("2025-01-07"), "Tea")],
+                                  "Code string, snapshot_date date, Sector33CodeName string")
+    found = {(r.scope, r.sector, r.Date.day): (r.codes, round(r.ret, 9), round(r.level, 9)) for r in sector_indices(returns, values, snaps).collect()}
+    assert found == {("market", None, 7): (2, 0.025, 102.5), ("market", None, 8): (1, 0.2, 123.0),
+                     ("sector", "Tea", 7): (1, 0.1, 110.0), ("sector", "Rice", 8): (1, 0.2, 120.0)}
+
+
+def test_factor_portfolios(spark):
+    values = spark.createDataFrame([(str(i), day("2025-01-20"), float(i)) for i in range(1, 8)] + [("1", day("2025-01-10"), 99.0), (None, day("2025-01-20"), 1.0)],
+                                   "Code string, Date date, price_to_book double")
+    prices = bars(spark, ("1", "2025-01-30", 10.0, 1.0), ("1", "2025-02-03", 50.0, 1.0), ("1", "2025-02-20", 12.0, 1.0),
+                  ("1", "2025-02-21", 0.0, 1.0), ("2", "2025-01-30", 10.0, 1.0), ("2", "2025-02-20", 10.0, 1.0), ("3", "2025-03-03", 9.0, 1.0))
+    found = {r.group: (r.companies, r.priced, r.mean_return and round(r.mean_return, 9)) for r in factor_portfolios(prices, values, groups=3).collect()}
+    assert found == {1: (3, 2, 0.1), 2: (2, 0, None), 3: (2, 0, None)}
