@@ -3,9 +3,9 @@
 A batch of texts is reduced to its distinct words, which are joined to one
 string.  In its suffix array, the places where a piece occurs are a range that
 two binary searches find; this is done for the whole vocabulary at once.  Each
-place is an edge from the piece's start to its end.  Edges are sorted by their
-position in the word and relaxed in that order, for all words side by side,
-which leaves each word's cheapest sequence of pieces.
+place is an edge from the piece's start to its end.  Edges are sorted by the score
+of their piece, then by position, and relaxed in that order: an edge that spans just
+two pieces joins them.  That is how a vocabulary trained by merges splits a word.
 """
 
 from __future__ import annotations
@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from kessan.llm.tables import read_table, tokenizer_file
 
 SPACE = "▁"
-PIECE_COST, BYTE_COST = 1e6, 1e9
 CHUNK_CHARS = 1_000_000
 MOST_WORDS = 200_000
-WORD = re.compile(r" +(?= )| ?[^ ]+| ")
+WORD = re.compile(r" *[^ ]+| +")
 
 
 @dataclass(frozen=True)
@@ -47,11 +46,26 @@ class PieceModel:
         return ids, np.array([len(self.pieces[i]) for i in ids], np.int64), *padded.T.astype(np.uint64)
 
     @cached_property
-    def costs(self) -> np.ndarray:
-        """Fewer pieces are better; among as many, those with higher scores."""
-        costs = PIECE_COST - np.array(self.scores)
-        costs[list(self.byte_ids)] = BYTE_COST
-        return costs
+    def lengths(self) -> np.ndarray:
+        return np.array([len(piece) for piece in self.pieces])
+
+    @cached_property
+    def ranks(self) -> np.ndarray:
+        """The order in which pieces are merged: that of their scores."""
+        return np.unique(-np.array(self.scores), return_inverse=True)[1]
+
+    @cached_property
+    def eager(self) -> np.ndarray:
+        """Which pieces score no worse than their own parts, such as long runs of spaces.
+        They are merged as soon as two parts are there."""
+        ranks, ready, eager = self.ranks.tolist(), {}, np.zeros(len(self.pieces), bool)
+        for i in sorted(range(len(self.pieces)), key=lambda i: len(self.pieces[i])):
+            piece = self.pieces[i]
+            cuts = [at for at in range(1, len(piece)) if piece[at] & 0xC0 != 0x80]
+            parts = [max(ready[piece[:at]], ready[piece[at:]]) for at in cuts if piece[:at] in ready and piece[at:] in ready]
+            eager[i] = bool(parts) and min(parts) >= ranks[i]
+            ready[piece] = max(ranks[i], min(parts, default=len(ranks))) if cuts else -1
+        return eager
 
 
 def read_model(path: str) -> PieceModel:
@@ -118,38 +132,37 @@ def encode_words(words: list[str], model: PieceModel) -> tuple[np.ndarray, np.nd
     parts = [w.encode("utf-8", "replace") for w in words]
     text = b"\0".join(parts) + b"\0"
     ends = np.cumsum([len(p) + 1 for p in parts]) - 1
-    begins = np.concatenate([[0], ends[:-1] + 1])
-    offset = np.arange(len(text)) - np.repeat(begins, ends - begins + 1)
+    letters = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
+    stops = np.full(len(text) + 1, -1)  # where the piece that starts here stops, if one does
+    stops[letters] = np.append(letters[1:], len(text))
     starts, pieces = find_edges(text, model)
-    letters = np.setdiff1d(np.arange(len(text)), ends, assume_unique=True)
-    # Edges of one start meet only where a letter has a piece and a byte piece: the
-    # cheaper comes last, and so is the one that stays.
-    starts = np.concatenate([letters, starts])
-    pieces = np.concatenate([np.array(model.byte_ids)[np.frombuffer(text, np.uint8)[letters]], pieces])
-    order = np.argsort(offset[starts], kind="stable")
-    starts, pieces = starts[order], pieces[order]
-    stops = starts + np.array([len(p) for p in model.pieces])[pieces]
-    costs = model.costs[pieces]
-    best, via = np.full(len(text) + 1, np.inf), np.zeros(len(text) + 1, np.int64)
-    best[begins] = 0
-    steps = np.searchsorted(offset[starts], np.arange(offset.max() + 2))
-    for a, b in zip(steps[:-1], steps[1:]):
-        cost, stop = best[starts[a:b]] + costs[a:b], stops[a:b]
-        better = np.flatnonzero(cost < best[stop])
-        best[stop[better]], via[stop[better]] = cost[better], a + better
-    at, back = ends.copy(), []
-    open_words = np.flatnonzero(at > begins)
-    while len(open_words):
-        edge = via[at[open_words]]
-        back.append((open_words, pieces[edge]))
-        at[open_words] = starts[edge]
-        open_words = open_words[at[open_words] > begins[open_words]]
-    counts = np.bincount(np.concatenate([w for w, _ in back]) if back else [], minlength=len(words)).astype(np.int64)
-    bounds = np.concatenate([[0], np.cumsum(counts)])
-    ids = np.empty(bounds[-1], np.int32)
-    for step, (which, piece) in enumerate(back):
-        ids[bounds[which + 1] - 1 - step] = piece
-    return ids, bounds
+    reach = starts + model.lengths[pieces]
+    whole_letter = reach == stops[starts]
+    chosen = np.full(len(text), -1)
+    chosen[starts[whole_letter]] = pieces[whole_letter]
+    starts, pieces, reach = (x[~whole_letter] for x in (starts, pieces, reach))
+    order = np.argsort(model.ranks[pieces] * len(text) + starts)
+    stop, merged, origin = stops.tolist(), [], dict(zip(stops[letters].tolist(), letters.tolist()))
+    eager = np.flatnonzero(model.eager[pieces])
+    at_once = {(s, e): (rank, s, i) for s, e, rank, i in zip(*(x[eager].tolist() for x in (starts, reach, model.ranks[pieces])), eager.tolist())}
+    for edge, start, end in zip(order.tolist(), starts[order].tolist(), reach[order].tolist()):
+        middle = stop[start]
+        while 0 < middle < end and stop[middle] == end:
+            stop[start], stop[middle], origin[end] = end, -1, start
+            merged.append(edge)
+            following = [at_once[span] for span in ((start, stop[end]), (origin.get(start), end)) if span in at_once] if at_once else None
+            if not following:
+                break
+            _, start, edge = min(following)
+            middle, end = stop[start], int(reach[edge])
+    chosen[starts[merged]] = pieces[merged]  # the last merge at a start made its piece
+    stops = np.array(stop)
+    begun = np.flatnonzero(stops[:-1] >= 0)
+    spelled = np.repeat(chosen[begun] < 0, stops[begun] - begun)  # letters that the vocabulary lacks
+    ids = np.where(spelled, np.array(model.byte_ids)[np.frombuffer(text, np.uint8)], chosen)
+    given = spelled | (stops[:-1] >= 0)
+    given[ends] = False
+    return ids[given].astype(np.int32), np.concatenate([[0], np.cumsum(given)[ends]])
 
 
 class WordEncoder:
