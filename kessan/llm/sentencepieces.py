@@ -24,7 +24,8 @@ from kessan.llm.tables import read_table, tokenizer_file
 
 SPACE = "▁"
 CHUNK_CHARS = 1_000_000
-MOST_WORDS = 200_000
+MOST_WORDS = 500_000
+COMMON = 1000  # pieces so frequent that all their places are worth merging together
 WORD = re.compile(r" *[^ ]+| +")
 
 
@@ -127,6 +128,28 @@ def find_edges(text: bytes, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
     return starts[found >= 0], found[found >= 0]
 
 
+def merge_common(starts: np.ndarray, pieces: np.ndarray, reach: np.ndarray, ranks: np.ndarray, stops: np.ndarray,
+                 chosen: np.ndarray, below: int) -> int:
+    """Relax the edges of the pieces ranked ``below`` some number, all places of a piece at
+    once, and return how many edges these are.  Changes ``stops`` and ``chosen``."""
+    bounds = np.searchsorted(ranks, np.arange(below + 1))
+    for first, last in zip(bounds[:-1], bounds[1:]):
+        start, end = starts[first:last], reach[first:last]
+        middle = stops[start]
+        fits = (middle > 0) & (middle < end) & (stops[middle] == end)
+        start, middle, end = start[fits], middle[fits], end[fits]
+        if (start[1:] < end[:-1]).any():  # as in "aaa": the first place goes first
+            apart, free = [], 0
+            for i, (s, e) in enumerate(zip(start.tolist(), end.tolist())):
+                if s >= free:
+                    apart.append(i)
+                    free = e
+            start, middle, end = start[apart], middle[apart], end[apart]
+        stops[start], stops[middle] = end, -1
+        chosen[start] = pieces[first:last][:1]
+    return bounds[-1]
+
+
 def encode_words(words: list[str], model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all words one after the other, and where each word's begin."""
     parts = [w.encode("utf-8", "replace") for w in words]
@@ -141,16 +164,25 @@ def encode_words(words: list[str], model: PieceModel) -> tuple[np.ndarray, np.nd
     chosen = np.full(len(text), -1)
     chosen[starts[whole_letter]] = pieces[whole_letter]
     starts, pieces, reach = (x[~whole_letter] for x in (starts, pieces, reach))
-    order = np.argsort(model.ranks[pieces] * len(text) + starts)
-    stop, merged, origin = stops.tolist(), [], dict(zip(stops[letters].tolist(), letters.tolist()))
+    ranks = model.ranks[pieces]
+    order = np.argsort(ranks * len(text) + starts)
+    starts, pieces, reach, ranks = starts[order], pieces[order], reach[order], ranks[order]
+    open_from = merge_common(starts, pieces, reach, ranks, stops, chosen, min(COMMON, model.ranks[model.eager].min(initial=COMMON)))
+    starts, pieces, reach, ranks = (x[open_from:] for x in (starts, pieces, reach, ranks))
     eager = np.flatnonzero(model.eager[pieces])
-    at_once = {(s, e): (rank, s, i) for s, e, rank, i in zip(*(x[eager].tolist() for x in (starts, reach, model.ranks[pieces])), eager.tolist())}
-    for edge, start, end in zip(order.tolist(), starts[order].tolist(), reach[order].tolist()):
+    at_once = {(s, e): (rank, s, i) for s, e, rank, i in zip(*(x[eager].tolist() for x in (starts, reach, ranks)), eager.tolist())}
+    begun = np.flatnonzero(stops[:-1] >= 0)
+    origin = dict(zip(stops[begun].tolist(), begun.tolist())) if at_once else {}
+    stop, merged = stops.tolist(), []
+    for edge, (start, end) in enumerate(zip(starts.tolist(), reach.tolist())):
         middle = stop[start]
         while 0 < middle < end and stop[middle] == end:
-            stop[start], stop[middle], origin[end] = end, -1, start
+            stop[start], stop[middle] = end, -1
             merged.append(edge)
-            following = [at_once[span] for span in ((start, stop[end]), (origin.get(start), end)) if span in at_once] if at_once else None
+            if not at_once:
+                break
+            origin[end] = start
+            following = [at_once[span] for span in ((start, stop[end]), (origin.get(start), end)) if span in at_once]
             if not following:
                 break
             _, start, edge = min(following)
