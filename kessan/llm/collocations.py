@@ -31,6 +31,7 @@ CHUNK_BYTES = 4 << 20
 RANKED = 4096
 TILE = 128
 FILTER_BITS = 25
+PARTS = 64
 BUILDER = np.uint64(0xD6E8FEB86659FD93)
 
 WORD_GAP, PIECE_END = 1, 2
@@ -212,10 +213,13 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, insid
     longer = candidates.select("lang", inner.alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
     own = (candidates.join(longer, ["lang", "phrase"], "left")
            .where(F.coalesce(100 * F.col("longer") < inside_percent * F.col("n"), F.lit(True))))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    return (scored(own, counts).withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
-            .join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+    # the best of each part come first, so that no task sorts all candidates of a language
+    ranked = scored(own, counts).withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        best = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
+    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
