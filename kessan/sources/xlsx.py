@@ -37,12 +37,12 @@ def _q(tag: str) -> str:
 
 def is_date_format(code: str) -> bool:
     """Whether a custom number format shows a date: outside quoted text, escapes
-    and bracketed sections it has a day or year token, or an ``m`` that is a month.
+    and bracketed sections it has a day, year or era token, or an ``m`` that is a month.
     Next to hours or seconds, ``m`` stands for minutes."""
     elapsed = re.sub(r"\[[hms]+\]", "h", (code or "").lower())
     stripped = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]|am/pm|a/p', "", elapsed)
     minutes = r"(?<=h)([^a-z]*)m{1,2}(?!m)|(?<!m)m{1,2}(?=[^a-z]*s)"
-    return bool(re.search(r"[dym]", re.sub(minutes, "", stripped))) and "general" not in stripped
+    return bool(re.search(r"[dymg]", re.sub(minutes, "", stripped))) and "general" not in stripped
 
 
 def _text_of(node) -> str:

@@ -1,4 +1,7 @@
-"""Merge priority, announcement events, closures and the date fallback."""
+"""Merge priority, announcement events, closures and the date fallback.
+
+All companies and dates are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -18,11 +21,11 @@ RUN = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 def api_rows():
     records = [
-        {"Date": "2025-08-14", "Code": "13010", "CompanyName": "極洋", "FiscalYear": "3月31日",
-         "FiscalQuarter": "第１四半期", "SectorName": "水産"},
-        {"Date": "", "AnnouncementDate": "2025-08-15", "Code": "55920", "CompanyName": None,
+        {"Date": "2025-07-24", "Code": "20480", "CompanyName": "みなと架空水産", "FiscalYear": "6月30日",
+         "FiscalQuarter": "第１四半期", "SectorName": "食品"},
+        {"Date": "", "AnnouncementDate": "2025-07-25", "Code": "77310", "CompanyName": None,
          "FiscalQuarter": None, "FiscalYear": ""},
-        {"Date": "", "AnnouncementDate": "2025-08-20", "Code": "55920", "CompanyName": "later row"},
+        {"Date": "", "AnnouncementDate": "2025-07-29", "Code": "77310", "CompanyName": "later row"},
         {"Date": "2025-02-30", "Code": "99990", "CompanyName": "bad"},
         {"Date": "2025-9-1", "Code": "1,2;3", "CompanyName": "a\\b"},
     ]
@@ -31,9 +34,9 @@ def api_rows():
 
 def sheet_frame(spark):
     return spark.createDataFrame(
-        [("13010", "sheet copy", "2025-08-14", "2025-08-14", "", "", "2026", "w1", 6),
-         ("1301", "極洋", "2025-08-14", "2025-08-14", "", "第１四半期", "2026", "w1", 7),
-         ("1301", "second book", "2025-08-14", "2025-08-14", "", "", "2026", "w2", 6)],
+        [("20480", "sheet copy", "2025-07-24", "2025-07-24", "", "", "2026", "w1", 6),
+         ("2048", "みなと架空水産", "2025-07-24", "2025-07-24", "", "第１四半期", "2026", "w1", 7),
+         ("2048", "second book", "2025-07-24", "2025-07-24", "", "", "2026", "w2", 6)],
         "Code string, CompanyName string, Date string, AnnouncementDate string, FiscalYearEnd string, "
         "FiscalQuarter string, FiscalYear string, input_id string, row_no bigint")
 
@@ -47,19 +50,19 @@ def merged(spark, monkeypatch):
 
 def test_api_wins_and_codes_compare_as_text(spark, monkeypatch):
     rows = {(r.Code, r.Date): r for r in merged(spark, monkeypatch).collect()}
-    assert rows[("13010", "2025-08-14")].source == "api"
-    assert rows[("1301", "2025-08-14")].CompanyName == "極洋"
+    assert rows[("20480", "2025-07-24")].source == "api"
+    assert rows[("2048", "2025-07-24")].CompanyName == "みなと架空水産"
     # Rows with an empty Date share one key; the first in order wins.
-    assert rows[("55920", "")].AnnouncementDate == "2025-08-15"
+    assert rows[("77310", "")].AnnouncementDate == "2025-07-25"
     assert len(rows) == 5
 
 
 def test_events_fall_back_and_skip_bad_dates(spark, monkeypatch):
     events = {r.uid: r for r in ann.announcement_events(merged(spark, monkeypatch), ts_literal(RUN)).collect()}
     assert "99990-announcement-2025-02-30" not in events
-    assert events["55920-announcement-2025-08-15"].summary == "[決算]  (55920)"
-    assert events["13010-announcement-2025-08-14"].summary == "[決算] 極洋 (13010) 第１四半期 3月31日"
-    assert events["1301-announcement-2025-08-14"].summary == "[決算] 極洋 (1301) 第１四半期 2026"
+    assert events["77310-announcement-2025-07-25"].summary == "[決算]  (77310)"
+    assert events["20480-announcement-2025-07-24"].summary == "[決算] みなと架空水産 (20480) 第１四半期 6月30日"
+    assert events["2048-announcement-2025-07-24"].summary == "[決算] みなと架空水産 (2048) 第１四半期 2026"
     assert events["1,2;3-announcement-2025-9-1"].event_date == dt.date(2025, 9, 1)
     rejected = ann.rejected_announcement_dates(merged(spark, monkeypatch)).collect()
     assert [(r.code, r.date_text) for r in rejected] == [("99990", "2025-02-30")]
@@ -72,7 +75,7 @@ def calendar_rows():
             {"Date": "2024-01-04"},
             {"Date": "2024-01-04", "HolidayDivision": 0},
             {"Date": "2024-01-05", "HolidayDivision": 2, "IsTradingDay": True},
-            {"Date": "invalid-date", "HolidayDivision": 0, "IsTradingDay": False}]
+            {"Date": "some day", "HolidayDivision": 0, "IsTradingDay": False}]
     return responses_rows(days)
 
 
@@ -89,7 +92,7 @@ def test_closure_rule_and_division(spark):
     assert days["2024-01-01"] == (False, "2024-01-02")
     assert days["2024-01-04"] == (False, "2024-01-05")
     rejected = cal.rejected_closure_dates(r).collect()
-    assert [x.date_text for x in rejected] == ["invalid-date"]
+    assert [x.date_text for x in rejected] == ["some day"]
 
 
 def test_fallback_window(spark):

@@ -20,7 +20,7 @@ def one_column(spark, values, expr, schema="v string"):
 
 
 def test_parse_ymd_accepts_real_dates_only(spark):
-    got = one_column(spark, ["2025-08-05", "2025-8-5", "2025-02-30", "TBD", "未定", "2025/08/14",
+    got = one_column(spark, ["2025-08-05", "2025-8-5", "2025-02-30", "TBD", "未定", "2025/07/24",
                              "2025-001-05", " 2025-01-05", "", None], parse_ymd)
     assert got == [dt.date(2025, 8, 5), dt.date(2025, 8, 5), None, None, None, None, None, None,
                    None, None]
@@ -37,15 +37,15 @@ def test_to_integer_needs_an_integer(spark):
 
 def test_sheet_code_pads_numbers_and_strips_text(spark):
     df = spark.createDataFrame(
-        [("number", "25"), ("number", "1301.0"), ("number", "13010"), ("text", " 130A "),
-         ("text", "25"), ("text", "　1301\t")], "kind string, value string")
+        [("number", "25"), ("number", "2048.0"), ("number", "20480"), ("text", " 130A "),
+         ("text", "25"), ("text", "　2048\t")], "kind string, value string")
     got = [r[0] for r in df.select(sheet_code(F.col("kind"), F.col("value"))).collect()]
-    assert got == ["0025", "1301", "13010", "130A", "25", "1301"]
+    assert got == ["0025", "2048", "20480", "130A", "25", "2048"]
 
 
 def test_watch_code_normalises(spark):
-    got = one_column(spark, [" 1301 ", "9wj1", "13010", "  ", None, "366A0"], watch_code)
-    assert got == ["13010", "9WJ10", "13010", None, None, "366A0"]
+    got = one_column(spark, [" 2048 ", "9wj1", "20480", "  ", None, "481B0"], watch_code)
+    assert got == ["20480", "9WJ10", "20480", None, None, "481B0"]
 
 
 def test_clean_text_strips_unicode_space(spark):
@@ -65,14 +65,14 @@ def test_resolve_url_branches(spark):
 
 def test_extract_period_cases(spark):
     df = spark.createDataFrame([
-        ("Your subscription covers the following dates: 2023-09-10 ~ 2025-09-10",),
-        ("Subscription period: 2024-01-01~2024-12-31",),
-        ("Some other error message",),
+        ("Data can be read from 2022-04-04 ~ 2024-04-03 with this plan.",),
+        ("allowed=2021-07-01~2021-09-30;",),
+        ("The service is closed for maintenance.",),
         ("wide tilde 2024-01-01 〜 2024-12-31",),
         ("ideographic space 2024-01-01　~　2024-12-31",),
         ("two: 2024-01-01 ~ 2024-02-01 and 2025-01-01 ~ 2025-02-01",),
         (None,)], "m string")
     got = [tuple(r[0]) for r in df.select(extract_period(F.col("m"))).collect()]
-    assert got == [("2023-09-10", "2025-09-10"), ("2024-01-01", "2024-12-31"), (None, None),
+    assert got == [("2022-04-04", "2024-04-03"), ("2021-07-01", "2021-09-30"), (None, None),
                    (None, None), ("2024-01-01", "2024-12-31"), ("2024-01-01", "2024-02-01"),
                    (None, None)]

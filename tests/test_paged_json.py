@@ -116,7 +116,7 @@ def test_cycle_is_unreachable(spark):
 def test_typed_quotes_and_calendar(spark):
     rec = {"Date": "2025-1-6", "Code": "13010", "Open": "3600", "Close": "-", "High": 3615.5,
            "AdjustmentFactor": 1}
-    rows = chain("q", "daily_quotes", "daily_quotes", [[rec, {"Date": "2025-02-30", "Code": "X"}]])
+    rows = chain("q", "daily_quotes", "daily_quotes", [[rec, {"Date": "2024-06-31", "Code": "X"}]])
     q = scan_daily_quotes(responses(spark, rows)).orderBy("item_no").collect()
     assert (q[0].Code, q[0].Open, q[0].Close, q[0].High, q[0].Volume, str(q[0].Date)) == (
         "13010", 3600.0, None, 3615.5, None, "2025-01-06")
@@ -124,7 +124,7 @@ def test_typed_quotes_and_calendar(spark):
     days = [{"Date": "2024-01-01", "HolidayDivision": "0", "IsTradingDay": False},
             {"Date": "2024-01-02", "HolidayDivision": 1, "IsTradingDay": True},
             {"Date": "2024-01-03", "HolidayDivision": 0, "IsTradingDay": "true"},
-            {"Date": "invalid-date"}]
+            {"Date": "some day"}]
     md = scan_market_days(responses(spark, chain("m", "market_days", "market_days", [days]))).orderBy("item_no").collect()
     assert [(r.HolidayDivision, r.IsTradingDay) for r in md] == [("0", False), ("1", True), ("0", None), (None, None)]
 

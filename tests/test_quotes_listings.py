@@ -100,3 +100,12 @@ def test_market_as_of_a_bar(spark):
         "Code string, Date date, TurnoverValue double")
     got = sorted((r.Date.isoformat(), r.market) for r in ls.market_as_of(bars, snaps).collect())
     assert got == [("2024-12-31", None), ("2025-02-15", "プライム"), ("2025-03-01", "グロース")]
+
+
+def test_null_codes_match_each_other(spark):
+    day = dt.date
+    bars = spark.createDataFrame([(None, day(2025, 1, 6)), (None, day(2025, 1, 8)), ("1", day(2025, 1, 6))], "Code string, Date date")
+    days = spark.createDataFrame([(day(2025, 1, d), True) for d in (6, 7, 8)], "day date, is_open boolean")
+    assert [tuple(r) for r in q.missing_quote_days(bars, days).collect()] == [(None, day(2025, 1, 7))]
+    snaps = spark.createDataFrame([(c, day(2025, m, 1)) for c, m in [(None, 1), (None, 2), ("1", 1), ("2", 2)]], "Code string, snapshot_date date")
+    assert sorted((r.Code, r.change) for r in ls.new_and_delisted_codes(snaps).collect()) == [("1", "delisted"), ("2", "listed")]

@@ -7,6 +7,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from kessan.sources.xlsx import is_date_format
 from kessan.sources.workbooks import decode_workbooks, scan_workbooks, sheet_rows, workbook_failures
 from kessan.sources.xlsx import WorkbookError, read_first_sheet
 
@@ -91,3 +92,9 @@ def test_sheet_rows_and_failures(spark):
     ]
     markers = decode_workbooks(df).filter(F.col("row_no").isNull()).count()
     assert markers == 2
+
+
+def test_times_are_no_dates():
+    dates = ["yyyy/m/d h:mm", 'm"月"d"日"', "mmm-yy", "mmmm", 'ggge"年"', "[$-411]ge.m.d"]
+    others = ["h:mm", "mm:ss.0", "[h]:mm:ss", "[mm]:ss", "h:mm AM/PM", 'hh"時"mm"分"', "0.00", "General", None]
+    assert [is_date_format(code) for code in dates + others] == [True] * len(dates) + [False] * len(others)
