@@ -6,10 +6,11 @@ order therefore does not matter, equal multisets of paragraphs have equal
 fingerprints, and inserting or deleting a paragraph adds or subtracts its
 fingerprint.
 
-Four lanes of 32 bits hash whole paragraphs and tell texts apart.  For the other
-lanes a paragraph is cut into phrases at places its own letters choose.  They
-count, for 66 bits of the phrase hash, how often the bit is set; from these counts
-the cosine of two phrase multisets can be estimated with a standard error of about 0.12.
+Four lanes of 32 bits hash whole paragraphs and tell texts apart.  The other lanes
+hash a paragraph's phrases: each word with the next one or, in scripts written
+without spaces, each character with the next.  They count, for the 64 bits of the
+phrase hash, how often the bit is set; from these counts the cosine of two phrase
+multisets can be estimated with a standard error of about 0.12.
 """
 
 from __future__ import annotations
@@ -22,26 +23,24 @@ from pyspark.sql import functions as F
 from kessan.sources.memo import materialize
 
 PARAGRAPH_END = r"\n+"
-#: Within a paragraph, a phrase ends at a space after one of about half of all letters.
-PHRASE_END = r"(?<=[acegikmoqsuwy.!?]) +"
+#: Scripts written without spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: Begins at every word and every character of an unspaced script; phrases overlap.
+PHRASE = rf"(?=((?<![^\s{UNSPACED}])[^\s{UNSPACED}]+(?:\s+[^\s{UNSPACED}]+)?|[{UNSPACED}]{{1,2}}))"
 EXACT = 4
-FIELD_BITS = 21
-COUNTERS = 22
-FIELD = (1 << FIELD_BITS) - 1
-ONE_BIT_EACH = 1 | 1 << FIELD_BITS | 1 << 2 * FIELD_BITS
+COUNTERS = 32
 LOW_32 = (1 << 32) - 1
 
 
 def _lane_sums(phrase: Column, paragraph: Column) -> Column:
     """The lanes of a group of phrases: sums over their vectors, phrases last.
     ``paragraph`` holds two hashes of a paragraph at its first phrase, else null."""
-    first, second = F.xxhash64(phrase), F.xxhash64(phrase, F.lit(1))
+    bits = F.xxhash64(phrase)
     whole = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
     total = lambda value: F.coalesce(F.sum(F.when(phrase.isNotNull(), value)), F.lit(0)).cast("long")
     exact = [half for value in (paragraph["first"], paragraph["second"])
              for half in (value.bitwiseAND(F.lit(LOW_32)), F.shiftrightunsigned(value, 32))]
-    counters = [F.shiftrightunsigned(first if i < 21 else second, i % 21).bitwiseAND(F.lit(ONE_BIT_EACH))
-                for i in range(COUNTERS)]
+    counters = [F.shiftrightunsigned(bits, i).bitwiseAND(F.lit(1 | 1 << 32)) for i in range(COUNTERS)]
     return F.array(*(whole(v).bitwiseAND(F.lit(LOW_32)) for v in exact), *map(total, counters), total(F.lit(1)))
 
 
@@ -50,8 +49,7 @@ def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
 
     ``texts`` maps the name of a text column to that of its fingerprint; a null
     text counts as empty.  Exact lanes are sums modulo 2**32; a counter lane
-    packs three counts modulo 2**21, so likeness is only meaningful up to two
-    million phrases per text.
+    packs two counts of 32 bits, more than the longest possible text needs.
 
     Phrases are summed where their row is read, so one row per text and task is
     shuffled.  The row number only keeps equal rows apart.
@@ -64,9 +62,8 @@ def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
                .select("row_number", *keys, "each.lanes_of", F.explode(F.split("each.text", PARAGRAPH_END)).alias("paragraph"))
                .select("row_number", *keys, "lanes_of", F.when(F.col("paragraph") != "", F.struct(
                    F.xxhash64("paragraph").alias("first"), F.xxhash64("paragraph", F.lit(1)).alias("second"))).alias("hashes"),
-                       F.posexplode(F.split("paragraph", PHRASE_END)).alias("place", "phrase"))
-               .withColumn("phrase", F.nullif("phrase", F.lit("")))
-               .withColumn("hashes", F.when(F.col("place") == 0, F.col("hashes"))))
+                       F.posexplode_outer(F.regexp_extract_all("paragraph", F.lit(PHRASE), F.lit(1))).alias("place", "phrase"))
+               .withColumn("hashes", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("hashes"))))
     lanes = phrases.groupBy("row_number", *keys, "lanes_of").agg(_lane_sums(F.col("phrase"), F.col("hashes")).alias("lanes"))
     return (lanes.groupBy("row_number", *keys)
             .agg(*(F.max(F.when(F.col("lanes_of") == name, F.col("lanes"))).alias(name) for name in texts.values()))
@@ -88,7 +85,7 @@ def _leanings(lanes: Column) -> Column:
     """For each hash bit, phrases that have it set less phrases that don't."""
     phrases = F.element_at(lanes, -1)
     counts = F.flatten(F.transform(F.slice(lanes, EXACT + 1, COUNTERS), lambda x: F.array(
-        *(F.shiftrightunsigned(x, FIELD_BITS * k).bitwiseAND(F.lit(FIELD)) for k in range(3)))))
+        x.bitwiseAND(F.lit(LOW_32)), F.shiftrightunsigned(x, 32))))
     return F.transform(counts, lambda c: (2 * c - phrases).cast("double"))
 
 
