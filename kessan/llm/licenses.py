@@ -53,6 +53,10 @@ NAMES = {
     "MPL-1.1": ["Mozilla Public License 1.1", "Mozilla Public License, Version 1.1", "MPL 1.1"],
     "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License v2.0", "MPL 2.0", "MPL v2.0", "MPLv2"],
     "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons CC0", "Creative Commons Zero", "Creative Commons CC0 1.0 Universal"],
+    "Unlicense": ["Unlicense"],
+    **{f"{short}-{version}": [f"{name}{between}{version}" for name in names for between in (" ", " v", " v. ", ", Version ", " - v ")]
+       for short, names, version in (("BSL", ["Boost Software License", "Boost"], "1.0"), ("EPL", ["Eclipse Public License", "EPL"], "1.0"),
+                                     ("EPL", ["Eclipse Public License", "EPL"], "2.0"))},
     **{f"CC-{short.replace(' ', '-')}-{version}": [
         f"{name} {version}{place}" for name in (f"CC {short}", f"Creative Commons {short}", f"Creative Commons {full}")
         for place in ("", " International", " Unported")] + [f"Creative Commons {full} {version} International License ({short} {version})"]
@@ -84,6 +88,12 @@ RULES = [
       for both in ("and/or", "and")),
     ("Apache-2.0", "header", "Licensed under the Apache License, Version 2.0 (the \"License\"); "
                              "you may not use this file except in compliance with the License."),
+    ("Apache-2.0", "header", "The ASF licenses this file to you under the Apache License, Version 2.0 (the \"License\"); "
+                             "you may not use this file except in compliance with the License."),
+    ("Unlicense", "text", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "text", "Boost Software License - Version 1.0 - August 17th, 2003\n"),
+    ("EPL-1.0", "text", "Eclipse Public License - v 1.0\n"),
+    ("EPL-2.0", "text", "Eclipse Public License - v 2.0\n"),
     ("MIT", "text", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                     "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
                     "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
@@ -100,9 +110,14 @@ LINE_OR_SENTENCE_END = rf"\n|{SENTENCE_END}"
 
 
 #: What comes before "under" in a notice, and what else may stand around the license's name.
-NOTICE_LEAD = (r"^(?!(?:no|not|none|nothing|neither) )(?:(?:\S+ ){1,8}?(?:is|are) )?(?:(?:now|also|hereby|made|free software|open source|and) )*"
+NOTICE_LEAD = (r"^(?!(?:no|not|none|nothing|neither) )(?:.*? (?:is|are) )?(?:(?:now|also|hereby|made|free software|open source|and) )*"
                r"(?:licensed|licenced|released|distributed|published|provided|available|shared) under (?:the terms (?:and conditions )?of )?(?:the |an? )?")
-NOTICE_TAIL = r"(?: licen[sc]e)?(?: see .*)?$"
+NOTICE_TAIL = r"(?: licen[sc]e)?(?: (?:see|which is available|which accompanies) .*)?$"
+#: What stands around and between the licenses of a notice that names several.
+CHOICE = r"^either (?:of )?(?:the )?| at your option$"
+BETWEEN = r" (?:or|and) (?!later|any|at|revised)(?:the )?"
+#: A line that gives the license as a field, as package descriptions do.
+FIELD = r"(?im)^[ \t#*/;\"'-]*licen[sc]e[\"']?[ \t]*:[ \t]*([^\n]+)$"
 SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\)*"
 SPDX = rf"(?i:SPDX-License-Identifier):[ \t]*({SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_ID})*)"
 
@@ -131,13 +146,28 @@ def _normal(sentence: Column) -> Column:
         words, "^neither the name of .+? nor the names of (?:its|their|any) ", "neither the name of the holder nor the names of its ")).otherwise(words)
 
 
+def _lookup(marks: dict[str, str]) -> Column:
+    return F.create_map(*(F.lit(x) for pair in marks.items() for x in pair))
+
+
+def notice_marks(names: Column) -> Column:
+    """Marks of the licenses that normalised words name, one or several."""
+    each = F.split(F.regexp_replace(F.regexp_replace(names, NOTICE_TAIL, ""), CHOICE, ""), BETWEEN)
+    return F.array_join(F.transform(each, lambda name: F.try_element_at(_lookup(NOTICES), F.regexp_replace(name, NOTICE_TAIL, ""))), "")
+
+
 def sentence_marks(text: Column, sentence_end: str) -> Column:
     """Marks of the known sentences and notices of a text, in order."""
-    known, notices = (F.create_map(*(F.lit(x) for pair in marks.items() for x in pair)) for marks in (MARKS, NOTICES))
-    named = lambda s: F.regexp_replace(F.regexp_replace(s, NOTICE_LEAD, ""), NOTICE_TAIL, "")
+    known = _lookup(MARKS)
+    named = lambda s: notice_marks(F.regexp_replace(s, NOTICE_LEAD, ""))
     sentences = F.transform(F.split(F.lower(text), sentence_end), _normal)
     return F.array_join(F.transform(sentences, lambda s: F.coalesce(
-        F.try_element_at(known, s), F.when(s.contains("under ") & s.rlike(NOTICE_LEAD), F.try_element_at(notices, named(s))))), "")
+        F.try_element_at(known, s), F.when(s.contains("under ") & s.rlike(NOTICE_LEAD), named(s)))), "")
+
+
+def field_marks(text: Column) -> Column:
+    """Marks of the licenses that lines like "License: MIT" give."""
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(FIELD), F.lit(1)), lambda s: notice_marks(_normal(F.lower(s)))), "")
 
 
 def spdx_licenses(text: Column) -> Column:
@@ -158,7 +188,8 @@ def license_matches(text: str | Column) -> Column:
         F.lit(run), F.struct(F.lit(name).alias("license"), F.lit(kind).alias("evidence")))))
     longest_first = F.lit("|".join(sorted(RUNS, key=len, reverse=True)))
     runs = F.flatten(F.array(*(F.regexp_extract_all(sentence_marks(text, end), longest_first, F.lit(0))
-                               for end in (SENTENCE_END, LINE_OR_SENTENCE_END))))
+                               for end in (SENTENCE_END, LINE_OR_SENTENCE_END)),
+                             F.regexp_extract_all(field_marks(text), longest_first, F.lit(0))))
     spdx = F.transform(spdx_licenses(text), lambda name: F.struct(name.alias("license"), F.lit("spdx").alias("evidence")))
     return F.array_distinct(F.concat(F.transform(runs, lambda run: F.element_at(proofs, run)), spdx))
 
