@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kessan.llm.tables import read_table
+from kessan.llm.tables import join_groups, read_table
 from kessan.sources.memo import materialize
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -33,32 +33,40 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long")
 
 
+def _in_order(sources: DataFrame) -> DataFrame:
+    """``sources`` with their ``number`` in code-point order, null last, from 0.
+
+    They are sorted over all tasks; one row per task then tells how many come before.
+    """
+    row = F.monotonically_increasing_id()  # the task in the bits from 33 on, the place in its rows below
+    ordered = materialize(sources.orderBy(F.col("source").asc_nulls_last())
+                          .withColumn("task", F.shiftright(row, 33)).withColumn("place", row.bitwiseAND(F.lit((1 << 33) - 1))))
+    before = (ordered.groupBy("task").agg(F.count("*").alias("rows"))
+              .withColumn("before", F.sum("rows").over(Window.orderBy("task")) - F.col("rows")).drop("rows"))
+    return ordered.join(F.broadcast(before), "task").withColumn("number", F.col("before") + F.col("place")).drop("task", "place", "before")
+
+
 def source_targets(sizes: DataFrame, most: float = MOST_COPIES) -> DataFrame:
     """``source, source_size, target`` from rows of ``source`` and ``size``.
 
     Sources in code-point order, null last, weigh 1, 2, 3, repeating.  They
     share the words of all sources by weight, but none gets more than ``most``
     times its own; what is left over goes to the others by weight.  So there
-    is one level of words per weight at which all targets add up.  It is found
-    by filling sources in the order in which they reach their limit; the
-    unpartitioned windows see one row per source.
+    is one level of words per weight at which all targets add up.  It rises
+    from an even share, as sources reach their limit, until no other one does.
     """
-    order = Window.orderBy(F.col("source").asc_nulls_last())
-    filling = Window.orderBy("full_at", "weight", F.col("source").asc_nulls_last())
-    weighed = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-               .withColumn("weight", (F.row_number().over(order) - 1) % 3 + 1)
-               .withColumn("full_at", most * F.col("source_size") / F.col("weight")))
-    everything = Window.partitionBy()
-    level = ((F.sum("source_size").over(everything)
-              - F.sum(most * F.col("source_size")).over(filling) + most * F.col("source_size"))
-             / (F.sum("weight").over(everything) - F.sum("weight").over(filling) + F.col("weight")))
-    levels = weighed.withColumn("level", level)
-    open_level = F.min(F.when(F.col("full_at") > F.col("level"), F.struct("full_at", "level"))).over(everything)
-    return levels.select(
-        "source", "source_size",
-        F.least(most * F.col("source_size"),
-                F.coalesce(open_level["level"] * F.col("weight"), most * F.col("source_size")))
-        .cast("double").alias("target"))
+    sources = materialize(_in_order(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+                          .withColumn("weight", F.col("number") % 3 + 1).drop("number"))
+    limit = most * F.col("source_size")
+    level, full = 0.0, None
+    while True:
+        is_full = limit <= F.lit(level) * F.col("weight")
+        now = sources.agg(F.count(F.when(is_full, 1)).alias("full"), F.sum("source_size").alias("words"),
+                          F.sum(F.when(is_full, limit)).alias("given"), F.sum(F.when(~is_full, F.col("weight"))).alias("open")).first()
+        if now.full == full or not now.open:
+            break
+        full, level = now.full, max(level, ((now.words or 0) - (now.given or 0)) / now.open)
+    return sources.select("source", "source_size", F.least(limit, F.lit(level) * F.col("weight")).cast("double").alias("target"))
 
 
 def _settle_long(sizes: np.ndarray, settled: np.ndarray, draws: np.ndarray) -> None:
@@ -125,7 +133,10 @@ def mix_copies(sized: DataFrame, most: float = MOST_COPIES) -> DataFrame:
     targets = source_targets(sized, most)
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     bits = max(0, int(np.ceil(np.log2(max(sized.count(), 1) / BUCKET_ROWS))))
-    level = (sized.withColumnRenamed("source", "of").join(F.broadcast(targets), F.col("of").eqNullSafe(F.col("source")))
+    counts = sized.groupBy("source").agg(F.count("*").alias("n"))
+    groups = materialize(targets.join(counts.withColumnRenamed("source", "of"), F.col("of").eqNullSafe(F.col("source")))
+                         .select(F.struct("source").alias("key"), "source_size", "target", "n"))
+    level = (join_groups(sized.withColumn("key", F.struct("source")), groups, ["key"])
              .select("doc_id", "source", "size", "source_size", "target",
                      F.when(F.col("size") == 0, 1).otherwise(F.floor(expected + F.lit(1e-9))).cast("int").alias("copies"),
                      F.when(F.col("size") == 0, 0.0).otherwise(F.greatest(F.lit(0.0), expected - F.floor(expected + F.lit(1e-9))))
@@ -155,10 +166,10 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     a ``doc_id`` are one document here and share its fate."""
     sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
     one_each = sizes.groupBy("doc_id").agg(F.min("source").alias("source"), F.max("size").alias("size"))
-    copies = mix_copies(one_each).select(F.col("doc_id").alias("taken_id"), F.col("copies").alias("taken_copies"))
-    return (docs.join(copies.where("taken_copies > 0"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .withColumn("taken_copies", F.explode(F.array_repeat(F.lit(1), F.col("taken_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    copies = mix_copies(one_each).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    return (rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
+            .select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,7 +62,7 @@ class QualityModel:
 def one_hot(statistics: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Each statistic's bin as 0/1 columns, so that a linear model can bend."""
     bins = (statistics[:, :, None] > edges[None]).sum(axis=2)
-    return (bins[:, :, None] == np.arange(edges.shape[1] + 1)).reshape(len(statistics), -1).astype(float)
+    return (bins[:, :, None] == np.arange(edges.shape[1] + 1)).reshape(len(statistics), edges.shape[0] * (edges.shape[1] + 1)).astype(float)
 
 
 def fit_ranking(statistics: np.ndarray, good: np.ndarray, pairs: int = 40_000, bins: int = 12,
@@ -70,7 +70,7 @@ def fit_ranking(statistics: np.ndarray, good: np.ndarray, pairs: int = 40_000, b
     """Fit the ranking on ``pairs`` random preferences of good over poor rows.
 
     The cut is the strength below which as large a share of rows lies as is
-    labelled poor.  If only one kind of row is given, all rows score alike.
+    labelled poor.  If only one kind of row is given, or none, all rows score alike.
     """
     edges = np.quantile(statistics, np.linspace(0, 1, bins + 1)[1:-1], axis=0).T if len(statistics) else np.zeros((12, bins - 1))
     columns = one_hot(statistics.reshape(-1, edges.shape[0]), edges)

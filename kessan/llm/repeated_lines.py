@@ -27,12 +27,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kessan.llm.tables import read_table
+from kessan.llm.tables import join_groups, read_table
 from kessan.sources.memo import materialize
 
-#: Keys that hold more than this part of all rows are joined by broadcast; there are fewer than that many.
-COMMON = 1000
-
 
 def shortest_runs(words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
     """``first, length`` of the shortest runs with ``least_words`` words that
@@ -78,23 +75,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(lines, f"text_id {kind}, at int, words int, rank long, next long")
 
 
-def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with the columns of their group, for groups of known size ``n``.
-
-    The rows of a very common group stay where they are: fewer than ``COMMON``
-    groups can hold more than that part of all rows, and these are broadcast.
-    """
-    many = (groups.agg(F.sum("n")).first()[0] or 0) / COMMON
-    common, others = F.broadcast(groups.where(F.col("n") > many).drop("n")), groups.where(F.col("n") <= many).drop("n")
-    return rows.join(common, keys).unionByName(rows.join(common, keys, "left_anti").join(others, keys))
-
-
 def _ranked(suffixes: DataFrame, least: int = 1) -> DataFrame:
     """Replace ``rank, next`` by the place of this pair among all pairs in order.
     Suffixes whose pair occurs fewer than ``least`` times are left out."""
     pairs = suffixes.groupBy("rank", "next").agg(F.count("*").alias("n")).where(F.col("n") >= least)
     places = materialize(pairs.orderBy("rank", "next").withColumn("place", F.monotonically_increasing_id()))
-    return _join_groups(suffixes, places, ["rank", "next"]).drop("rank", "next").withColumnRenamed("place", "rank")
+    return join_groups(suffixes, places, ["rank", "next"]).drop("rank", "next").withColumnRenamed("place", "rank")
 
 
 def _stretches(lines: DataFrame, least_words: int) -> DataFrame:
@@ -163,7 +149,7 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     intervals = materialize(runs.groupBy(*keys).agg(F.min(F.struct("text_id", "at")).alias("origin"), F.count("*").alias("n"))
                             .where("n > 1"))
     after_origin = F.when(F.col("text_id") == F.col("origin.text_id"), F.col("origin.at") + F.col("length")).otherwise(0)
-    return (_join_groups(runs, intervals, keys).where(F.struct("text_id", "at") != F.col("origin"))
+    return (join_groups(runs, intervals, keys).where(F.struct("text_id", "at") != F.col("origin"))
             .select("text_id", F.greatest("at", after_origin).alias("first"), (F.col("at") + F.col("length")).alias("after"))
             .where("first < after"))
 

@@ -7,6 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Keys that hold more than this part of all rows are joined by broadcast; there are fewer than that many.
+COMMON = 1000
+
 
 def bounded_batches(docs: DataFrame) -> DataFrame:
     """Have texts sent to Python a thousand at a time, to bound a worker's memory."""
@@ -43,6 +46,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, held_out: tup
             .join(F.broadcast(chosen), "doc_id").select("text", "label"))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the columns of their group, for groups of known size ``n``.
+
+    The rows of a very common group stay where they are: fewer than ``COMMON``
+    groups can hold more than that part of all rows, and these are broadcast.
+    """
+    many = (groups.agg(F.sum("n")).first()[0] or 0) / COMMON
+    common, others = F.broadcast(groups.where(F.col("n") > many).drop("n")), groups.where(F.col("n") <= many).drop("n")
+    return rows.join(common, keys).unionByName(rows.join(common, keys, "left_anti").join(others, keys))
+
+
 def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

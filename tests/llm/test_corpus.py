@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kessan.llm import fingerprints as fp
@@ -17,7 +18,7 @@ from kessan.llm import vector_graph
 from kessan.llm.licenses import license_matches
 from kessan.llm.mixing import mix_copies, mix_documents, source_targets
 from kessan.llm.ngram_join import part_keys, similar_documents, size_bounds
-from kessan.llm.quality import fit_ranking, quality, text_statistics
+from kessan.llm.quality import fit_ranking, learn_quality, quality, text_statistics
 from kessan.llm.repeated_lines import without_repeated_runs
 from kessan.llm.sentencepieces import encode_documents, read_model
 from kessan.llm.tables import tokenizer_file
@@ -156,6 +157,37 @@ def test_fingerprints_compare_versions(spark):
     assert found[1]["fingerprint"] == found[2]["fingerprint"] == found[2]["edited_fingerprint"]
 
 
+def test_likeness_in_all_scripts(spark):
+    """Three quarters of a made-up text stay the same, whatever its script and case."""
+    draw = random.Random(8)
+    scripts = {"latin": ("abcdefghijklmnop", " "), "capitals": ("ABCDEFGHIJKLMNOP", " "), "cyrillic": ("бвгдежзиклмнопрст", " "),
+               "chinese": ([chr(0x4E00 + 37 * i) for i in range(400)], ""), "thai": ("กขคงจฉชซญฎฏฐฑฒณดตถทธนบปผฝพฟ", "")}
+    rows = []
+    for name, (letters, space) in scripts.items():
+        text, other = ([("".join(draw.choices(letters, k=5))) for _ in range(400)] for _ in range(2))
+        rows.append((name, space.join(text), space.join(text[:300] + other[:100]), space.join(other)))
+    prints = fp.with_fingerprints(spark.createDataFrame(rows, "name string, a string, b string, c string"), {x: f"{x}_lanes" for x in "abc"})
+    found = prints.select("name", fp.likeness(F.col("a_lanes"), F.col("b_lanes")), fp.likeness(F.col("a_lanes"), F.col("c_lanes"))).collect()
+    assert len(found) == 5 and all(near > 0.5 and near > far + 0.15 for _, near, far in found), found
+
+
+def test_quality_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    model = learn_quality(docs, labels)
+    assert len({r[0] for r in docs.select(quality("text", model)).collect()}) == 1
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    """Extra columns named like those that the operators use themselves."""
+    names = ["was_empty", "kept_id", "copies", "taken_id", "row", "runs", "key", "size", "text_hash"]
+    docs = spark.createDataFrame([(1, "one text", "a", *names), (2, "another text", None, *names)],
+                                 ", ".join(["doc_id long", "text string", "source string", *(f"{n} string" for n in names)]))
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns and {tuple(r)[3:] for r in found.collect()} == {tuple(names)}
+
+
 def test_license_rules(spark):
     texts = ["Some text\nReleased under the MIT License.", "Redistribution and use in source and binary forms, with or without\n"
              "modification, are permitted provided that the following conditions are met: nothing.",
@@ -216,6 +248,14 @@ def test_every_license_rule_and_notice(spark):
         "Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "notice"),
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ("CC-BY-SA-4.0", "notice"),
         "// SPDX-License-Identifier: ISC": ("ISC", "spdx"),
+        "name: some-package\nLicense: MIT\nversion: 3": ("MIT", "notice"),
+        "The documentation and all of the files that can be found in this folder are licensed under the MIT license.": ("MIT", "notice"),
+        "Licensed to the Apache Software Foundation (ASF) under one or more\ncontributor license agreements.  See the NOTICE file.\n"
+        "The ASF licenses this file to You under the Apache License, Version 2.0\n(the \"License\"); you may not use this file except "
+        "in compliance with\nthe License.  You may obtain a copy": ("Apache-2.0", "header"),
+        "Distributed under the Boost Software License, Version 1.0.": ("BSL-1.0", "notice"),
+        "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is "
+        "available at https://www.eclipse.org/legal/epl-2.0/": ("EPL-2.0", "notice"),
         "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
         "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.":
             ("LGPL-2.1-or-later", "header"),
@@ -224,11 +264,15 @@ def test_every_license_rule_and_notice(spark):
         "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007\n": ("AGPL-3.0", "text"),
     } | {wording: (name, kind) for name, kind, wording in licenses.RULES}
     several = "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */"
-    texts = [*notices, several, "This is not licensed under the MIT License."]
+    either = "Licensed under either of Apache License, Version 2.0 or MIT license at your option."
+    nothing = ["This is not licensed under the MIT License.", "License: see the office on the MIT campus", "They met under the MIT dome.",
+               "Eclipse and Boost are licensed under a public name."]
+    texts = [*notices, several, either, *nothing]
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", license_matches("text")).collect()
     found = {texts[i]: [tuple(m) for m in matches] for i, matches in rows}
     assert found == {text: [proof] for text, proof in notices.items()} | {
-        several: [("GPL-2.0-only", "spdx"), ("MIT", "spdx")], texts[-1]: []}
+        several: [("GPL-2.0-only", "spdx"), ("MIT", "spdx")],
+        either: [("Apache-2.0", "notice"), ("MIT", "notice")]} | {text: [] for text in nothing}
 
 
 def test_piece_counts_match_greedy_search(spark):
