@@ -30,8 +30,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Documents without runs of 50 or more words that earlier documents hold.
     A document goes if nothing is left of it; one that was empty before stays."""
     empty = F.coalesce(F.regexp_replace("text", r"\s+", "") == "", F.lit(True))
-    cut = without_repeated_runs(bounded_batches(docs).withColumn("was_empty", empty))
-    return cut.where(F.col("was_empty") | ~empty).drop("was_empty")
+    was_empty = "_".join(["was_empty", *docs.columns])  # longer than any column's name, so it can't clash
+    cut = without_repeated_runs(bounded_batches(docs).withColumn(was_empty, empty))
+    return cut.where(F.col(was_empty) | ~empty).drop(was_empty)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     fifths of its five-word shingles."""
     kept = (similar_documents(bounded_batches(docs), words=5, percent=80).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
             .select(F.col("doc_id").alias("kept_id")).distinct())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
