@@ -57,7 +57,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     two are the halves of a 128-bit hash of the line without outer white space."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 100) for whole in batches for i in range(0, whole.num_rows, 100)):
             of, at, words, hashes = [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 found = [line for line in map(str.strip, (text or "").split("\n")) if line]
@@ -89,7 +89,7 @@ def _stretches(lines: DataFrame, least_words: int) -> DataFrame:
     greatest such length in the stretch."""
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 100) for whole in batches for i in range(0, whole.num_rows, 100)):
             of, at, rank, lengths, longest = [], [], [], [], []
             for i, lines in enumerate(batch.column("lines")):
                 fields = lines.values.flatten()
@@ -183,8 +183,11 @@ def without_repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     runs = repeated_runs(docs, least_words).groupBy("text_id").agg(F.collect_list(F.struct("first", "after")).alias("runs"))
     without = F.pandas_udf(_without, "string")
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), _text_id(docs).alias("text_id"))
+    repeats = F.col("runs").isNotNull()
+    cut = without(F.when(repeats, F.col("row.text")), "runs")  # other texts are not sent to Python
     return (rows.join(runs, "text_id", "left")
-            .select(F.col("row").withField("text", without("row.text", "runs")).alias("row")).select("row.*"))
+            .select(*(F.when(repeats, cut).otherwise(F.col("row.text")).alias("text") if c == "text" else F.col("row")[c].alias(c)
+                      for c in docs.columns)))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
