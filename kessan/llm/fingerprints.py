@@ -23,27 +23,31 @@ from pyspark.sql import functions as F
 from kessan.sources.memo import materialize
 
 PARAGRAPH_END = r"\n+"
-#: Scripts written without spaces between words.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-#: Begins at every word and every character of an unspaced script; phrases overlap.
-PHRASE = rf"(?=((?<![^\s{UNSPACED}])[^\s{UNSPACED}]+(?:\s+[^\s{UNSPACED}]+)?|[{UNSPACED}]{{1,2}}))"
+#: Thai, Lao, Burmese, Khmer, kana and Han, which are written without spaces between words.
+UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}]"
+#: Between words, and around each character of an unspaced script.
+WORD_END = rf"\s+|(?={UNSPACED})|(?<={UNSPACED})(?!$)"
 EXACT = 4
 COUNTERS = 32
 LOW_32 = (1 << 32) - 1
 
 
 def _lane_sums(phrase: Column, paragraph: Column) -> Column:
-    """The lanes of a group of phrases: sums over their vectors, phrases last.
+    """The lanes of a group of hashed phrases: sums over their vectors, phrases last.
     ``paragraph`` holds two hashes of a paragraph at its first phrase, else null."""
-    bits = F.xxhash64(phrase)
     whole = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
     total = lambda value: F.coalesce(F.sum(F.when(phrase.isNotNull(), value)), F.lit(0)).cast("long")
     exact = [half for value in (paragraph["first"], paragraph["second"])
              for half in (value.bitwiseAND(F.lit(LOW_32)), F.shiftrightunsigned(value, 32))]
-    counters = [F.shiftrightunsigned(bits, i).bitwiseAND(F.lit(1 | 1 << 32)) for i in range(COUNTERS)]
+    counters = [F.shiftrightunsigned(phrase, i).bitwiseAND(F.lit(1 | 1 << 32)) for i in range(COUNTERS)]
     return F.array(*(whole(v).bitwiseAND(F.lit(LOW_32)) for v in exact), *map(total, counters), total(F.lit(1)))
 
 
+def phrase_hashes(words: Column) -> Column:
+    """A hash of every word with the next one; the last word stands alone."""
+    return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda word, following: F.xxhash64(word, following))
+
+
 def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
     """Replace text columns by their fingerprints, arrays of longs.
 
@@ -62,7 +66,7 @@ def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
                .select("row_number", *keys, "each.lanes_of", F.explode(F.split("each.text", PARAGRAPH_END)).alias("paragraph"))
                .select("row_number", *keys, "lanes_of", F.when(F.col("paragraph") != "", F.struct(
                    F.xxhash64("paragraph").alias("first"), F.xxhash64("paragraph", F.lit(1)).alias("second"))).alias("hashes"),
-                       F.posexplode_outer(F.regexp_extract_all("paragraph", F.lit(PHRASE), F.lit(1))).alias("place", "phrase"))
+                       F.posexplode_outer(F.when(F.col("paragraph") != "", phrase_hashes(F.split("paragraph", WORD_END)))).alias("place", "phrase"))
                .withColumn("hashes", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("hashes"))))
     lanes = phrases.groupBy("row_number", *keys, "lanes_of").agg(_lane_sums(F.col("phrase"), F.col("hashes")).alias("lanes"))
     return (lanes.groupBy("row_number", *keys)
