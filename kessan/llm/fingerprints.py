@@ -8,9 +8,9 @@ fingerprint.
 
 Four lanes of 32 bits hash whole paragraphs and tell texts apart.  The other lanes
 hash a paragraph's phrases: each word with the next one or, in scripts written
-without spaces, each character with the next.  They count, for the 64 bits of the
+without spaces, each character with the next.  They count, for 44 bits of the
 phrase hash, how often the bit is set; from these counts the cosine of two phrase
-multisets can be estimated with a standard error of about 0.12.
+multisets can be estimated with a standard error of about 0.15.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}]"
 #: Between words, and around each character of an unspaced script.
 WORD_END = rf"\s+|(?={UNSPACED})|(?<={UNSPACED})(?!$)"
 EXACT = 4
-COUNTERS = 32
+COUNTERS = 22  # with many more sums, the JVM no longer compiles the aggregation
 LOW_32 = (1 << 32) - 1
 
 
