@@ -64,9 +64,11 @@ def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
     phrases = (rows.withColumn("row_number", F.monotonically_increasing_id())
                .select("row_number", *keys, each.alias("each"))
                .select("row_number", *keys, "each.lanes_of", F.explode(F.split("each.text", PARAGRAPH_END)).alias("paragraph"))
+               .withColumn("words", F.when(F.col("paragraph").rlike(UNSPACED), F.split("paragraph", WORD_END))
+                           .when(F.col("paragraph") != "", F.split("paragraph", r"\s+")))
                .select("row_number", *keys, "lanes_of", F.when(F.col("paragraph") != "", F.struct(
                    F.xxhash64("paragraph").alias("first"), F.xxhash64("paragraph", F.lit(1)).alias("second"))).alias("hashes"),
-                       F.posexplode_outer(F.when(F.col("paragraph") != "", phrase_hashes(F.split("paragraph", WORD_END)))).alias("place", "phrase"))
+                       F.posexplode_outer(phrase_hashes(F.col("words"))).alias("place", "phrase"))
                .withColumn("hashes", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("hashes"))))
     lanes = phrases.groupBy("row_number", *keys, "lanes_of").agg(_lane_sums(F.col("phrase"), F.col("hashes")).alias("lanes"))
     return (lanes.groupBy("row_number", *keys)
