@@ -9,6 +9,9 @@ from kessan.functions.dates import utc_wallclock
 
 CRLF = "\r\n"
 MAX_OCTETS = 75
+# As many octets as a line may have (the space before later lines is one), up to the end
+# of a character (octets 80 to BF continue one), when more follow.
+FOLD_PATTERN = rf"(?s)\G(?>(?:^.{{1,{MAX_OCTETS}}}|.{{1,{MAX_OCTETS - 1}}})(?![\x80-\xBF]))(?!\z)"
 
 # Calendar wrapper lines.
 PRODID = "-//kessan//earnings calendar//JA"
@@ -38,18 +41,9 @@ def unescape_text(col: Column) -> Column:
 
 def fold_line(line: Column) -> Column:
     """Fold a content line at 75 octets with CRLF and one space, never inside
-    a UTF-8 character.  Short lines skip the character-by-character pass."""
-    chars = F.regexp_extract_all(line, F.lit("(?s)."), 0)
-    init = F.struct(F.lit("").alias("out"), F.lit(0).alias("n"))
-
-    def step(acc, ch):
-        size = F.octet_length(ch)
-        wrap = acc["n"] + size > MAX_OCTETS
-        return F.when(wrap, F.struct(F.concat(acc["out"], F.lit(CRLF + " "), ch).alias("out"),
-                                     (size + 1).alias("n"))) \
-                .otherwise(F.struct(F.concat(acc["out"], ch).alias("out"), (acc["n"] + size).alias("n")))
-
-    folded = F.aggregate(chars, init, step, lambda acc: acc["out"])
+    a UTF-8 character.  Long lines are cut as text of one character per octet."""
+    octets = F.decode(line.cast("binary"), "ISO-8859-1")
+    folded = F.encode(F.regexp_replace(octets, FOLD_PATTERN, f"$0{CRLF} "), "ISO-8859-1").cast("string")
     return F.when(F.octet_length(line) > MAX_OCTETS, folded).otherwise(line)
 
 

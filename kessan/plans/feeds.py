@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import urllib.parse
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,21 +75,18 @@ def feed_event_counts(feed_rows: DataFrame, watchlists: DataFrame) -> DataFrame:
                     F.coalesce("codes", F.lit(0)).cast("long").alias("codes")))
 
 
-def calendar_lines(feed_rows: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Every line of every feed's file with the keys that order it."""
-    header = feeds.select("feed_id", F.posexplode(F.array(*[F.lit(x) for x in ical.CALENDAR_HEADER]))
-                          .alias("line_no", "line")).select(
-        "feed_id", F.lit(0).alias("section"), F.lit(None).cast("date").alias("event_date"),
-        F.lit(None).cast("string").alias("uid"), "line_no", "line")
-    footer = feeds.select("feed_id", F.posexplode(F.array(*[F.lit(x) for x in ical.CALENDAR_FOOTER]))
-                          .alias("line_no", "line")).select(
-        "feed_id", F.lit(2).alias("section"), F.lit(None).cast("date").alias("event_date"),
-        F.lit(None).cast("string").alias("uid"), "line_no", "line")
-    body = feed_rows.select(
-        "feed_id", F.lit(1).alias("section"), "event_date", "uid",
-        F.posexplode(ical.vevent_lines(F.col("uid"), F.col("summary"), F.col("event_date"),
-                                       F.col("dtstamp"))).alias("line_no", "line"))
-    return header.unionByName(body).unionByName(footer)
+def calendar_blocks(feed_rows: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The head, every event and the end of each feed's file as one row each, with the keys that order them."""
+    ends = feeds.select("feed_id", F.explode(F.array(F.lit(0), F.lit(2))).alias("section"))
+    body = feed_rows.select("feed_id", F.lit(1).alias("section"), "event_date", "uid", "summary", "dtstamp")
+    return body.unionByName(ends, allowMissingColumns=True)
+
+
+def block_text() -> Column:
+    """The lines of a row of ``calendar_blocks``."""
+    event = ical.render_vevent(F.col("uid"), F.col("summary"), F.col("event_date"), F.col("dtstamp"))
+    return (F.when(F.col("section") == 0, ical.CRLF.join(ical.CALENDAR_HEADER))
+            .when(F.col("section") == 2, ical.CRLF.join(ical.CALENDAR_FOOTER)).otherwise(event))
 
 
 def calendar_name(feed_id: str) -> Column:
@@ -105,11 +101,11 @@ def write_calendar_files(feed_rows: DataFrame, feeds: DataFrame, root: str) -> N
     """Write each feed's calendar to ``<root>/<feed_id>.ics``, in place of the last one.
 
     ``root`` may be any address that Spark can write, object stores included.  Each
-    feed's lines are routed to one task and sorted there (section, date, uid, line).
-    Spark commits all files together as drafts below ``root``; only then does each take
-    its feed's address.  Subscribers therefore see the old file or the new one, never
-    part of a file, and a job that fails while writing changes none.  Files of other
-    feeds stay as they are.  Feeds without an id have no address and are left out.
+    feed's events are routed to one task, sorted there (date, uid) and then rendered.
+    All files are complete as drafts below ``root`` before the first takes its feed's
+    address.  Subscribers therefore see the old file or the new one, never part of a
+    file, and a job that fails while writing changes none.  Files of other feeds stay
+    as they are.  Feeds without an id have no address and are left out.
     """
     spark, root = feeds.sparkSession, root.rstrip("/")
     drafts = f"{root}/.drafts-{uuid.uuid4().hex}"
@@ -118,19 +114,19 @@ def write_calendar_files(feed_rows: DataFrame, feeds: DataFrame, root: str) -> N
         # is already hash-partitioned on feed_id, Spark would otherwise drop the
         # exchange and leave a feed's header, events and footer in different
         # tasks (the union concatenates partitions).
-        (calendar_lines(feed_rows, feeds).where("feed_id is not null").withColumn("file", calendar_name("feed_id"))
+        # Nobody reads the drafts yet, so each task may put its own files there (version 2)
+        # instead of leaving those of all feeds to the end of the job.
+        # A name that can't be null keeps Spark from sorting once more, by name only.
+        (calendar_blocks(feed_rows, feeds).where("feed_id is not null")
+         .withColumn("file", F.coalesce(calendar_name("feed_id"), F.lit("+")))
          .repartition(F.xxhash64("feed_id"))
-         .sortWithinPartitions("file", "section", "event_date", "uid", "line_no")
-         .select("file", "line").write.partitionBy("file").option("lineSep", ical.CRLF).text(drafts))
-
-        def publish(folder: str) -> None:
-            [part] = store.file_names(spark, f"{drafts}/{folder}", ".txt")
-            name = urllib.parse.unquote(folder.removeprefix("file="))
-            store.replace_file(spark, f"{drafts}/{folder}/{part}", f"{root}/{name}.ics")
-
-        folders = [f for f in store.folder_names(spark, drafts) if f.startswith("file=")]
-        with ThreadPoolExecutor(16) as pool:  # only moves: the texts never pass through here
-            list(pool.map(publish, folders))
+         .sortWithinPartitions("file", "section", "event_date", "uid")
+         .select("file", block_text().alias("text"))
+         .write.partitionBy("file").option("lineSep", ical.CRLF)
+         .option("mapreduce.fileoutputcommitter.algorithm.version", "2").text(drafts))
+        names = {f: f"{urllib.parse.unquote(f.removeprefix('file='))}.ics"
+                 for f in store.folder_names(spark, drafts) if f.startswith("file=")}
+        store.publish_files(spark, drafts, names, root)
     finally:
         store.remove_own(spark, drafts)
 

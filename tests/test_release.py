@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kessan.plans import release, store
-from kessan.plans.feeds import read_calendar_files, write_calendar_files
+from kessan.plans.feeds import calendar_blocks, read_calendar_files, write_calendar_files
 
 FEED_ROWS = "feed_id string, uid string, summary string, event_date date, dtstamp timestamp"
 DAY, RUN = dt.date(2025, 5, 5), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -41,6 +41,18 @@ def test_calendars_at_a_cluster_address(spark, remote):
         assert found == {("a b+c/d", "u1", summary), ("", "u2", "Two"), ("_é*~.", "u3", "Three")}
 
 
+def test_new_calendars_need_no_replacement_and_events_travel_whole(spark, scratch, monkeypatch):
+    rows = events(spark, ("a", "u1", "One"), ("a", "u2", "Two"), ("b", "u1", "One"))
+    feeds = spark.createDataFrame([("a",), ("b",), ("c",)], "feed_id string")
+    replaced, replace = [], store.replace_file
+    monkeypatch.setattr(store, "replace_file", lambda s, source, target: (replaced.append(os.path.basename(target)), replace(s, source, target)))
+    write_calendar_files(rows, feeds, scratch)
+    assert replaced == [] and sorted(os.listdir(scratch)) == ["a.ics", "b.ics", "c.ics"]
+    write_calendar_files(rows.where("feed_id = 'a'"), feeds.where("feed_id = 'a'"), scratch)
+    assert replaced == ["a.ics"] and sorted(os.listdir(scratch)) == ["a.ics", "b.ics", "c.ics"]
+    assert calendar_blocks(rows, feeds).count() == 3 + 2 * 3
+
+
 def test_a_failed_job_leaves_old_files_and_no_drafts(spark, scratch):
     rows = events(spark, ("a", "u1", "One"), ("b", "u2", "Two"))
     write_calendar_files(rows, rows.select("feed_id"), scratch)
