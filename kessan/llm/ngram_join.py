@@ -35,6 +35,7 @@ SMALL_SET = 64
 BLOCK_SHINGLES = 40_000
 FAN_OUT = 8
 FILTER_BITS = 24
+COMPARED_WORDS = 500_000
 
 
 def size_bounds(percent: int, largest: int) -> list[int]:
@@ -126,7 +127,7 @@ def _may_be_similar(level: Level, a: np.ndarray, b: np.ndarray, percent: int) ->
     fits = (level.high[a] * 100 >= level.low[b] * percent) & (level.high[b] * 100 >= level.low[a] * percent)
     fits = np.flatnonzero(fits)
     kept = []
-    for part in np.array_split(fits, max(1, len(fits) * level.bits.shape[1] // 4_000_000)):
+    for part in np.array_split(fits, max(1, len(fits) * level.bits.shape[1] // COMPARED_WORDS)):
         x, y = a[part], b[part]
         common = np.bitwise_count(level.bits[x] & level.bits[y]).sum(axis=1, dtype=np.int64)
         most = common + np.minimum(level.slack[x], level.slack[y])
@@ -209,12 +210,10 @@ def _cells(groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     A group is cut by set size, and into blocks of about ``BLOCK_SHINGLES``
     shingles; each pair of blocks is one cell, so no task gets a whole group.
     """
-    @F.udf("array<int>")
-    def schemes(n: int) -> list[int]:
-        return size_schemes(n, size_bounds(percent, n))
-
+    bounds = F.lit(size_bounds(percent, classes.agg(F.max("n_shingles")).first()[0] or 0))
+    own = F.size(F.filter(bounds, lambda bound: bound <= F.col("n_shingles"))) - 1
     members = (groups.join(classes.select(F.col("class_id").alias("node"), "n_shingles"), "node")
-               .withColumn("scheme", F.explode(schemes("n_shingles"))))
+               .withColumn("scheme", F.explode(F.filter(F.array(own, own - 1), lambda scheme: scheme >= 0))))
     blocks = (members.groupBy("component", "scheme")
               .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("members"))
               .where("members > 1"))

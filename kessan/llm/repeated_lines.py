@@ -181,7 +181,7 @@ def without_repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     repeat each other.  Other columns are kept, whatever their names.
     """
     runs = repeated_runs(docs, least_words).groupBy("text_id").agg(F.collect_list(F.struct("first", "after")).alias("runs"))
-    without = F.pandas_udf(_without, "string")
+    without = F.pandas_udf(_without, "string").asNondeterministic()  # else a filter on the new text cuts it a second time
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), _text_id(docs).alias("text_id"))
     repeats = F.col("runs").isNotNull()
     cut = without(F.when(repeats, F.col("row.text")), "runs")  # other texts are not sent to Python

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18  # a worker needs some fifty bytes for each while it hashes them
 STEP = 0x9E3779B97F4A7C15 | 1
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,10 +19,11 @@ from kessan.llm import toxicity as tx
 from kessan.llm import vector_graph
 from kessan.llm.licenses import license_matches
 from kessan.llm.mixing import mix_copies, mix_documents, source_targets
-from kessan.llm.ngram_join import part_keys, similar_documents, size_bounds
+from kessan.llm.ngram_join import part_keys, signature_tree, similar_candidates, similar_documents, size_bounds
 from kessan.llm.quality import fit_ranking, learn_quality, quality, text_statistics
 from kessan.llm.repeated_lines import without_repeated_runs
 from kessan.llm.sentencepieces import encode_documents, read_model
+from kessan.llm.shingles import shingle_sets
 from kessan.llm.tables import tokenizer_file
 from kessan.llm.vector_graph import near_vectors
 from kessan.llm.wordpieces import WORD, WORD_END, PieceCounter, byte_letters, token_count
@@ -316,6 +319,23 @@ def test_similar_small_sets_always_share_a_key(percent):
             assert len(np.intersect1d(part_keys(one, percent, bounds), part_keys(other, percent, bounds)))
 
 
+def test_comparing_texts_needs_little_memory():
+    draw = np.random.default_rng(5)
+    texts = pa.array([" ".join(f"w{k}" for k in draw.integers(0, 400, 500)) for _ in range(1000)])
+    common = draw.integers(0, 2**64, 1000, dtype=np.uint64)
+    tree = signature_tree([np.sort(np.append(common, np.uint64(k))) for k in range(600)])
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in shingle_sets(texts, 5)) == 1000
+        hashing = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        assert len(similar_candidates(tree, 80)[0]) == 600 * 599 // 2
+        comparing = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert hashing < 25e6 and comparing < 50e6, (hashing, comparing)
+
+
 def test_near_vectors_match_brute_force(spark):
     draw = np.random.default_rng(9)
     centres = draw.normal(size=(150, 16))

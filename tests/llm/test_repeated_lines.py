@@ -57,3 +57,11 @@ def test_odd_rows(spark):
         [(1, ""), (1, ""), (2, ""), (3, None), (4, ""), (5, "\n \n"), (None, "own\n" + text)], key=key)
     assert without_repeated_runs(docs.limit(0)).columns == docs.columns
     assert without_repeated_runs(docs.limit(0)).count() == 0
+
+
+def test_filter_on_the_text_does_not_cut_it_again(spark, capsys):
+    rows = [(i, " ".join(["ten"] * 60), None, None, None) for i in range(3)]
+    cut = without_repeated_runs(spark.createDataFrame(rows, SCHEMA)).where("text <> ''")
+    cut.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [r.doc_id for r in cut.collect()] == [0]
